@@ -58,14 +58,20 @@ def _prices(record: Column) -> tuple[Column, Column]:
     return prompt, completion
 
 
-def stage_models(raw: DataFrame) -> DataFrame:
-    """Type every raw row into the 19 staging columns, dropping no rows."""
+def stage_models(raw: DataFrame, keep_record: bool = False) -> DataFrame:
+    """Type every raw row into the 19 staging columns, dropping no rows.
+
+    With ``keep_record`` the raw JSON text is kept as a 20th column,
+    ``raw_json``, which breaks ties between repeated rows of a day.
+    """
     rec = F.col("_rec")
     prompt, completion = _prices(rec)
+    extra = ["raw_json"] if keep_record else []
     parsed = raw.select(
-        "snapshot_date", "model_id", "loaded_at", parse_record(F.col("raw_json")).alias("_rec")
+        "snapshot_date", "model_id", "loaded_at", *extra,
+        parse_record(F.col("raw_json")).alias("_rec"),
     ).select(
-        "snapshot_date", "model_id", "loaded_at", rec,
+        "snapshot_date", "model_id", "loaded_at", *extra, rec,
         prompt.alias("_prompt"), completion.alias("_completion"),
     )
     p, c = F.col("_prompt"), F.col("_completion")
@@ -90,6 +96,7 @@ def stage_models(raw: DataFrame) -> DataFrame:
         per_million(c).alias("output_price_per_1m_tokens"),
         is_variable_pricing(p, c).alias("is_variable_pricing"),
         is_free_pricing(p, c).alias("is_free"),
+        *extra,
     )
 
 
@@ -166,3 +173,10 @@ select
     coalesce(p = 0 and c = 0, false) as is_free
 from typed
 """
+
+
+# The staging statement with the record text kept, for statements that must
+# break ties between repeated rows of a day.
+STAGED_WITH_RECORD_SQL = STAGE_MODELS_SQL.replace(
+    "coalesce(p = 0 and c = 0, false) as is_free\n", "coalesce(p = 0 and c = 0, false) as is_free, raw_json\n"
+)
