@@ -264,7 +264,7 @@ def price_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue as it stood on the middle calendar day of the loaded span."""
     days = _loaded_days(spark, folder)
-    middle = days[0] + (days[-1] - days[0]) / 2
+    middle = days[0] + dt.timedelta(days=(days[-1] - days[0]).days // 2)
     return reports.catalog_as_of_date(_history(spark, folder), middle)
 
 

@@ -2,16 +2,480 @@
 
 Each statement runs over views named after the tables (``model_snapshots``,
 ``catalog_files``, ``price_lookups``) and is written independently of the
-Spark plans.  Jobs whose result depends on written folders or run times have
-no statement here; their tests check laws instead.
+Spark plans.  DuckDB divides decimals in floating point, so percentages are
+computed here in integer arithmetic on micro-units.  Jobs whose result
+depends on written folders, run times or JSON text formatting have no
+statement; their tests check laws instead.
 """
 
 from __future__ import annotations
 
 from snapledger.plans.history import MODEL_PRICE_HISTORY_SQL
-from snapledger.plans.staging import STAGE_MODELS_SQL
+from snapledger.plans.staging import STAGE_MODELS_SQL, STAGED_WITH_RECORD_SQL
+
+
+def _pct(old: str, new: str) -> str:
+    """(new - old) / old rounded to 9 decimals, x 100, rounded to 2, halves away from zero."""
+    a = f"cast(({new} - {old}) * 1000000 as hugeint)"
+    b = f"cast({old} * 1000000 as hugeint)"
+    q = (f"(case when {b} <> 0 then sign({a}) * sign({b}) * "
+         f"((abs({a}) * 2000000000 + abs({b})) // (2 * abs({b}))) end)")
+    p = f"(sign({q}) * ((abs({q}) * 2 + 100000) // 200000))"
+    return f"cast(cast({p} as decimal(38, 0)) * 0.01 as decimal(27, 2))"
+
+
+# Shared building blocks: staging with record text, history, dimension,
+# daily fact and change fact, as common table expressions.
+_BASE = f"""
+with st as ({STAGED_WITH_RECORD_SQL}),
+h as ({MODEL_PRICE_HISTORY_SQL}),
+newest as (select max(snapshot_date) as d from model_snapshots),
+dim as (
+    select l.model_id, l.provider, l.model_name, l.model_created_at, l.knowledge_cutoff,
+        l.context_length, l.max_completion_tokens, l.modality, l.tokenizer, l.is_moderated,
+        l.input_price_per_1m_tokens, l.output_price_per_1m_tokens, l.is_variable_pricing,
+        l.is_free, s.first_seen_date, s.last_seen_date,
+        s.last_seen_date = (select d from newest) as is_active,
+        cast(coalesce(v.n, 0) as bigint) as price_version_count
+    from (select * from (select *, row_number() over (partition by model_id
+            order by snapshot_date desc, (loaded_at is null), loaded_at desc, raw_json desc) as rn
+          from st) where rn = 1) l
+    join (select model_id, min(snapshot_date) as first_seen_date, max(snapshot_date) as last_seen_date
+          from st group by model_id) s using (model_id)
+    left join (select model_id, count(*) as n from h group by model_id) v using (model_id)
+),
+daily as (
+    select model_snapshot_id, snapshot_date, model_id, provider, context_length,
+        max_completion_tokens, input_price_per_1m_tokens, output_price_per_1m_tokens,
+        is_variable_pricing, is_free,
+        cast(round((3 * input_price_per_1m_tokens + output_price_per_1m_tokens) * 0.25, 6)
+             as decimal(18, 6)) as blended_price_per_1m_tokens
+    from st
+),
+hv as (
+    select *, row_number() over w as vn,
+        lag(input_price_per_1m_tokens) over w as oi,
+        lag(output_price_per_1m_tokens) over w as oo,
+        lag(context_length) over w as oc,
+        lag(is_variable_pricing) over w as ov
+    from h window w as (partition by model_id order by valid_from)
+),
+chg as (
+    select model_id || '|' || cast(vn as varchar) as price_change_id, model_id, provider, model_name,
+        snapshot_date as changed_on, cast(vn as bigint) as version_number,
+        oi as old_input_price, input_price_per_1m_tokens as new_input_price,
+        {_pct('oi', 'input_price_per_1m_tokens')} as input_price_change_pct,
+        oo as old_output_price, output_price_per_1m_tokens as new_output_price,
+        {_pct('oo', 'output_price_per_1m_tokens')} as output_price_change_pct,
+        oc as old_context_length, context_length as new_context_length,
+        case
+            when (di < 0 or dd < 0) and not (di > 0 or dd > 0) then 'price_cut'
+            when (di > 0 or dd > 0) and not (di < 0 or dd < 0) then 'price_increase'
+            when di <> 0 or dd <> 0 then 'mixed_price_change'
+            when ov is distinct from is_variable_pricing then 'pricing_type_change'
+            else 'limits_change'
+        end as change_type,
+        valid_to is null as is_current_version
+    from (select *, coalesce(input_price_per_1m_tokens - oi, 0) as di,
+                 coalesce(output_price_per_1m_tokens - oo, 0) as dd from hv) x
+    where vn > 1
+),
+act as (select * from dim where is_active),
+cal as (
+    select snapshot_date as d, row_number() over (order by snapshot_date) as ord,
+        lag(snapshot_date) over (order by snapshot_date) as prev_d,
+        lead(snapshot_date) over (order by snapshot_date) as next_d
+    from (select distinct snapshot_date from model_snapshots)
+),
+dr as (
+    select * from (select *, row_number() over (partition by model_id, snapshot_date
+        order by (loaded_at is null), loaded_at desc, raw_json desc) as rn from st) where rn = 1
+)
+"""
+
+_CLASS = """case when is_variable_pricing then 'variable' when is_free then 'free'
+    when input_price_per_1m_tokens is not null or output_price_per_1m_tokens is not null then 'paid'
+    else 'unknown' end"""
+_TIER = """case when context_length is null then 'unknown' when context_length >= 1000000 then '1M+'
+    when context_length >= 200000 then '200K+' when context_length >= 32000 then '32K+'
+    else 'under_32K' end"""
+_HIST_COLS = """model_id, provider, model_name, snapshot_date, context_length, max_completion_tokens,
+    input_price_per_1m_tokens, output_price_per_1m_tokens, is_variable_pricing, is_free, valid_from, valid_to"""
+
+LATEST_MODELS_SQL = _BASE + """
+select model_id, provider, model_name, snapshot_date, context_length, max_completion_tokens,
+    input_price_per_1m_tokens, output_price_per_1m_tokens, is_variable_pricing, is_free
+from (select *, row_number() over (partition by model_id
+        order by (loaded_at is null), loaded_at desc, raw_json desc) as rn
+      from st where snapshot_date = (select d from newest)) where rn = 1
+"""
+
+LATEST_ROW_PER_KEY_SQL = _BASE + """
+select * exclude (rn, raw_json) from (select *, row_number() over (partition by model_id
+    order by snapshot_date desc, (loaded_at is null), loaded_at desc, raw_json desc) as rn from st)
+where rn = 1
+"""
+
+FIRST_LAST_SEEN_SQL = """
+select model_id, min(snapshot_date) as first_seen_date, max(snapshot_date) as last_seen_date,
+    cast(count(distinct snapshot_date) as bigint) as days_listed
+from model_snapshots group by model_id
+"""
+
+VERSION_COUNT_SQL = _BASE + """
+select model_id, cast(count(*) as bigint) as price_version_count,
+    cast(count(*) filter (where valid_to is null) as bigint) as open_versions,
+    max(valid_from) filter (where valid_to is null) as current_valid_from
+from h group by model_id
+"""
+
+MODEL_DIMENSION_SQL = _BASE + "select * from dim"
+DAILY_PRICE_FACT_SQL = _BASE + "select * from daily"
+PRICE_CHANGE_FACT_SQL = _BASE + "select * from chg"
+
+PROVIDER_COUNTS_SQL = _BASE + """
+select snapshot_date, provider, cast(count(*) as bigint) as model_count,
+    cast(count(*) filter (where is_free) as bigint) as free_model_count,
+    max(context_length) as max_context_length
+from daily group by snapshot_date, provider
+"""
+
+CHEAPEST_PAID_MODEL_SQL = _BASE + """
+select snapshot_date, provider, model_id as cheapest_paid_model_id,
+    blended_price_per_1m_tokens as cheapest_paid_blended_price
+from (select *, row_number() over (partition by snapshot_date, provider
+        order by blended_price_per_1m_tokens, model_id) as rn
+      from daily where blended_price_per_1m_tokens > 0) where rn = 1
+"""
+
+PROVIDER_DAILY_SUMMARY_SQL = _BASE + """,
+paid as (select *, row_number() over (partition by snapshot_date, provider
+            order by blended_price_per_1m_tokens, model_id) as rn,
+         count(*) over (partition by snapshot_date, provider) as n
+         from daily where blended_price_per_1m_tokens > 0),
+med as (select snapshot_date, provider, blended_price_per_1m_tokens as m from paid
+        where rn = (n + 1) // 2),
+cheap as (select snapshot_date, provider, model_id as cid, blended_price_per_1m_tokens as cp
+          from paid where rn = 1),
+cnt as (select snapshot_date, provider, cast(count(*) as bigint) as model_count,
+            cast(count(*) filter (where is_free) as bigint) as free_model_count,
+            max(context_length) as max_context_length
+        from daily group by snapshot_date, provider)
+select provider || '|' || strftime(snapshot_date, '%Y-%m-%d') as provider_day_id, snapshot_date,
+    provider, model_count, free_model_count, max_context_length,
+    med.m as median_paid_blended_price, cheap.cid as cheapest_paid_model_id,
+    cheap.cp as cheapest_paid_blended_price
+from cnt left join med using (snapshot_date, provider) left join cheap using (snapshot_date, provider)
+"""
+
+VERSION_DELTAS_SQL = _BASE + """
+select model_id, cast(vn as bigint) as version_number, valid_from,
+    cast(coalesce(input_price_per_1m_tokens - oi, 0) as decimal(19, 6)) as input_diff,
+    cast(coalesce(output_price_per_1m_tokens - oo, 0) as decimal(19, 6)) as output_diff,
+    ov as old_is_variable_pricing, is_variable_pricing as new_is_variable_pricing
+from hv where vn > 1
+"""
+
+MARKET_KPIS_SQL = _BASE + """,
+p as (select input_price_per_1m_tokens as x, row_number() over (order by input_price_per_1m_tokens) as rn,
+         count(*) over () as n from act where input_price_per_1m_tokens > 0)
+select cast(count(*) as bigint) as models_listed,
+    cast(count(*) filter (where is_free) as bigint) as free_models,
+    cast(count(distinct provider) as bigint) as providers,
+    cast(count(*) filter (where input_price_per_1m_tokens > 0) as bigint) as paid_models,
+    (select x from p where rn = (n + 1) // 2) as median_paid_input_price
+from act
+"""
+
+PRICING_MIX_SQL = _BASE + f"""
+select pricing_class, model_count, model_count / sum(model_count) over () as share
+from (select {_CLASS} as pricing_class, cast(count(*) as bigint) as model_count from act group by 1)
+"""
+
+PROVIDER_SHARE_SQL = _BASE + """
+select cast(row_number() over (order by model_count desc, provider asc nulls last) as integer) as position,
+    provider, model_count, free_model_count, model_count / sum(model_count) over () as share
+from (select provider, cast(count(*) as bigint) as model_count,
+        cast(count(*) filter (where is_free) as bigint) as free_model_count from act group by provider)
+"""
+
+CONTEXT_TIERS_SQL = _BASE + f"""
+select {_TIER} as context_tier, cast(count(*) as bigint) as model_count from act group by 1
+"""
+
+CATALOG_FILTER_SQL = _BASE + f"""
+select * from (select model_id, provider, model_name, {_CLASS} as pricing_class, {_TIER} as context_tier,
+    input_price_per_1m_tokens, output_price_per_1m_tokens from act)
+where pricing_class in ('paid', 'free') and context_tier in ('32K+', '200K+', '1M+')
+    and (contains(lower(model_id), 'a') or coalesce(contains(lower(model_name), 'a'), false))
+"""
+
+LATEST_PRICE_MOVES_SQL = _BASE + """
+select cast(row_number() over (order by changed_on desc, price_change_id) as integer) as position,
+    price_change_id, model_id, model_name, changed_on, change_type, old_input_price, new_input_price,
+    old_output_price, new_output_price, input_price_change_pct, output_price_change_pct
+from chg where change_type in ('price_cut', 'price_increase')
+order by changed_on desc, price_change_id limit 20
+"""
+
+CHEAPER_THIS_WEEK_SQL = _BASE + """
+select price_change_id, model_id, provider, model_name, changed_on, old_input_price, new_input_price,
+    old_output_price, new_output_price, input_price_change_pct, output_price_change_pct
+from chg where change_type = 'price_cut'
+    and changed_on > (select d from newest) - interval 7 day and changed_on <= (select d from newest)
+"""
+
+BIGGEST_MOVES_SQL = _BASE + """
+select * from (
+    select 'rise' as direction,
+        cast(row_number() over (order by input_price_change_pct desc, price_change_id) as integer) as position,
+        price_change_id, model_id, changed_on, old_input_price, new_input_price, input_price_change_pct
+    from chg where input_price_change_pct is not null
+    union all
+    select 'fall', cast(row_number() over (order by input_price_change_pct, price_change_id) as integer),
+        price_change_id, model_id, changed_on, old_input_price, new_input_price, input_price_change_pct
+    from chg where input_price_change_pct is not null
+) where position <= 10
+"""
+
+PRICE_SERIES_SQL = _BASE + """
+select snapshot_date, model_id, provider, input_price_per_1m_tokens, output_price_per_1m_tokens,
+    blended_price_per_1m_tokens
+from daily where snapshot_date between (select d from newest) - interval 13 day and (select d from newest)
+"""
+
+MOVES_ABOVE_THRESHOLD_SQL = _BASE + """
+select price_change_id, model_id, provider, changed_on, change_type, input_price_change_pct,
+    output_price_change_pct
+from chg where coalesce(abs(input_price_change_pct) > 50 or abs(output_price_change_pct) > 50, false)
+"""
+
+CHANGE_TYPE_COUNTS_SQL = _BASE + """
+select cast(date_trunc('month', changed_on) as date) as month, provider, change_type,
+    cast(count(*) as bigint) as change_count
+from chg group by all
+"""
+
+STAR_JOIN_DAILY_SQL = _BASE + """
+select d.*, m.model_name, m.modality, m.tokenizer, m.is_moderated, m.first_seen_date, m.is_active
+from daily d join dim m using (model_id)
+"""
+
+STAR_JOIN_CHANGES_SQL = _BASE + """
+select c.price_change_id, c.model_id, c.changed_on, c.change_type, c.new_input_price,
+    m.model_name as current_model_name, m.is_active, m.input_price_per_1m_tokens as current_input_price,
+    m.price_version_count
+from chg c join dim m using (model_id)
+"""
+
+PRICE_AS_OF_SQL = _BASE + """
+select l.lookup_id, l.model_id, l.as_of_date, v.valid_from is not null as found,
+    v.valid_from as version_valid_from, v.input_price_per_1m_tokens, v.output_price_per_1m_tokens,
+    v.is_variable_pricing, v.is_free
+from (select distinct lookup_id, model_id, as_of_date from price_lookups) l
+left join h v on v.model_id = l.model_id and v.valid_from <= l.as_of_date
+    and (v.valid_to is null or l.as_of_date < v.valid_to)
+"""
+
+CATALOG_AS_OF_DATE_SQL = _BASE + f"""
+select {_HIST_COLS} from h,
+    (select min(snapshot_date) + cast((max(snapshot_date) - min(snapshot_date)) // 2 as integer) as t
+     from model_snapshots) p
+where valid_from <= p.t and (valid_to is null or p.t < valid_to)
+"""
+
+SNAPSHOT_DAY_DIFF_SQL = _BASE + """,
+two as (select max(d) filter (where ord = (select max(ord) from cal) - 1) as d1,
+               max(d) filter (where ord = (select max(ord) from cal)) as d2 from cal),
+o as (select * from dr where snapshot_date = (select d1 from two)),
+n as (select * from dr where snapshot_date = (select d2 from two))
+select coalesce(o.model_id, n.model_id) as model_id,
+    case when o.model_id is null then 'added' when n.model_id is null then 'removed' else 'changed' end as diff,
+    o.input_price_per_1m_tokens as old_input_price, n.input_price_per_1m_tokens as new_input_price,
+    o.output_price_per_1m_tokens as old_output_price, n.output_price_per_1m_tokens as new_output_price,
+    o.context_length as old_context_length, n.context_length as new_context_length
+from o full outer join n on o.model_id = n.model_id
+where o.model_id is null or n.model_id is null
+    or o.input_price_per_1m_tokens is distinct from n.input_price_per_1m_tokens
+    or o.output_price_per_1m_tokens is distinct from n.output_price_per_1m_tokens
+    or o.context_length is distinct from n.context_length
+    or o.max_completion_tokens is distinct from n.max_completion_tokens
+    or o.is_variable_pricing is distinct from n.is_variable_pricing
+"""
+
+_LISTED = """
+listed as (select m.model_id, m.snapshot_date, cal.ord
+           from (select distinct model_id, snapshot_date from model_snapshots) m
+           join cal on cal.d = m.snapshot_date)
+"""
+
+DELISTED_MODELS_SQL = _BASE + "," + _LISTED + """,
+sp as (select model_id, min(snapshot_date) as s, max(snapshot_date) as e from
+       (select *, ord - row_number() over (partition by model_id order by snapshot_date) as g from listed)
+       group by model_id, g)
+select sp.model_id, sp.e as last_listed_date, cal.next_d as removed_on,
+    exists (select 1 from listed l where l.model_id = sp.model_id and l.snapshot_date > sp.e) as relisted
+from sp join cal on cal.d = sp.e where cal.next_d is not null
+"""
+
+RELISTED_MODELS_SQL = _BASE + "," + _LISTED + """
+select x.model_id, c.next_d as gap_start, x.snapshot_date as returned_on,
+    cast(x.ord - x.pord - 1 as bigint) as missed_loaded_days
+from (select *, lag(ord) over (partition by model_id order by snapshot_date) as pord,
+        lag(snapshot_date) over (partition by model_id order by snapshot_date) as pdate from listed) x
+join cal c on c.d = x.pdate
+where x.pord is not null and x.ord - x.pord > 1
+"""
+
+NEW_MODEL_LAUNCHES_SQL = _BASE + """
+select model_id, snapshot_date as first_seen_date, provider, model_name, input_price_per_1m_tokens,
+    output_price_per_1m_tokens
+from (select *, row_number() over (partition by model_id order by snapshot_date) as k from dr)
+where k = 1 and snapshot_date > (select min(snapshot_date) from model_snapshots)
+"""
+
+MISSING_LOAD_DAYS_SQL = _BASE + """
+select cast(g.missing_date as date) as missing_date, c.d as previous_loaded_date,
+    c.next_d as next_loaded_date
+from cal c, lateral (select unnest(generate_series(c.d + interval 1 day, c.next_d - interval 1 day,
+    interval 1 day)) as missing_date) g
+where c.next_d is not null and c.next_d - c.d > 1
+"""
+
+CATALOG_DAY_COUNTS_SQL = _BASE + """
+select d.snapshot_date, d.row_count, d.model_count, d.provider_count, d.free_count, d.variable_count,
+    d.paid_count, l.first_loaded_at, l.last_loaded_at
+from (select snapshot_date, cast(count(*) as bigint) as row_count,
+        cast(count(distinct model_id) as bigint) as model_count,
+        cast(count(distinct provider) as bigint) as provider_count,
+        cast(count(*) filter (where is_free) as bigint) as free_count,
+        cast(count(*) filter (where is_variable_pricing) as bigint) as variable_count,
+        cast(count(*) filter (where blended_price_per_1m_tokens > 0) as bigint) as paid_count
+      from daily group by snapshot_date) d
+join (select snapshot_date, min(loaded_at) as first_loaded_at, max(loaded_at) as last_loaded_at
+      from model_snapshots group by snapshot_date) l using (snapshot_date)
+"""
+
+DATE_DIMENSION_SQL = """
+with days as (select cast(unnest(generate_series(min(snapshot_date), max(snapshot_date), interval 1 day))
+                   as date) as date_day from model_snapshots),
+per as (select snapshot_date, count(distinct model_id) as n from model_snapshots group by 1)
+select date_day, cast(year(date_day) as integer) as year, cast(month(date_day) as integer) as month,
+    cast(isodow(date_day) as integer) as day_of_week, per.n is not null as is_loaded,
+    cast(coalesce(per.n, 0) as bigint) as model_count
+from days left join per on per.snapshot_date = days.date_day
+"""
+
+PROVIDER_DIMENSION_SQL = _BASE + """
+select provider, min(snapshot_date) as first_seen_date, max(snapshot_date) as last_seen_date,
+    cast(count(distinct model_id) as bigint) as models_ever,
+    cast(count(distinct model_id) filter (where snapshot_date = (select d from newest)) as bigint)
+        as active_models,
+    count(distinct model_id) filter (where snapshot_date = (select d from newest)) > 0 as is_active
+from st group by provider
+"""
+
+MODEL_VERSION_TIMELINE_SQL = _BASE + """
+select hv.model_id, cast(hv.vn as bigint) as version_number, hv.valid_from, hv.valid_to,
+    hv.input_price_per_1m_tokens, hv.output_price_per_1m_tokens, hv.is_variable_pricing,
+    cast((select count(*) from cal where cal.d >= hv.valid_from
+          and (hv.valid_to is null or cal.d < hv.valid_to)) as bigint) as loaded_days
+from hv
+"""
+
+CHECK_UNIQUE_SQL = _BASE + """
+select model_snapshot_id, cast(count(*) as bigint) as occurrences from st
+where model_snapshot_id is not null group by 1 having count(*) > 1
+"""
+
+CHECK_NOT_NULL_SQL = _BASE + """
+select column_name, severity, null_rows,
+    case when null_rows = 0 then 'pass' when severity = 'warn' then 'warn' else 'fail' end as status
+from (
+    select 'model_snapshot_id' as column_name, 'error' as severity,
+        cast(count(*) filter (where model_snapshot_id is null) as bigint) as null_rows from st
+    union all select 'snapshot_date', 'error', cast(count(*) filter (where snapshot_date is null) as bigint) from st
+    union all select 'model_id', 'error', cast(count(*) filter (where model_id is null) as bigint) from st
+    union all select 'provider', 'error', cast(count(*) filter (where provider is null) as bigint) from st
+    union all select 'model_name', 'warn', cast(count(*) filter (where model_name is null) as bigint) from st
+    union all select 'context_length', 'warn', cast(count(*) filter (where context_length is null) as bigint) from st
+)
+"""
+
+CHECK_RELATIONSHIPS_SQL = _BASE + """
+select model_id, cast(count(*) as bigint) as orphan_rows from daily
+where model_id is not null and model_id not in (select model_id from dim where model_id is not null)
+group by model_id
+"""
+
+CHECK_ACCEPTED_VALUES_SQL = _BASE + """
+select change_type, cast(count(*) as bigint) as occurrences from chg
+where change_type is not null and change_type not in
+    ('price_cut', 'price_increase', 'mixed_price_change', 'pricing_type_change', 'limits_change')
+group by change_type
+"""
+
+CHECK_NON_NEGATIVE_SQL = _BASE + """
+select model_snapshot_id, input_price_per_1m_tokens, output_price_per_1m_tokens from st
+where input_price_per_1m_tokens < 0 or output_price_per_1m_tokens < 0
+"""
+
+CHECK_FRESHNESS_SQL = """
+with m as (select max(loaded_at) as max_loaded_at,
+        cast(max(snapshot_date) + interval 1 day as timestamptz) as r from model_snapshots)
+select max_loaded_at, age_seconds,
+    case when max_loaded_at is null or age_seconds > 345600 then 'error'
+         when age_seconds > 172800 then 'warn' else 'pass' end as status
+from (select max_loaded_at, cast(epoch(r) - floor(epoch(max_loaded_at)) as bigint) as age_seconds from m)
+"""
 
 ORACLE_SQL: dict[str, str] = {
     "stage_models": STAGE_MODELS_SQL,
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
+    "history_daily_fold": MODEL_PRICE_HISTORY_SQL,
+    "apply_daily_snapshot": MODEL_PRICE_HISTORY_SQL,
+    "incremental_history": MODEL_PRICE_HISTORY_SQL,
+    "latest_models": LATEST_MODELS_SQL,
+    "latest_row_per_key": LATEST_ROW_PER_KEY_SQL,
+    "first_last_seen": FIRST_LAST_SEEN_SQL,
+    "version_count": VERSION_COUNT_SQL,
+    "model_dimension": MODEL_DIMENSION_SQL,
+    "daily_price_fact": DAILY_PRICE_FACT_SQL,
+    "incremental_daily_fact": DAILY_PRICE_FACT_SQL,
+    "price_change_fact": PRICE_CHANGE_FACT_SQL,
+    "streaming_price_change_feed": PRICE_CHANGE_FACT_SQL,
+    "provider_counts": PROVIDER_COUNTS_SQL,
+    "cheapest_paid_model": CHEAPEST_PAID_MODEL_SQL,
+    "provider_daily_summary": PROVIDER_DAILY_SUMMARY_SQL,
+    "version_deltas": VERSION_DELTAS_SQL,
+    "market_kpis": MARKET_KPIS_SQL,
+    "pricing_mix": PRICING_MIX_SQL,
+    "provider_share": PROVIDER_SHARE_SQL,
+    "context_tiers": CONTEXT_TIERS_SQL,
+    "catalog_filter": CATALOG_FILTER_SQL,
+    "latest_price_moves": LATEST_PRICE_MOVES_SQL,
+    "cheaper_this_week": CHEAPER_THIS_WEEK_SQL,
+    "biggest_moves": BIGGEST_MOVES_SQL,
+    "price_series": PRICE_SERIES_SQL,
+    "moves_above_threshold": MOVES_ABOVE_THRESHOLD_SQL,
+    "change_type_counts": CHANGE_TYPE_COUNTS_SQL,
+    "star_join_daily": STAR_JOIN_DAILY_SQL,
+    "star_join_changes": STAR_JOIN_CHANGES_SQL,
+    "price_as_of": PRICE_AS_OF_SQL,
+    "catalog_as_of_date": CATALOG_AS_OF_DATE_SQL,
+    "snapshot_day_diff": SNAPSHOT_DAY_DIFF_SQL,
+    "delisted_models": DELISTED_MODELS_SQL,
+    "relisted_models": RELISTED_MODELS_SQL,
+    "new_model_launches": NEW_MODEL_LAUNCHES_SQL,
+    "missing_load_days": MISSING_LOAD_DAYS_SQL,
+    "catalog_day_counts": CATALOG_DAY_COUNTS_SQL,
+    "date_dimension": DATE_DIMENSION_SQL,
+    "provider_dimension": PROVIDER_DIMENSION_SQL,
+    "model_version_timeline": MODEL_VERSION_TIMELINE_SQL,
+    "check_unique": CHECK_UNIQUE_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "check_relationships": CHECK_RELATIONSHIPS_SQL,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
+    "check_non_negative": CHECK_NON_NEGATIVE_SQL,
+    "check_freshness": CHECK_FRESHNESS_SQL,
 }
