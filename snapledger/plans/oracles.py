@@ -12,6 +12,13 @@ from __future__ import annotations
 
 from snapledger.plans.history import MODEL_PRICE_HISTORY_SQL
 from snapledger.plans.staging import STAGE_MODELS_SQL, STAGED_WITH_RECORD_SQL
+from snapledger.sources.landing import (
+    CHECK_DUPLICATE_KEYS_SQL,
+    CHECK_ENVELOPE_SQL,
+    CHECK_MIN_VOLUME_SQL,
+    CHECK_REQUIRED_FIELDS_SQL,
+    LANDING_SCAN_SQL,
+)
 
 
 def _pct(old: str, new: str) -> str:
@@ -478,4 +485,9 @@ ORACLE_SQL: dict[str, str] = {
     "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "check_non_negative": CHECK_NON_NEGATIVE_SQL,
     "check_freshness": CHECK_FRESHNESS_SQL,
+    "check_envelope": CHECK_ENVELOPE_SQL,
+    "check_min_volume": CHECK_MIN_VOLUME_SQL,
+    "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
+    "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
+    "landing_scan": LANDING_SCAN_SQL,
 }

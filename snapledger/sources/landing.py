@@ -153,3 +153,66 @@ def check_duplicate_keys(files: DataFrame) -> DataFrame:
     dup = (F.col("record_count") - F.col("distinct_ids")).cast("bigint")
     return per_day.select("snapshot_date", "record_count", "distinct_ids", dup.alias("duplicate_count"),
                           (dup == 0).alias("passed"))
+
+
+# DuckDB statements of the landing checks over a view ``catalog_files``.
+_ENVELOPE_SQL = r"""
+env as (
+    select file_path, snapshot_date, landed_at, body,
+        case when not json_valid(body) then 'invalid_json'
+             when json_type(body) <> 'OBJECT' then 'not_object'
+             when json_type(body, '$.data') is null or json_type(body, '$.data') = 'NULL' then 'no_data'
+             when json_type(body, '$.data') <> 'ARRAY' then 'data_not_list' end as problem
+    from catalog_files
+),
+recs as (
+    select snapshot_date, file_path as source_file,
+        cast(generate_subscripts(arr, 1) - 1 as bigint) as record_index, unnest(arr) as rec
+    from (select *, cast(json_extract(body, '$.data') as json[]) as arr from env where problem is null)
+),
+recs2 as (
+    select *, json_type(rec, '$.id') as id_type,
+        case when json_type(rec, '$.id') not in ('OBJECT', 'ARRAY')
+             then json_extract_string(rec, '$.id') end as model_id
+    from recs
+)
+"""
+
+CHECK_ENVELOPE_SQL = "with " + _ENVELOPE_SQL + """
+select file_path, snapshot_date, problem from env where problem is not null
+"""
+
+CHECK_MIN_VOLUME_SQL = "with " + _ENVELOPE_SQL + """
+select snapshot_date, n as record_count, n >= 50 as passed from (
+    select snapshot_date, cast(sum(case when problem is null
+        then json_array_length(body, '$.data') else 0 end) as bigint) as n
+    from env group by snapshot_date)
+"""
+
+CHECK_REQUIRED_FIELDS_SQL = "with " + _ENVELOPE_SQL + """
+select source_file, record_index, snapshot_date, problem from (
+    select *, case
+        when json_type(rec) <> 'OBJECT' or id_type is null or id_type = 'NULL'
+            or (id_type = 'VARCHAR' and json_extract_string(rec, '$.id') = '')
+            or (id_type = 'BOOLEAN' and json_extract_string(rec, '$.id') = 'false')
+            or (id_type in ('UBIGINT', 'BIGINT', 'DOUBLE') and try_cast(json_extract_string(rec, '$.id') as double) = 0)
+            or (id_type = 'ARRAY' and json_array_length(rec, '$.id') = 0)
+            or (id_type = 'OBJECT' and len(json_keys(rec, '$.id')) = 0) then 'missing_id'
+        when not list_contains(json_keys(rec), 'pricing') then 'missing_pricing' end as problem
+    from recs2)
+where problem is not null
+"""
+
+CHECK_DUPLICATE_KEYS_SQL = "with " + _ENVELOPE_SQL + """
+select snapshot_date, record_count, distinct_ids, record_count - distinct_ids as duplicate_count,
+    record_count = distinct_ids as passed
+from (select snapshot_date, cast(count(*) as bigint) as record_count,
+        cast(count(distinct model_id) + max(case when model_id is null then 1 else 0 end) as bigint)
+            as distinct_ids
+      from recs2 group by snapshot_date)
+"""
+
+LANDING_SCAN_SQL = """
+select file_path, snapshot_date, body from catalog_files
+where snapshot_date = (select max(snapshot_date) from catalog_files)
+"""
