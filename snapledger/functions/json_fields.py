@@ -30,6 +30,22 @@ def json_scalar_text(record: Column, path: str) -> Column:
     return F.when(~is_container, F.try_variant_get(record, path, "string"))
 
 
+# Variant types of a JSON number written without fraction or exponent.
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+
+
+def json_integer_text(record: Column, path: str) -> Column:
+    """Text at ``path`` when the node is a string or a JSON integer.
+
+    VARIANT stores ``8192.0`` as an integral decimal, so the node's type,
+    not its text, tells a written fraction or exponent apart; such numbers
+    are not integers and give NULL.
+    """
+    kind = _node_kind(record, path)
+    ok = kind.isin("STRING", *_INTEGER_KINDS)
+    return F.when(ok, F.try_variant_get(record, path, "string"))
+
+
 def json_loose_text(record: Column, path: str) -> Column:
     """Text at ``path`` without the container test.
 

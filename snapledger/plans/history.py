@@ -28,11 +28,12 @@ _DAY_COLUMNS = HISTORY_COLUMNS[:10]
 
 # Repeats of a (model, day): the latest load wins (NULL load time is oldest),
 # then the greatest record text.
-_REPEAT_ORDER = (
-    F.col("loaded_at").isNull().asc(),
-    F.col("loaded_at").desc(),
-    F.col("raw_json").desc(),
-)
+def _repeat_order():
+    return (
+        F.col("loaded_at").isNull().asc(),
+        F.col("loaded_at").desc(),
+        F.col("raw_json").desc(),
+    )
 
 
 def model_day_rows(staged: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def model_day_rows(staged: DataFrame) -> DataFrame:
 
     ``staged`` is ``stage_models(raw, keep_record=True)``.
     """
-    return dedup_day_rows(staged, "model_id", "snapshot_date", _REPEAT_ORDER).select(*_DAY_COLUMNS)
+    return dedup_day_rows(staged, "model_id", "snapshot_date", _repeat_order()).select(*_DAY_COLUMNS)
 
 
 def model_price_history(staged: DataFrame) -> DataFrame:

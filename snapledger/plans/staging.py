@@ -26,7 +26,7 @@ from snapledger.functions import (
     safe_decimal,
     safe_ymd_date,
 )
-from snapledger.functions.json_fields import json_loose_text
+from snapledger.functions.json_fields import json_integer_text, json_loose_text
 
 RAW_COLUMNS = ("snapshot_date", "model_id", "raw_json", "source_file", "loaded_at")
 RAW_SCHEMA = (
@@ -81,10 +81,10 @@ def stage_models(raw: DataFrame, keep_record: bool = False) -> DataFrame:
         "model_id",
         provider_of(F.col("model_id")).alias("provider"),
         json_scalar_text(rec, "$.name").alias("model_name"),
-        epoch_seconds_to_timestamp(json_loose_text(rec, "$.created")).alias("model_created_at"),
+        epoch_seconds_to_timestamp(json_integer_text(rec, "$.created")).alias("model_created_at"),
         safe_ymd_date(json_loose_text(rec, "$.knowledge_cutoff")).alias("knowledge_cutoff"),
-        safe_bigint(json_loose_text(rec, "$.context_length")).alias("context_length"),
-        safe_bigint(json_loose_text(rec, "$.top_provider.max_completion_tokens"))
+        safe_bigint(json_integer_text(rec, "$.context_length")).alias("context_length"),
+        safe_bigint(json_integer_text(rec, "$.top_provider.max_completion_tokens"))
         .alias("max_completion_tokens"),
         json_scalar_text(rec, "$.architecture.modality").alias("modality"),
         json_string_array(rec, "$.architecture.input_modalities").alias("input_modalities"),
