@@ -35,21 +35,21 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "catalog_files")
 
 
-def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return _stage_models(raw_table(spark, folder), keep_record=True)
+def _day_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return history.resolve_day_rows(spark, raw_table(spark, folder))
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.model_price_history(_staged(spark, folder))
+    return history.model_price_history(_day_rows(spark, folder))
 
 
 def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.daily_price_fact(_staged(spark, folder))
+    return marts.daily_price_fact(_stage_models(raw_table(spark, folder)))
 
 
 def _dimension(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    return marts.model_dimension(staged, history.model_price_history(staged))
+    rows = _day_rows(spark, folder)
+    return marts.model_dimension(rows, history.model_price_history(rows))
 
 
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,11 +94,11 @@ def normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_models(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.latest_models(_staged(spark, folder))
+    return marts.latest_models(_day_rows(spark, folder))
 
 
 def latest_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.latest_row_per_key(_staged(spark, folder))
+    return marts.latest_row_per_key(_day_rows(spark, folder))
 
 
 def first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,10 +114,9 @@ def apply_daily_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Advance the history of all days before the newest by the newest loaded day."""
     raw = raw_table(spark, folder)
     day = newest_loaded_day(spark, folder)
-    before = history.model_price_history(_stage_models(raw.where(F.col("snapshot_date") < F.lit(day)),
-                                                       keep_record=True))
-    start = history.write_history(spark, before)
-    return history.write_history(spark, history.apply_daily_snapshot(start, raw, day))
+    earlier = raw.where(F.col("snapshot_date") < F.lit(day))
+    start = history.write_history(spark, history.model_price_history(history.resolve_day_rows(spark, earlier)))
+    return history.write_history(spark, history.apply_daily_snapshot(spark, start, raw, day))
 
 
 def history_daily_fold(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,15 +173,13 @@ def provider_daily_summary_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def star_join_daily(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    dim = marts.model_dimension(staged, history.model_price_history(staged))
-    return marts.star_join_daily(marts.daily_price_fact(staged), dim)
+    return marts.star_join_daily(_daily(spark, folder), _dimension(spark, folder))
 
 
 def star_join_changes(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    h = history.model_price_history(staged)
-    return marts.star_join_changes(marts.price_change_fact(h), marts.model_dimension(staged, h))
+    rows = _day_rows(spark, folder)
+    h = history.model_price_history(rows)
+    return marts.star_join_changes(marts.price_change_fact(h), marts.model_dimension(rows, h))
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,8 +268,7 @@ def catalog_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_day_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the two newest loaded days."""
     days = _loaded_days(spark, folder)
-    rows = history.model_day_rows(_staged(spark, folder))
-    return reports.snapshot_day_diff(rows, days[-2], days[-1])
+    return reports.snapshot_day_diff(_day_rows(spark, folder), days[-2], days[-1])
 
 
 def delisted_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,7 +282,7 @@ def relisted_models(spark: SparkSession, folder: str) -> DataFrame:
 def new_model_launches(spark: SparkSession, folder: str) -> DataFrame:
     """Launches over the whole loaded span."""
     days = _loaded_days(spark, folder)
-    return reports.new_model_launches(history.model_day_rows(_staged(spark, folder)), days[0], days[-1])
+    return reports.new_model_launches(_day_rows(spark, folder), days[0], days[-1])
 
 
 # ---------------------------------------------------------------- checks
@@ -299,9 +295,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    staged = _staged(spark, folder)
-    dim = marts.model_dimension(staged, history.model_price_history(staged))
-    return checks.check_relationships(marts.daily_price_fact(staged), dim)
+    return checks.check_relationships(_daily(spark, folder), _dimension(spark, folder))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapledger.operators.calendar import loaded_calendar, small_calendar
-from snapledger.operators.scd2 import apply_snapshot, dedup_day_rows, rebuild_history
-from snapledger.plans.staging import STAGED_WITH_RECORD_SQL, TRACKED_COLUMNS, stage_models
+from snapledger.operators.dedup import best_row_per_key
+from snapledger.operators.scd2 import apply_snapshot, rebuild_history
+from snapledger.plans.staging import (
+    RAW_COLUMNS,
+    STAGED_WITH_RECORD_SQL,
+    STAGING_COLUMNS,
+    TRACKED_COLUMNS,
+    stage_models,
+)
 from snapledger.session import materialize, new_work_dir
 
 HISTORY_COLUMNS = (
@@ -26,28 +33,63 @@ HISTORY_COLUMNS = (
 _CARRIED = ("provider", "model_name", "snapshot_date", "is_free")
 _DAY_COLUMNS = HISTORY_COLUMNS[:10]
 
-# Repeats of a (model, day): the latest load wins (NULL load time is oldest),
-# then the greatest record text.
-def _repeat_order():
-    return (
-        F.col("loaded_at").isNull().asc(),
-        F.col("loaded_at").desc(),
-        F.col("raw_json").desc(),
-    )
+# More repeated (model, day) keys whose texts differ than this are found with
+# a shuffled join instead of a broadcast one (about 50 bytes per key).
+MAX_BROADCAST_TIED_KEYS = 1_000_000
+
+
+def stage_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Stage every raw row once, with its record key, and write it.
+
+    Every later step reads the written copy, so the JSON is parsed once per
+    run; the copy also cuts the lineage.
+    """
+    return materialize(stage_models(raw, record_key=True), spark, "staged")
 
 
-def model_day_rows(staged: DataFrame) -> DataFrame:
-    """One staging row per (model_id, snapshot_date), repeats resolved.
+def resolve_day_rows(spark: SparkSession, raw: DataFrame, staged: DataFrame | None = None) -> DataFrame:
+    """One staging row (all 19 columns) per (model_id, snapshot_date).
 
-    ``staged`` is ``stage_models(raw, keep_record=True)``.
+    Of a day's repeats, the latest ``loaded_at`` wins (NULL is oldest), then
+    the greatest record text.  The text is large, so it is not shuffled:
+    rows are ranked on the load time and a record key (hash and length).  A
+    day whose winning load time is shared by different texts is *tied*; only
+    those rows are read again with their text and decided exactly.  Tied
+    keys are broadcast when few, else joined with a shuffle.
+    ``staged`` is ``stage_once(spark, raw)`` when the caller already has it.
     """
-    return dedup_day_rows(staged, "model_id", "snapshot_date", _repeat_order()).select(*_DAY_COLUMNS)
+    staged = staged if staged is not None else stage_once(spark, raw)
+    key = F.struct("_record_hash", "_record_len")
+    w_day = Window.partitionBy("model_id", "snapshot_date").orderBy(
+        F.col("loaded_at").isNull(), F.col("loaded_at").desc(), "_record_hash", "_record_len")
+    w_block = Window.partitionBy("model_id", "snapshot_date", "loaded_at")
+    ranked = staged.repartition("model_id").select(
+        *STAGING_COLUMNS,
+        F.row_number().over(w_day).alias("_rn"),
+        (F.min(key).over(w_block) != F.max(key).over(w_block)).alias("_tied"),
+    )
+    firsts = materialize(ranked.where(F.col("_rn") == 1).drop("_rn"), spark, "day-rows")
+    clear = firsts.where(~F.col("_tied")).select(*STAGING_COLUMNS)
+    tied = firsts.where(F.col("_tied")).select("model_id", "snapshot_date", "loaded_at")
+    n_tied = tied.count()
+    if n_tied == 0:
+        return clear
+    keys = F.broadcast(tied) if n_tied <= MAX_BROADCAST_TIED_KEYS else tied
+    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in ("model_id", "snapshot_date", "loaded_at")])
+    cond = (
+        (F.col("model_id") == F.col("_k_model_id"))
+        & (F.col("snapshot_date") == F.col("_k_snapshot_date"))
+        & F.col("loaded_at").eqNullSafe(F.col("_k_loaded_at"))
+    )
+    candidates = raw.join(k, cond, "left_semi")
+    best = best_row_per_key(candidates, ["model_id", "snapshot_date"], F.col("raw_json"), RAW_COLUMNS)
+    return clear.unionByName(stage_models(best).select(*STAGING_COLUMNS))
 
 
-def model_price_history(staged: DataFrame) -> DataFrame:
-    """Every model's versions rebuilt from all staged snapshots."""
-    rows = model_day_rows(staged)
-    cal = loaded_calendar(staged)
+def model_price_history(day_rows: DataFrame) -> DataFrame:
+    """Every model's versions rebuilt from one row per (model, day)."""
+    rows = day_rows.select(*_DAY_COLUMNS)
+    cal = loaded_calendar(day_rows)
     hist = rebuild_history(rows, "model_id", TRACKED_COLUMNS, _CARRIED, calendar=cal)
     return hist.select(*HISTORY_COLUMNS)
 
@@ -57,10 +99,10 @@ def write_history(spark: SparkSession, history: DataFrame) -> DataFrame:
     return materialize(history.repartition("model_id"), spark, "history")
 
 
-def apply_daily_snapshot(history: DataFrame, raw: DataFrame, day) -> DataFrame:
+def apply_daily_snapshot(spark: SparkSession, history: DataFrame, raw: DataFrame, day) -> DataFrame:
     """Advance ``history`` by loaded date ``day`` of ``raw``."""
     d = F.lit(day).cast("date")
-    day_rows = model_day_rows(stage_models(raw.where(F.col("snapshot_date") == d), keep_record=True))
+    day_rows = resolve_day_rows(spark, raw.where(F.col("snapshot_date") == d)).select(*_DAY_COLUMNS)
     return apply_snapshot(history, day_rows, day, "model_id", TRACKED_COLUMNS).select(*HISTORY_COLUMNS)
 
 
@@ -84,7 +126,7 @@ def history_daily_fold(spark: SparkSession, raw: DataFrame) -> DataFrame:
     every step's open set is written, which cuts the lineage.
     """
     days_path = new_work_dir(spark, "fold-days")
-    model_day_rows(stage_models(raw, keep_record=True)).write.partitionBy("snapshot_date").parquet(days_path)
+    resolve_day_rows(spark, raw).select(*_DAY_COLUMNS).write.partitionBy("snapshot_date").parquet(days_path)
     day_rows = spark.read.parquet(days_path)
     dates = [r[0] for r in raw.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     closed_path = new_work_dir(spark, "fold-closed")

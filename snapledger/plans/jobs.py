@@ -42,17 +42,17 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str,
     """Build and write every table under ``out_root``; return the written tables.
 
     Staging is written once and every later table reads the written copy,
-    so the JSON is parsed once per run.
+    so the JSON is parsed once per run; the record text never crosses a
+    shuffle.
     """
     paths = {t: f"{out_root}/{t}" for t in BUILT_TABLES}
-    staged_path = f"{out_root}/_staged"
-    stage_models(raw, keep_record=True).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    write_table(staged.drop("raw_json"), paths["staging"])
-    write_table(marts.latest_models(staged), paths["latest"])
-    write_table(hist.model_price_history(staged), paths["history"], key="model_id")
+    staged = hist.stage_once(spark, raw)
+    day_rows = hist.resolve_day_rows(spark, raw, staged)
+    write_table(staged.drop("_record_hash", "_record_len"), paths["staging"])
+    write_table(marts.latest_models(day_rows), paths["latest"])
+    write_table(hist.model_price_history(day_rows), paths["history"], key="model_id")
     history = spark.read.parquet(paths["history"])
-    write_table(marts.model_dimension(staged, history), paths["dimension"])
+    write_table(marts.model_dimension(day_rows, history), paths["dimension"])
     write_daily_fact(marts.daily_price_fact(staged), paths["daily_prices"])
     daily = read_daily_fact(spark, paths["daily_prices"])
     write_table(marts.price_change_fact(history), paths["price_changes"])
@@ -195,8 +195,8 @@ def catch_up_runs(spark: SparkSession, files: DataFrame, raw_path: str, landing_
 def reload_corrected_day(spark: SparkSession, files: DataFrame, day, run_time, raw_path: str) -> DataFrame:
     """Reload one raw day from the landing, then rebuild the history into a new folder."""
     load_days(spark, files, [day], run_time, raw_path)
-    staged = stage_models(read_raw(spark, raw_path), keep_record=True)
-    return hist.write_history(spark, hist.model_price_history(staged))
+    rows = hist.resolve_day_rows(spark, read_raw(spark, raw_path))
+    return hist.write_history(spark, hist.model_price_history(rows))
 
 
 def incremental_daily_fact(spark: SparkSession, raw: DataFrame, changed_days, fact_path: str) -> DataFrame:

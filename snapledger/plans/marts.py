@@ -6,8 +6,9 @@
 * price change fact: one row per history version after a model's first
 * provider-day summary: counts, median and cheapest paid model
 
-Functions take ``staged`` = ``stage_models(raw, keep_record=True)`` so that a
-run can write staging once and build every mart from the written copy.
+Functions over the latest state take ``day_rows``, one staging row per
+(model, day) with repeats resolved (``history.resolve_day_rows``); the daily
+fact takes staging itself, repeats kept.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions import blended_price, change_type, composite_key, percent_change
 from snapledger.functions.pricing import PRICE_TYPE
-from snapledger.operators.dedup import best_row_per_key, load_order
+from snapledger.operators.dedup import best_row_per_key
 from snapledger.operators.ranking import lower_median, smallest_by
 from snapledger.plans.staging import STAGING_COLUMNS
 
@@ -50,25 +51,19 @@ SUMMARY_COLUMNS = (
 )
 
 
-def _newest_row_order():
-    """Newest day first, then the repeat rule (latest load, greatest record)."""
-    return F.struct(F.col("snapshot_date"), load_order())
-
-
 def newest_date(df: DataFrame):
     """The largest snapshot_date as a scalar subquery column."""
     return df.select(F.max("snapshot_date")).scalar()
 
 
-def latest_models(staged: DataFrame) -> DataFrame:
+def latest_models(day_rows: DataFrame) -> DataFrame:
     """Each model as listed on the newest loaded day; models absent that day are left out."""
-    newest = staged.where(F.col("snapshot_date") == newest_date(staged))
-    return best_row_per_key(newest, ["model_id"], load_order(), LATEST_COLUMNS).select(*LATEST_COLUMNS)
+    return day_rows.where(F.col("snapshot_date") == newest_date(day_rows)).select(*LATEST_COLUMNS)
 
 
-def latest_row_per_key(staged: DataFrame) -> DataFrame:
+def latest_row_per_key(day_rows: DataFrame) -> DataFrame:
     """Each model's own newest staging row, also for delisted models."""
-    return best_row_per_key(staged, ["model_id"], _newest_row_order(), STAGING_COLUMNS).select(
+    return best_row_per_key(day_rows, ["model_id"], F.col("snapshot_date"), STAGING_COLUMNS).select(
         *STAGING_COLUMNS
     )
 
@@ -82,20 +77,20 @@ def first_last_seen(raw: DataFrame) -> DataFrame:
     )
 
 
-def model_dimension(staged: DataFrame, history: DataFrame) -> DataFrame:
+def model_dimension(day_rows: DataFrame, history: DataFrame) -> DataFrame:
     """Every model ever seen: latest attributes, first and last seen, activity, version count.
 
     The latest row and the seen dates come from one aggregation per model;
     version counts are aggregated before they are joined.
     """
     attrs = [c for c in DIMENSION_COLUMNS[1:14]]
-    per_model = staged.groupBy("model_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in attrs]), _newest_row_order()).alias("_latest"),
+    per_model = day_rows.groupBy("model_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in attrs]), F.col("snapshot_date")).alias("_latest"),
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),
     )
     versions = history.groupBy("model_id").agg(F.count(F.lit(1)).alias("price_version_count"))
-    newest = newest_date(staged)
+    newest = newest_date(day_rows)
     dim = per_model.join(versions, "model_id", "left").select(
         "model_id",
         *[F.col(f"_latest.{c}").alias(c) for c in attrs],

@@ -58,15 +58,23 @@ def _prices(record: Column) -> tuple[Column, Column]:
     return prompt, completion
 
 
-def stage_models(raw: DataFrame, keep_record: bool = False) -> DataFrame:
+def stage_models(raw: DataFrame, keep_record: bool = False, record_key: bool = False) -> DataFrame:
     """Type every raw row into the 19 staging columns, dropping no rows.
 
     With ``keep_record`` the raw JSON text is kept as a 20th column,
-    ``raw_json``, which breaks ties between repeated rows of a day.
+    ``raw_json``.  With ``record_key`` two small columns stand in for it:
+    ``_record_hash`` (xxhash64 of the text) and ``_record_len`` (its length),
+    which tell repeated rows of a day apart without carrying the text.
     """
     rec = F.col("_rec")
     prompt, completion = _prices(rec)
     extra = ["raw_json"] if keep_record else []
+    if record_key:
+        raw = raw.withColumns({
+            "_record_hash": F.xxhash64("raw_json"),
+            "_record_len": F.length("raw_json").cast("bigint"),
+        })
+        extra = extra + ["_record_hash", "_record_len"]
     parsed = raw.select(
         "snapshot_date", "model_id", "loaded_at", *extra,
         parse_record(F.col("raw_json")).alias("_rec"),

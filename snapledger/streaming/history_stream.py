@@ -18,7 +18,7 @@ from snapledger.operators.calendar import loaded_calendar
 from snapledger.operators.scd2 import rebuild_history
 from snapledger.plans import history as hist
 from snapledger.plans.marts import CHANGE_COLUMNS, price_change_fact
-from snapledger.plans.staging import RAW_COLUMNS, RAW_SCHEMA, TRACKED_COLUMNS, stage_models
+from snapledger.plans.staging import RAW_COLUMNS, RAW_SCHEMA, TRACKED_COLUMNS
 from snapledger.streaming.batch_log import latest_per_key, read_batches, write_batch
 
 HISTORY_SCHEMA = (
@@ -66,8 +66,8 @@ def advance_history(spark: SparkSession, previous: DataFrame, received_raw: Data
         kept = previous.where(closed_early)
         redo = previous.where(~closed_early)
     starts = redo.groupBy("model_id").agg(F.min("valid_from").alias("_from"))
-    staged = stage_models(received_raw, keep_record=True)
-    rows = hist.model_day_rows(staged).join(starts, "model_id", "left")
+    day_rows = hist.resolve_day_rows(spark, received_raw).select(*hist.HISTORY_COLUMNS[:10])
+    rows = day_rows.join(starts, "model_id", "left")
     floor = F.lit(before) if before is not None else F.lit(None).cast("date")
     rows = rows.where(
         F.col("_from").isNotNull() & (F.col("snapshot_date") >= F.col("_from"))

@@ -23,7 +23,7 @@ def raw_rows(spark, days):
         for rec in recs:
             loaded = dt.datetime(day.year, day.month, day.day, 13)
             if isinstance(rec, tuple):
-                rec, loaded = rec
+                rec, loaded = rec[0], rec[1]
             rows.append((day, rec["id"], json.dumps(rec), f"landing/{day}/models.json", loaded))
     return spark.createDataFrame(rows, RAW)
 

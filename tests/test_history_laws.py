@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from snapledger.plans import history as hist
 from snapledger.plans import marts, reports
-from snapledger.plans.staging import stage_models
-from tests.rows import D, catalogue_days
+from tests.rows import D, catalogue_days, raw_rows, record
 
 
 def _versions(df):
@@ -16,7 +15,7 @@ def _versions(df):
 
 def test_rebuild_known_intervals(spark):
     raw = catalogue_days(spark)
-    h = hist.model_price_history(stage_models(raw, keep_record=True))
+    h = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     got = _versions(h)
     # a/m: price change on day 2, context change on day 6; day 8's later load wins
     # (price 0.9), and day 9 returns to 0.8, which opens another version.
@@ -33,7 +32,7 @@ def test_rebuild_known_intervals(spark):
 
 def test_fold_equals_rebuild(spark):
     raw = catalogue_days(spark)
-    rebuilt = hist.model_price_history(stage_models(raw, keep_record=True))
+    rebuilt = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     folded = hist.history_daily_fold(spark, raw)
     assert sorted(map(tuple, folded.collect())) == sorted(map(tuple, rebuilt.collect()))
 
@@ -41,17 +40,17 @@ def test_fold_equals_rebuild(spark):
 def test_apply_is_idempotent_and_matches_rebuild(spark):
     raw = catalogue_days(spark)
     last = D[9]
-    start = hist.model_price_history(stage_models(raw.where(F.col("snapshot_date") < last), keep_record=True))
-    once = hist.write_history(spark, hist.apply_daily_snapshot(start, raw, last))
-    twice = hist.apply_daily_snapshot(once, raw, last)
-    full = hist.model_price_history(stage_models(raw, keep_record=True))
+    start = hist.model_price_history(hist.resolve_day_rows(spark, raw.where(F.col("snapshot_date") < last)))
+    once = hist.write_history(spark, hist.apply_daily_snapshot(spark, start, raw, last))
+    twice = hist.apply_daily_snapshot(spark, once, raw, last)
+    full = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, full.collect()))
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, full.collect()))
 
 
 def test_intervals_never_overlap(spark):
     raw = catalogue_days(spark)
-    h = hist.model_price_history(stage_models(raw, keep_record=True)).collect()
+    h = hist.model_price_history(hist.resolve_day_rows(spark, raw)).collect()
     by_model = {}
     for r in h:
         by_model.setdefault(r["model_id"], []).append((r["valid_from"], r["valid_to"]))
@@ -63,7 +62,7 @@ def test_intervals_never_overlap(spark):
 
 def test_change_rows_equal_versions_minus_models(spark):
     raw = catalogue_days(spark)
-    h = hist.model_price_history(stage_models(raw, keep_record=True))
+    h = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     changes = marts.price_change_fact(h)
     assert changes.count() == h.count() - h.select("model_id").distinct().count()
     types = {r["price_change_id"]: r["change_type"] for r in changes.collect()}
@@ -74,11 +73,11 @@ def test_change_rows_equal_versions_minus_models(spark):
 
 def test_as_of_on_loaded_day_equals_daily_fact(spark):
     raw = catalogue_days(spark)
-    staged = stage_models(raw, keep_record=True)
-    h = hist.model_price_history(staged)
+    rows_all = hist.resolve_day_rows(spark, raw)
+    h = hist.model_price_history(rows_all)
     day = D[6]
     cat = {r["model_id"]: r["input_price_per_1m_tokens"] for r in reports.catalog_as_of_date(h, day).collect()}
-    rows = hist.model_day_rows(staged).where(F.col("snapshot_date") == day).collect()
+    rows = rows_all.where(F.col("snapshot_date") == day).collect()
     assert cat == {r["model_id"]: r["input_price_per_1m_tokens"] for r in rows}
     # A day without a load keeps the previous loaded day's versions.
     skipped = {r["model_id"] for r in reports.catalog_as_of_date(h, D[4]).collect()}
@@ -87,7 +86,7 @@ def test_as_of_on_loaded_day_equals_daily_fact(spark):
 
 def test_price_as_of_lookups(spark):
     raw = catalogue_days(spark)
-    h = hist.model_price_history(stage_models(raw, keep_record=True))
+    h = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     lookups = spark.createDataFrame([
         (1, "a/m", D[3], dt.datetime(2026, 9, 20)), (1, "a/m", D[3], dt.datetime(2026, 9, 20)),
         (2, "b/m", D[6], dt.datetime(2026, 9, 20)), (3, "A/M", D[3], dt.datetime(2026, 9, 20)),
@@ -113,3 +112,20 @@ def test_spells(spark):
     assert back == [("b/m", D[5], D[7], 2)]
     missing = [r["missing_date"] for r in reports.missing_load_days(raw).collect()]
     assert missing == [D[4]]
+
+
+def test_repeats_resolved_by_load_time_then_text(spark):
+    late = dt.datetime(2026, 9, 1, 18)
+    same = dt.datetime(2026, 9, 1, 13)
+    days = {D[0]: [
+        (record("a/m", prompt="0.000001"), same), (record("a/m", prompt="0.000003"), late),
+        (record("b/m", prompt="0.000001"), same), (record("b/m", prompt="0.000009"), same),
+        (record("c/m", prompt="0.000002"), None), (record("c/m", prompt="0.000001"), same),
+        (record("d/m", prompt="0.000004"), None), (record("d/m", prompt="0.000005"), None),
+        (record("e/m", prompt="0.000006"), same), (record("e/m", prompt="0.000006"), same),
+    ]}
+    rows = {r["model_id"]: r["input_price_per_1m_tokens"]
+            for r in hist.resolve_day_rows(spark, raw_rows(spark, days)).collect()}
+    # a: later load wins; b: same load time, the greater text ("...9" > "...1") wins;
+    # c: a NULL load time is oldest; d: both NULL, greater text wins; e: exact copies.
+    assert {k: float(v) for k, v in rows.items()} == {"a/m": 3.0, "b/m": 9.0, "c/m": 1.0, "d/m": 5.0, "e/m": 6.0}

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from snapledger.plans import history as hist
 from snapledger.plans import loading, marts
-from snapledger.plans.staging import stage_models
 from snapledger.session import new_work_dir
 from snapledger.streaming import history_stream, landing_stream
 from tests.rows import D, catalogue_days, envelope, files_rows, record
@@ -40,7 +39,7 @@ def test_history_stream_late_days_and_restart(spark):
     _arrive(raw, source, "snapshot_date", late, 100)
     start()
     start()  # a restart with nothing new changes nothing
-    expected = hist.model_price_history(stage_models(raw, keep_record=True))
+    expected = hist.model_price_history(hist.resolve_day_rows(spark, raw))
     got = history_stream.history_state(spark, state)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     feed = history_stream.change_feed_state(spark, state)
