@@ -56,9 +56,11 @@ def resolve_day_rows(spark: SparkSession, raw: DataFrame, staged: DataFrame | No
     day whose winning load time is shared by different texts is *tied*; only
     those rows are read again with their text and decided exactly.  Tied
     keys are broadcast when few, else joined with a shuffle.
-    ``staged`` is ``stage_once(spark, raw)`` when the caller already has it.
+    ``staged`` is ``stage_once(spark, raw)`` when the caller already has it;
+    otherwise staging is computed here, and the JSON is still parsed only
+    once, because the ranked rows are written before anything else reads them.
     """
-    staged = staged if staged is not None else stage_once(spark, raw)
+    staged = staged if staged is not None else stage_models(raw, record_key=True)
     key = F.struct("_record_hash", "_record_len")
     w_day = Window.partitionBy("model_id", "snapshot_date").orderBy(
         F.col("loaded_at").isNull(), F.col("loaded_at").desc(), "_record_hash", "_record_len")

@@ -52,6 +52,19 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread_small_input(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Give an input with fewer splits than cores one partition per core.
+
+    Parsing records is compute-heavy; a small file with few row groups would
+    otherwise keep most cores idle.  A large table already has far more
+    splits than cores, so this never shuffles big data.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_small_input(spark, spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
