@@ -17,7 +17,9 @@ from snapledger.sources.landing import (
     CHECK_ENVELOPE_SQL,
     CHECK_MIN_VOLUME_SQL,
     CHECK_REQUIRED_FIELDS_SQL,
+    LANDING_ENVELOPE_CTES,
     LANDING_SCAN_SQL,
+    REQUIRED_FIELDS_BODY,
 )
 
 
@@ -436,6 +438,164 @@ select max_loaded_at, age_seconds,
 from (select max_loaded_at, cast(epoch(r) - floor(epoch(max_loaded_at)) as bigint) as age_seconds from m)
 """
 
+_LATEST_CTE = """,
+latest as (select model_id, provider, model_name, snapshot_date, context_length, max_completion_tokens,
+    input_price_per_1m_tokens, output_price_per_1m_tokens, is_variable_pricing, is_free
+    from (select *, row_number() over (partition by model_id
+        order by (loaded_at is null), loaded_at desc, raw_json desc) as rn
+        from st where snapshot_date = (select d from newest)) where rn = 1)
+"""
+
+_SUMMARY_CTE = PROVIDER_DAILY_SUMMARY_SQL.replace(_BASE, "").replace(
+    "select provider || '|'", ", summary as (select provider || '|'", 1) + ")"
+
+
+def _test(name: str, table: str, column: str, severity: str, failures: str) -> str:
+    return (f"select '{name}__{table}__{column}' as check_name, '{table}' as table_name, "
+            f"'{column}' as column_name, '{severity}' as severity, cast(({failures}) as bigint) as failures")
+
+
+def _unique(table: str, key: str) -> str:
+    return (f"select count(*) from (select {key} from {table} where {key} is not null "
+            f"group by {key} having count(*) > 1)")
+
+
+def _nulls(table: str, column: str) -> str:
+    return f"select count(*) from {table} where {column} is null"
+
+
+_TESTS = [
+    _test("unique", "staging", "model_snapshot_id", "error", _unique("st", "model_snapshot_id")),
+    _test("not_null", "staging", "model_snapshot_id", "error", _nulls("st", "model_snapshot_id")),
+    _test("not_null", "staging", "snapshot_date", "error", _nulls("st", "snapshot_date")),
+    _test("not_null", "staging", "model_id", "error", _nulls("st", "model_id")),
+    _test("not_null", "staging", "provider", "error", _nulls("st", "provider")),
+    _test("not_null", "staging", "model_name", "warn", _nulls("st", "model_name")),
+    _test("not_null", "staging", "context_length", "warn", _nulls("st", "context_length")),
+    _test("unique", "latest", "model_id", "error", _unique("latest", "model_id")),
+    _test("not_null", "latest", "model_id", "error", _nulls("latest", "model_id")),
+    _test("unique", "dimension", "model_id", "error", _unique("dim", "model_id")),
+    _test("not_null", "dimension", "model_id", "error", _nulls("dim", "model_id")),
+    _test("not_null", "dimension", "provider", "error", _nulls("dim", "provider")),
+    _test("not_null", "dimension", "is_active", "error", _nulls("dim", "is_active")),
+    _test("unique", "daily_prices", "model_snapshot_id", "error", _unique("daily", "model_snapshot_id")),
+    _test("not_null", "daily_prices", "model_snapshot_id", "error", _nulls("daily", "model_snapshot_id")),
+    _test("not_null", "daily_prices", "model_id", "error", _nulls("daily", "model_id")),
+    _test("relationships", "daily_prices", "model_id", "error",
+          "select count(*) from daily where model_id is not null and model_id not in "
+          "(select model_id from dim where model_id is not null)"),
+    _test("unique", "price_changes", "price_change_id", "error", _unique("chg", "price_change_id")),
+    _test("not_null", "price_changes", "price_change_id", "error", _nulls("chg", "price_change_id")),
+    _test("accepted_values", "price_changes", "change_type", "error",
+          "select count(*) from chg where change_type is not null and change_type not in ('price_cut', "
+          "'price_increase', 'mixed_price_change', 'pricing_type_change', 'limits_change')"),
+    _test("unique", "provider_summary", "provider_day_id", "error", _unique("summary", "provider_day_id")),
+    _test("not_null", "provider_summary", "provider_day_id", "error", _nulls("summary", "provider_day_id")),
+    _test("no_negative_prices", "staging", "prices", "error",
+          "select count(*) from st where input_price_per_1m_tokens < 0 or output_price_per_1m_tokens < 0"),
+]
+
+_REPORT_CTE = (_BASE + _LATEST_CTE + "," + _SUMMARY_CTE.lstrip().lstrip(",")
+               + ",\nreport as (select *, case when failures = 0 then 'pass' else 'fail' end as status from ("
+               + "\nunion all\n".join(_TESTS) + "))\n")
+
+QUALITY_REPORT_SQL = _REPORT_CTE + "select * from report"
+
+GATED_CATALOG_PUBLISH_SQL = _REPORT_CTE + """
+select count(*) filter (where status = 'fail' and severity = 'error') = 0 as published,
+    cast(count(*) filter (where status = 'fail' and severity = 'error') as bigint) as failed_error_checks,
+    cast(count(*) filter (where status = 'fail' and severity = 'warn') as bigint) as failed_warn_checks
+from report
+"""
+
+REFRESH_CATALOG_MARTS_SQL = (_BASE + _LATEST_CTE + "," + _SUMMARY_CTE.lstrip().lstrip(",") + """
+select 'staging' as table_name, cast(count(*) as bigint) as row_count from st
+union all select 'latest', cast(count(*) as bigint) from latest
+union all select 'history', cast(count(*) as bigint) from h
+union all select 'dimension', cast(count(*) as bigint) from dim
+union all select 'daily_prices', cast(count(*) as bigint) from daily
+union all select 'price_changes', cast(count(*) as bigint) from chg
+union all select 'provider_summary', cast(count(*) as bigint) from summary
+""")
+
+# Per landed day: files, bad envelopes, records, record problems and repeated ids.
+_DAY_STATS = "with " + LANDING_ENVELOPE_CTES + """,
+fstats as (select snapshot_date, cast(count(*) as bigint) as file_count,
+        count(*) filter (where problem is not null) as bad_files,
+        cast(coalesce(sum(case when problem is null then json_array_length(body, '$.data') end), 0) as bigint)
+            as record_count,
+        max(landed_at) as last_landed
+    from env group by snapshot_date),
+rstats as (select snapshot_date,
+        cast(count(*) - count(distinct model_id) - max(case when model_id is null then 1 else 0 end) as bigint)
+            as duplicate_ids
+    from recs2 group by snapshot_date),
+bad as (select snapshot_date, count(*) as bad_records from (""" + REQUIRED_FIELDS_BODY + """) group by 1),
+stats as (select f.*, coalesce(r.duplicate_ids, 0) as duplicate_ids, coalesce(b.bad_records, 0) as bad_records
+    from fstats f left join rstats r using (snapshot_date) left join bad b using (snapshot_date)),
+load_status as (select snapshot_date,
+        case when bad_files > 0 then 'invalid' when duplicate_ids > 0 then 'rejected' else 'loaded' end as status,
+        case when bad_files = 0 and duplicate_ids = 0 then record_count else 0 end as rows_loaded,
+        case when bad_files = 0 then duplicate_ids else 0 end as duplicate_ids
+    from stats)
+"""
+
+LOAD_RAW_DAY_SQL = _DAY_STATS + """
+select snapshot_date, status, cast(rows_loaded as bigint) as rows_loaded, cast(duplicate_ids as bigint) as duplicate_ids
+from load_status where snapshot_date = (select max(snapshot_date) from catalog_files)
+"""
+
+BACKFILL_RAW_RANGE_SQL = _DAY_STATS + """,
+days as (select cast(unnest(generate_series(min(snapshot_date), max(snapshot_date), interval 1 day)) as date) as d
+         from catalog_files)
+select days.d as snapshot_date, coalesce(l.status, 'missing') as status,
+    cast(coalesce(l.rows_loaded, 0) as bigint) as rows_loaded, cast(coalesce(l.duplicate_ids, 0) as bigint) as duplicate_ids
+from days left join load_status l on l.snapshot_date = days.d
+"""
+
+INCREMENTAL_INGEST_SQL = _DAY_STATS + """
+select snapshot_date, status, cast(rows_loaded as bigint) as rows_loaded, cast(duplicate_ids as bigint) as duplicate_ids
+from load_status
+"""
+
+LAND_CATALOG_DAY_SQL = _DAY_STATS + """
+select snapshot_date, file_count, record_count,
+    case when bad_files > 0 or record_count < 50 or bad_records > 0 then 'rejected' else 'landed' end as status,
+    case when bad_files > 0 then 'bad_envelope' when record_count < 50 then 'too_few_records'
+         when bad_records > 0 then 'missing_id_or_pricing' end as reason
+from stats where snapshot_date = (select max(snapshot_date) from catalog_files)
+"""
+
+LANDING_QUALITY_STREAM_SQL = _DAY_STATS + """,
+req as (select snapshot_date, count(*) as missing_required from (""" + REQUIRED_FIELDS_BODY + """) group by 1)
+select s.snapshot_date, s.file_count, cast(s.bad_files as bigint) as bad_envelopes, s.record_count,
+    cast(coalesce(req.missing_required, 0) as bigint) as missing_required,
+    cast(coalesce(r.duplicate_ids, 0) as bigint) as duplicate_count,
+    s.bad_files = 0 and s.record_count >= 50 and coalesce(req.missing_required, 0) = 0
+        and coalesce(r.duplicate_ids, 0) = 0 as passed
+from fstats s left join rstats r using (snapshot_date) left join req using (snapshot_date)
+"""
+
+# The raw table after reloading its newest day that also has landed files.
+_CORRECTED_RAW = _DAY_STATS + """,
+target as (select max(m.snapshot_date) as d from (select distinct snapshot_date from model_snapshots) m
+           where m.snapshot_date in (select snapshot_date from catalog_files)),
+run as (select max(landed_at) as r from catalog_files where snapshot_date = (select d from target)),
+ok as (select snapshot_date from load_status where status = 'loaded' and snapshot_date = (select d from target)),
+corrected as (
+    select * from model_snapshots where snapshot_date not in (select snapshot_date from ok)
+    union all
+    select snapshot_date, model_id, cast(rec as varchar) as raw_json, source_file, (select r from run) as loaded_at
+    from recs2 where snapshot_date in (select snapshot_date from ok)
+)
+"""
+RELOAD_CORRECTED_DAY_SQL = (
+    _CORRECTED_RAW
+    + ", history_over as ("
+    + MODEL_PRICE_HISTORY_SQL.replace("model_snapshots", "corrected")
+    + ") select * from history_over"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "stage_models": STAGE_MODELS_SQL,
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
@@ -490,4 +650,13 @@ ORACLE_SQL: dict[str, str] = {
     "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
     "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
     "landing_scan": LANDING_SCAN_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
+    "gated_catalog_publish": GATED_CATALOG_PUBLISH_SQL,
+    "refresh_catalog_marts": REFRESH_CATALOG_MARTS_SQL,
+    "load_raw_day": LOAD_RAW_DAY_SQL,
+    "backfill_raw_range": BACKFILL_RAW_RANGE_SQL,
+    "incremental_ingest": INCREMENTAL_INGEST_SQL,
+    "land_catalog_day": LAND_CATALOG_DAY_SQL,
+    "landing_quality_stream": LANDING_QUALITY_STREAM_SQL,
+    "reload_corrected_day": RELOAD_CORRECTED_DAY_SQL,
 }

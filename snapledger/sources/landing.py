@@ -189,7 +189,10 @@ select snapshot_date, n as record_count, n >= 50 as passed from (
     from env group by snapshot_date)
 """
 
-CHECK_REQUIRED_FIELDS_SQL = "with " + _ENVELOPE_SQL + """
+LANDING_ENVELOPE_CTES = _ENVELOPE_SQL
+
+# Failing records (source_file, record_index, snapshot_date, problem) over ``recs2``.
+REQUIRED_FIELDS_BODY = """
 select source_file, record_index, snapshot_date, problem from (
     select *, case
         when json_type(rec) <> 'OBJECT' or id_type is null or id_type = 'NULL'
@@ -203,6 +206,8 @@ select source_file, record_index, snapshot_date, problem from (
 where problem is not null
 """
 
+CHECK_REQUIRED_FIELDS_SQL = "with " + _ENVELOPE_SQL + REQUIRED_FIELDS_BODY
+
 CHECK_DUPLICATE_KEYS_SQL = "with " + _ENVELOPE_SQL + """
 select snapshot_date, record_count, distinct_ids, record_count - distinct_ids as duplicate_count,
     record_count = distinct_ids as passed
