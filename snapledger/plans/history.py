@@ -108,40 +108,46 @@ def apply_daily_snapshot(spark: SparkSession, history: DataFrame, raw: DataFrame
     return apply_snapshot(history, day_rows, day, "model_id", TRACKED_COLUMNS).select(*HISTORY_COLUMNS)
 
 
+HISTORY_SCHEMA = (
+    "model_id string, provider string, model_name string, snapshot_date date, "
+    "context_length bigint, max_completion_tokens bigint, "
+    "input_price_per_1m_tokens decimal(18,6), output_price_per_1m_tokens decimal(18,6), "
+    "is_variable_pricing boolean, is_free boolean, valid_from date, valid_to date"
+)
+
+
 def empty_history(spark: SparkSession) -> DataFrame:
-    schema = (
-        "model_id string, provider string, model_name string, snapshot_date date, "
-        "context_length bigint, max_completion_tokens bigint, "
-        "input_price_per_1m_tokens decimal(18,6), output_price_per_1m_tokens decimal(18,6), "
-        "is_variable_pricing boolean, is_free boolean, valid_from date, valid_to date"
-    )
-    return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], HISTORY_SCHEMA)
 
 
 def history_daily_fold(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Replay every loaded date in order through the one-day update.
 
-    The day rows are staged once and written partitioned by date, so each
+    The day rows are resolved once and written partitioned by date, so each
     step reads one partition.  Closed versions never change in a forward
-    replay, so each step appends its newly closed versions to one table and
-    carries only the open versions (one per listed model) to the next step;
-    every step's open set is written, which cuts the lineage.
+    replay, so each step carries only the open versions (one per listed
+    model) into the join.  A step writes its result once, split into
+    ``_open=true`` and ``_open=false`` folders; the next step reads the open
+    folder, which also cuts the lineage, and the final history is every
+    step's closed folder plus the last step's open one.
     """
     days_path = new_work_dir(spark, "fold-days")
     resolve_day_rows(spark, raw).select(*_DAY_COLUMNS).write.partitionBy("snapshot_date").parquet(days_path)
     day_rows = spark.read.parquet(days_path)
     dates = [r[0] for r in raw.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    closed_path = new_work_dir(spark, "fold-closed")
+    root = new_work_dir(spark, "fold")
     open_ = empty_history(spark)
-    empty_history(spark).write.parquet(closed_path)
-    for day in dates:
+    for i, day in enumerate(dates):
         rows = day_rows.where(F.col("snapshot_date") == F.lit(day)).select(*_DAY_COLUMNS)
         step = apply_snapshot(open_, rows, day, "model_id", TRACKED_COLUMNS).select(*HISTORY_COLUMNS)
-        step = materialize(step, spark, "fold-step")
-        step.where(F.col("valid_to").isNotNull()).write.mode("append").parquet(closed_path)
-        open_ = step.where(F.col("valid_to").isNull())
-    closed = spark.read.parquet(closed_path)
-    return closed.unionByName(open_)
+        step.withColumn("_open", F.col("valid_to").isNull()).write.partitionBy("_open").parquet(
+            f"{root}/step={i:06d}")
+        open_ = spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/step={i:06d}/_open=true")
+    if not dates:
+        return empty_history(spark)
+    steps = spark.read.schema(f"{HISTORY_SCHEMA}, step int, _open boolean").parquet(root)
+    final = (~F.col("_open")) | (F.col("step") == len(dates) - 1)
+    return steps.where(final).select(*HISTORY_COLUMNS)
 
 
 def numbered_versions(history: DataFrame) -> DataFrame:

@@ -7,9 +7,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | None = None) -> None:
     """Write one batch's output under ``root/batch_id=N``, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}")
+
+
+def newest_batch_per_day(spark: SparkSession, index_root: str) -> DataFrame:
+    """(snapshot_date, batch_id) of the newest batch that delivered each day.
+
+    The index holds one row per (batch, day), so it is bounded by the
+    calendar times the number of batches and is broadcast.
+    """
+    index = read_batches(spark, index_root, "snapshot_date date")
+    return F.broadcast(index.groupBy("snapshot_date").agg(F.max("batch_id").alias("batch_id")))
+
+
+def last_committed(spark: SparkSession, log_root: str, before: int | None = None):
+    """The newest batch id recorded in a commit log (optionally below ``before``), or None."""
+    log = read_batches(spark, log_root, "committed boolean")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    return log.agg(F.max("batch_id")).first()[0]
+
+
+def commit(spark: SparkSession, log_root: str, batch_id: int) -> None:
+    """Record that batch ``batch_id`` finished writing its state."""
+    write_batch(spark.createDataFrame([(True,)], "committed boolean"), log_root, batch_id)
 
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:

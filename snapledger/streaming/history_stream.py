@@ -19,7 +19,13 @@ from snapledger.operators.scd2 import rebuild_history
 from snapledger.plans import history as hist
 from snapledger.plans.marts import CHANGE_COLUMNS, price_change_fact
 from snapledger.plans.staging import RAW_COLUMNS, RAW_SCHEMA, TRACKED_COLUMNS
-from snapledger.streaming.batch_log import latest_per_key, read_batches, write_batch
+from snapledger.streaming.batch_log import (
+    commit,
+    last_committed,
+    newest_batch_per_day,
+    read_batches,
+    write_batch,
+)
 
 HISTORY_SCHEMA = (
     "model_id string, provider string, model_name string, snapshot_date date, "
@@ -44,13 +50,10 @@ def read_day_stream(spark: SparkSession, source: str, days_per_batch: int = 8) -
             .parquet(source))
 
 
-def _previous_history(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    log = read_batches(spark, f"{root}/history", HISTORY_SCHEMA)
-    done = [r[0] for r in log.where(F.col("batch_id") < batch_id)
-            .agg(F.max("batch_id")).collect() if r[0] is not None]
-    if not done:
+def _history_of(spark: SparkSession, root: str, batch_id) -> DataFrame:
+    if batch_id is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return log.where(F.col("batch_id") == done[0]).drop("batch_id")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history/batch_id={batch_id}")
 
 
 def advance_history(spark: SparkSession, previous: DataFrame, received_raw: DataFrame,
@@ -81,42 +84,44 @@ def advance_history(spark: SparkSession, previous: DataFrame, received_raw: Data
 def incremental_history(spark: SparkSession, source: str, checkpoint: str, state_root: str,
                         days_per_batch: int = 8, with_changes: bool = False):
     """Start the streaming history (and optionally its change feed); returns the StreamingQuery."""
-    days_store = f"{state_root}/days"
+    days_store, index, log = f"{state_root}/days", f"{state_root}/day_index", f"{state_root}/commits"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         touched = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
         if not touched:
             return
-        write_batch(batch.select(*RAW_COLUMNS), days_store, batch_id)
+        write_batch(batch.select(*RAW_COLUMNS), days_store, batch_id, partition_by="snapshot_date")
+        write_batch(spark.createDataFrame([(d,) for d in touched], "snapshot_date date"), index, batch_id)
         stored = read_batches(spark, days_store, RAW_SCHEMA)
-        newest = latest_per_key(stored.select("snapshot_date", "batch_id").distinct(), ["snapshot_date"])
+        newest = newest_batch_per_day(spark, index)
         received = stored.join(newest, ["snapshot_date", "batch_id"], "left_semi").drop("batch_id")
-        previous = _previous_history(spark, state_root, batch_id)
+        previous = _history_of(spark, state_root, last_committed(spark, log, before=batch_id))
         new_hist, rebuilt = advance_history(spark, previous, received, min(touched))
         write_batch(new_hist.repartition("model_id"), f"{state_root}/history", batch_id)
         if with_changes:
-            written = read_batches(spark, f"{state_root}/history", HISTORY_SCHEMA).where(
-                F.col("batch_id") == batch_id).drop("batch_id")
+            written = _history_of(spark, state_root, batch_id)
             models = rebuilt.select("model_id").distinct()
             restated = price_change_fact(written.join(models, "model_id", "left_semi"))
             marker = models.select("model_id", F.lit(True).alias("_restated"))
             write_batch(restated.select(*CHANGE_COLUMNS), f"{state_root}/changes", batch_id)
             write_batch(marker, f"{state_root}/restated", batch_id)
+        commit(spark, log, batch_id)
 
     return (read_day_stream(spark, source, days_per_batch).writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def history_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The newest history written by the stream."""
-    log = read_batches(spark, f"{state_root}/history", HISTORY_SCHEMA)
-    newest = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+    """The newest history committed by the stream."""
+    return _history_of(spark, state_root, last_committed(spark, f"{state_root}/commits"))
 
 
 def change_feed_state(spark: SparkSession, state_root: str) -> DataFrame:
     """Change rows after restatements: per model, the rows of its newest restating batch."""
+    done = last_committed(spark, f"{state_root}/commits")
     restated = read_batches(spark, f"{state_root}/restated", "model_id string, _restated boolean")
+    if done is not None:
+        restated = restated.where(F.col("batch_id") <= done)
     newest = restated.groupBy("model_id").agg(F.max("batch_id").alias("batch_id"))
     changes = read_batches(spark, f"{state_root}/changes", CHANGE_SCHEMA)
     return changes.join(newest, ["model_id", "batch_id"], "left_semi").select(*CHANGE_COLUMNS)

@@ -34,8 +34,13 @@ def read_file_stream(spark: SparkSession, source: str, files_per_batch: int = 4)
 
 
 def _stored_files_of_days(spark: SparkSession, store: str, days: list) -> DataFrame:
-    stored = read_batches(spark, store, FILE_SCHEMA).drop("batch_id")
-    return stored.where(F.col("snapshot_date").isin(days)).dropDuplicates(["file_path"])
+    """All stored files of ``days``; the store is partitioned by day, so only those days are read.
+
+    A file replayed by a retried batch appears under two batch ids; paths are
+    unique, so one copy is kept.
+    """
+    stored = read_batches(spark, store, FILE_SCHEMA)
+    return stored.where(F.col("snapshot_date").isin(days)).dropDuplicates(["file_path"]).drop("batch_id")
 
 
 def _touched_days(batch: DataFrame) -> list:
@@ -52,7 +57,7 @@ def incremental_ingest(spark: SparkSession, source: str, checkpoint: str, state_
     store, reports = f"{state_root}/files", f"{state_root}/reports"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        write_batch(batch, store, batch_id, partition_by="snapshot_date")
         days = _touched_days(batch)
         if not days:
             return
@@ -100,7 +105,7 @@ def landing_quality_stream(spark: SparkSession, source: str, checkpoint: str, st
     store, rows = f"{state_root}/files", f"{state_root}/quality"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id)
+        write_batch(batch, store, batch_id, partition_by="snapshot_date")
         days = _touched_days(batch)
         if days:
             write_batch(day_quality(_stored_files_of_days(spark, store, days)), rows, batch_id)
