@@ -7,17 +7,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.session import materialize
+
+
+# A group with at most this many distinct values is ranked by one window task;
+# wider groups are ranked over range partitions.
+MAX_VALUES_PER_TASK = 1_000_000
+
 
 def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Exact lower median per group: the value of rank (n + 1) div 2 in ascending order.
 
     Rows are first collapsed into a histogram of (group, value) -> count with
     a partial aggregation, so a hot group ships one row per distinct value
-    and task, not one row per input row.  The running count then walks only
-    the group's distinct values.  NULL values are ignored; a group with no
-    value gets no row.
+    and task, not one row per input row.  The histogram is written once; if
+    every group has at most ``MAX_VALUES_PER_TASK`` distinct values, a
+    running count over each group's values finds the rank; otherwise ranks
+    are computed over range partitions (``median_by_ranges``), so no task
+    holds more than one partition's share of a group.  NULL values are
+    ignored; a group with no value gets no row.
     """
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+    spark = df.sparkSession
+    hist = histogram(df, keys, value)
+    hist = materialize(hist, spark, "median-histogram")
+    widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if widest <= MAX_VALUES_PER_TASK:
+        return median_by_window(hist, keys, value, out)
+    return median_by_ranges(hist, keys, value, out)
+
+
+def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def _pick(ranked: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    k = F.floor((F.col("_n") + 1) / 2)
+    return ranked.where((F.col("_before") < k) & (F.col("_cum") >= k)).select(*keys, F.col(value).alias(out))
+
+
+def median_by_window(hist: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Lower median from a histogram with one running count per group."""
     w_all = Window.partitionBy(*keys)
     w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = hist.select(
@@ -26,8 +55,39 @@ def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Da
         (F.sum("_cnt").over(w_run) - F.col("_cnt")).alias("_before"),
         F.sum("_cnt").over(w_all).alias("_n"),
     )
-    k = F.floor((F.col("_n") + 1) / 2)
-    return ranked.where((F.col("_before") < k) & (F.col("_cum") >= k)).select(*keys, F.col(value).alias(out))
+    return _pick(ranked, keys, value, out)
+
+
+def median_by_ranges(hist: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
+    """Lower median from a histogram whose groups may span many tasks.
+
+    The histogram is range-partitioned on (group, value) and written with
+    each row's partition number, so a wide group is spread over consecutive
+    partitions.  Per (partition, group) counts give each partition's offset
+    within its group (a window over at most the number of partitions), and
+    a running count inside each (partition, group) slice gives the rank.
+    """
+    spark = hist.sparkSession
+    ordered = materialize(
+        hist.repartitionByRange(*keys, value).withColumn("_part", F.spark_partition_id()),
+        spark, "median-ranges",
+    )
+    per_part = ordered.groupBy(*keys, "_part").agg(F.sum("_cnt").alias("_pc"))
+    w_parts = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        *keys, "_part",
+        F.coalesce(F.sum("_pc").over(w_parts), F.lit(0)).alias("_offset"),
+        F.sum("_pc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    w_in = Window.partitionBy("_part", *keys).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    inside = ordered.withColumn("_cum_in", F.sum("_cnt").over(w_in))
+    ranked = inside.join(offsets, [*keys, "_part"]).select(
+        *keys, value, "_n",
+        (F.col("_offset") + F.col("_cum_in")).alias("_cum"),
+        (F.col("_offset") + F.col("_cum_in") - F.col("_cnt")).alias("_before"),
+    )
+    return _pick(ranked, keys, value, out)
 
 
 def smallest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], fields: Sequence[str],

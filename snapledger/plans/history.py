@@ -61,16 +61,25 @@ def resolve_day_rows(spark: SparkSession, raw: DataFrame, staged: DataFrame | No
     once, because the ranked rows are written before anything else reads them.
     """
     staged = staged if staged is not None else stage_models(raw, record_key=True)
-    key = F.struct("_record_hash", "_record_len")
-    w_day = Window.partitionBy("model_id", "snapshot_date").orderBy(
-        F.col("loaded_at").isNull(), F.col("loaded_at").desc(), "_record_hash", "_record_len")
-    w_block = Window.partitionBy("model_id", "snapshot_date", "loaded_at")
-    ranked = staged.repartition("model_id").select(
-        *STAGING_COLUMNS,
-        F.row_number().over(w_day).alias("_rn"),
-        (F.min(key).over(w_block) != F.max(key).over(w_block)).alias("_tied"),
+    has_load = F.col("loaded_at").isNotNull()
+    high = F.struct(has_load.alias("l"), F.col("loaded_at").alias("t"),
+                    F.col("_record_hash").alias("h"), F.col("_record_len").alias("n"))
+    low = F.struct(has_load.alias("l"), F.col("loaded_at").alias("t"),
+                   F.bitwise_not("_record_hash").alias("h"), F.bitwise_not("_record_len").alias("n"))
+    values = [c for c in STAGING_COLUMNS if c not in ("model_id", "snapshot_date")]
+    per_day = staged.groupBy("model_id", "snapshot_date").agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), high).alias("_win"),
+        F.max(high).alias("_hi"),
+        F.max(low).alias("_lo"),
+    )
+    # _hi and _lo share the winning load time; their keys differ exactly when
+    # rows of that load time carry different texts.
+    tied = (F.col("_hi.h") != F.bitwise_not(F.col("_lo.h"))) | (F.col("_hi.n") != F.bitwise_not(F.col("_lo.n")))
+    firsts = materialize(
+        per_day.select("model_id", "snapshot_date", *[F.col(f"_win.{c}").alias(c) for c in values],
+                       tied.alias("_tied")),
+        spark, "day-rows",
     )
-    firsts = materialize(ranked.where(F.col("_rn") == 1).drop("_rn"), spark, "day-rows")
     clear = firsts.where(~F.col("_tied")).select(*STAGING_COLUMNS)
     tied = firsts.where(F.col("_tied")).select("model_id", "snapshot_date", "loaded_at")
     n_tied = tied.count()

@@ -55,3 +55,19 @@ def test_quality_report_on_clean_build(spark):
     assert by["not_null__staging__model_name"]["severity"] == "warn"
     assert by["no_negative_prices__staging__prices"]["status"] == "pass"
     assert by["relationships__daily_prices__model_id"]["status"] == "pass"
+
+
+def test_median_by_ranges_equals_window(spark):
+    from snapledger.operators.ranking import histogram, median_by_ranges, median_by_window
+
+    daily = q._daily(spark, data_dir("odd")).where(F.col("blended_price_per_1m_tokens") > 0)
+    keys = ["snapshot_date", "provider"]
+    hist = histogram(daily, keys, "blended_price_per_1m_tokens").repartition(5)
+    by_window = median_by_window(hist, keys, "blended_price_per_1m_tokens", "m").collect()
+    by_ranges = median_by_ranges(hist, keys, "blended_price_per_1m_tokens", "m").collect()
+    assert sorted(map(tuple, by_ranges)) == sorted(map(tuple, by_window))
+    # One group spread over every partition: the whole table's lower median.
+    one = histogram(daily.withColumn("g", F.lit(1)), ["g"], "blended_price_per_1m_tokens")
+    values = sorted(r[0] for r in daily.select("blended_price_per_1m_tokens").collect())
+    got = median_by_ranges(one, ["g"], "blended_price_per_1m_tokens", "m").collect()
+    assert [r["m"] for r in got] == [values[(len(values) + 1) // 2 - 1]]
