@@ -13,15 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def load_order(loaded_at: str = "loaded_at", record: str = "raw_json") -> Column:
-    """Rank of a repeated row: later load time wins (NULL is oldest), then greater record text."""
-    return F.struct(
-        F.col(loaded_at).isNotNull().alias("_has_load"),
-        F.col(loaded_at).alias("_loaded"),
-        F.col(record).alias("_record"),
-    )
-
-
 def best_row_per_key(df: DataFrame, keys: Sequence[str], order: Column,
                      columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` value.

@@ -30,18 +30,6 @@ def _same(cols: Sequence[str], left: str, right: str) -> Column:
     return cond
 
 
-def dedup_day_rows(rows: DataFrame, key: str, date_col: str, order: Sequence[Column]) -> DataFrame:
-    """Keep one row per (key, date): the first in ``order`` among the day's repeats.
-
-    Uses a window partitioned by ``key`` alone, so the following history
-    window over the same key needs no second shuffle.
-    """
-    w = Window.partitionBy(key).orderBy(F.col(date_col), *order)
-    prev_date = F.lag(date_col).over(w)
-    first = prev_date.isNull() | (prev_date != F.col(date_col))
-    return rows.withColumn("_first_of_day", first).where("_first_of_day").drop("_first_of_day")
-
-
 def rebuild_history(rows: DataFrame, key: str, tracked: Sequence[str], carried: Sequence[str],
                     date_col: str = "snapshot_date", calendar: DataFrame | None = None) -> DataFrame:
     """All versions of every key from one row per (key, date).

@@ -22,7 +22,7 @@ from snapledger.plans.staging import stage_models as _stage_models
 from snapledger.session import new_work_dir, read_table
 from snapledger.sources import landing
 from snapledger.sources.landing_lines import read_lines
-from snapledger.sources.raw_table import read_raw, seed_raw_table
+from snapledger.sources.raw_table import seed_raw_table
 from snapledger.sources.sinks import read_daily_fact, write_daily_fact, write_table
 
 

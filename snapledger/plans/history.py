@@ -159,12 +159,6 @@ def history_daily_fold(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return steps.where(final).select(*HISTORY_COLUMNS)
 
 
-def numbered_versions(history: DataFrame) -> DataFrame:
-    """History with ``version_number`` 1, 2, ... per model by valid_from."""
-    w = Window.partitionBy("model_id").orderBy("valid_from")
-    return history.withColumn("version_number", F.row_number().over(w).cast("bigint"))
-
-
 def version_count(history: DataFrame) -> DataFrame:
     """Versions per model, open versions and the open version's start."""
     is_open = F.col("valid_to").isNull()

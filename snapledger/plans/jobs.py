@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from snapledger.plans import history as hist
 from snapledger.plans import marts
@@ -31,7 +32,7 @@ TASKS = ("extract", "load", "freshness", "build")
 RUN_REPORT_SCHEMA = "task string, task_order int, status string"
 
 _RUN_LOCK = threading.Lock()
-_POINTER = "_published_run"
+_PUBLICATIONS = "_publications"
 
 
 class StaleRawTable(RuntimeError):
@@ -87,11 +88,17 @@ def refresh_catalog_marts(spark: SparkSession, raw: DataFrame, run_time,
 
 
 def published_root(spark: SparkSession, publish_root: str) -> str | None:
-    """The run folder readers currently see, or None before the first publication."""
+    """The run folder readers currently see, or None before the first publication.
+
+    Publications are an append-only log of (run_root, published_at); the
+    newest entry wins, so a reader never sees a half-written switch.
+    """
     try:
-        row = spark.read.parquet(f"{publish_root}/{_POINTER}").first()
-    except Exception:
+        log = spark.read.schema("run_root string, published_at timestamp").parquet(
+            f"{publish_root}/{_PUBLICATIONS}")
+    except AnalysisException:
         return None
+    row = log.orderBy(F.col("published_at").desc(), F.col("run_root").desc()).first()
     return row[0] if row else None
 
 
@@ -107,8 +114,8 @@ def gated_catalog_publish(spark: SparkSession, raw: DataFrame, run_time,
                           publish_root: str) -> DataFrame:
     """Build into a fresh run folder; publish it only if no error-level test fails.
 
-    Publishing rewrites a one-row pointer to the run folder and repoints the
-    session's ``catalog_<table>`` views; a failed run leaves both alone.
+    Publishing appends the run folder to the publication log and repoints
+    the session's ``catalog_<table>`` views; a failed run leaves both alone.
     """
     run_root = f"{publish_root}/runs/{new_work_dir(spark, 'run').rsplit('/', 1)[-1]}"
     _, report = refresh_catalog_marts(spark, raw, run_time, run_root)
@@ -117,8 +124,9 @@ def gated_catalog_publish(spark: SparkSession, raw: DataFrame, run_time,
     n_err, n_warn = by_sev.get("error", 0), by_sev.get("warn", 0)
     published = n_err == 0
     if published:
-        spark.createDataFrame([(run_root,)], "run_root string").coalesce(1).write.mode(
-            "overwrite").parquet(f"{publish_root}/{_POINTER}")
+        entry = spark.range(1).select(F.lit(run_root).alias("run_root"),
+                                      F.current_timestamp().alias("published_at"))
+        entry.write.mode("append").parquet(f"{publish_root}/{_PUBLICATIONS}")
         for t in BUILT_TABLES:
             spark.read.parquet(f"{run_root}/{t}").createOrReplaceTempView(f"catalog_{t}")
     return spark.createDataFrame(

@@ -596,6 +596,38 @@ RELOAD_CORRECTED_DAY_SQL = (
     + ") select * from history_over"
 )
 
+# The daily job for the newest landed day: extract, load, freshness, build.
+DAILY_CATALOG_RUN_SQL = _DAY_STATS + """,
+target as (select max(snapshot_date) as d from catalog_files),
+run as (select max(landed_at) as r from catalog_files where snapshot_date = (select d from target)),
+day_stats as (select * from stats where snapshot_date = (select d from target)),
+extract_ok as (select coalesce((select bad_files = 0 and record_count >= 50 and bad_records = 0
+                                from day_stats), false) as ok),
+load_ok as (select coalesce((select status = 'loaded' from load_status
+                             where snapshot_date = (select d from target)), false) as ok),
+raw_after as (
+    select * from model_snapshots
+    where not ((select ok from load_ok) and snapshot_date = (select d from target))
+    union all
+    select snapshot_date, model_id, cast(rec as varchar) as raw_json, source_file, (select r from run) as loaded_at
+    from recs2 where (select ok from load_ok) and snapshot_date = (select d from target)
+),
+fresh_ok as (select max(loaded_at) is not null
+        and epoch((select r from run)) - epoch(max(loaded_at)) <= 345600 as ok from raw_after),
+rep as (select * from (""" + QUALITY_REPORT_SQL.replace("model_snapshots", "raw_after") + """)),
+build_ok as (select count(*) filter (where status = 'fail' and severity = 'error') = 0 as ok from rep),
+steps as (
+    select 'extract' as task, 1 as task_order, (select ok from extract_ok) as ok
+    union all select 'load', 2, (select ok from load_ok)
+    union all select 'freshness', 3, (select ok from fresh_ok)
+    union all select 'build', 4, (select ok from build_ok)
+)
+select task, cast(task_order as integer) as task_order,
+    case when exists (select 1 from steps p where p.task_order < s.task_order and not p.ok) then 'skipped'
+         when s.ok then 'success' else 'failed' end as status
+from steps s
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "stage_models": STAGE_MODELS_SQL,
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
@@ -659,4 +691,5 @@ ORACLE_SQL: dict[str, str] = {
     "land_catalog_day": LAND_CATALOG_DAY_SQL,
     "landing_quality_stream": LANDING_QUALITY_STREAM_SQL,
     "reload_corrected_day": RELOAD_CORRECTED_DAY_SQL,
+    "daily_catalog_run": DAILY_CATALOG_RUN_SQL,
 }

@@ -7,7 +7,6 @@ so reloading a day is idempotent and never touches other days.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from snapledger.plans.staging import RAW_COLUMNS, RAW_SCHEMA

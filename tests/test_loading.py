@@ -100,3 +100,24 @@ def test_gated_publish_keeps_previous_on_failure(spark):
 def test_stale_raw_table_stops_refresh(spark):
     with pytest.raises(jobs.StaleRawTable):
         jobs.refresh_catalog_marts(spark, catalogue_days(spark), dt.datetime(2026, 10, 30))
+
+
+def test_catch_up_runs_in_date_order(spark):
+    many = [record(f"p{i}/m") for i in range(60)]
+    files = files_rows(spark, [
+        ("landing/x-1.json", D[7], envelope(many[:40])),
+        ("landing/y-1.json", D[8], envelope(many[:10])),
+        ("landing/z-1.json", D[9], envelope(many)),
+    ])
+    raw_path = new_work_dir(spark, "test-raw")
+    seed_raw_table(spark, catalogue_days(spark).dropDuplicates(["model_id", "snapshot_date"]), raw_path)
+    out = jobs.catch_up_runs(spark, files, raw_path, new_work_dir(spark, "landing"), new_work_dir(spark, "marts"))
+    rows = [(r["snapshot_date"], r["task"], r["status"]) for r in out.collect()]
+    assert [r[0] for r in rows] == [D[7]] * 4 + [D[8]] * 4 + [D[9]] * 4
+    status = {(d, t): s for d, t, s in rows}
+    # Day 8 has too few records: extract fails and the rest is skipped; day 9 still runs.
+    assert status[(D[8], "extract")] == "failed" and status[(D[8], "load")] == "skipped"
+    assert status[(D[7], "extract")] == "failed"
+    assert [status[(D[9], t)] for t in ("extract", "load", "freshness", "build")] == ["success"] * 4
+    counts = {r["snapshot_date"]: r["count"] for r in read_raw(spark, raw_path).groupBy("snapshot_date").count().collect()}
+    assert counts[D[9]] == 60 and counts[D[8]] == 5
