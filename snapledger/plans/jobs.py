@@ -11,6 +11,7 @@ failure; ``catch_up_runs`` replays it for every landed day in date order.
 from __future__ import annotations
 
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,22 +45,36 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str,
 
     Staging is written once and every later table reads the written copy,
     so the JSON is parsed once per run; the record text never crosses a
-    shuffle.
+    shuffle.  Tables that do not depend on each other are written by
+    concurrent Spark jobs (staging, latest, the history chain and the daily
+    fact chain), which keeps the cluster busy when each job is small.
     """
     paths = {t: f"{out_root}/{t}" for t in BUILT_TABLES}
     staged = hist.stage_once(spark, raw)
     day_rows = hist.resolve_day_rows(spark, raw, staged)
-    write_table(staged.drop("_record_hash", "_record_len"), paths["staging"])
-    write_table(marts.latest_models(day_rows), paths["latest"])
-    write_table(hist.model_price_history(day_rows), paths["history"], key="model_id")
-    history = spark.read.parquet(paths["history"])
-    write_table(marts.model_dimension(day_rows, history), paths["dimension"])
-    write_daily_fact(marts.daily_price_fact(staged), paths["daily_prices"])
-    daily = read_daily_fact(spark, paths["daily_prices"])
-    write_table(marts.price_change_fact(history), paths["price_changes"])
-    write_table(marts.provider_daily_summary(daily), paths["provider_summary"])
+
+    def staging() -> None:
+        write_table(staged.drop("_record_hash", "_record_len"), paths["staging"])
+
+    def latest() -> None:
+        write_table(marts.latest_models(day_rows), paths["latest"])
+
+    def history_chain() -> None:
+        write_table(hist.model_price_history(day_rows), paths["history"], key="model_id")
+        history = spark.read.parquet(paths["history"])
+        write_table(marts.model_dimension(day_rows, history), paths["dimension"])
+        write_table(marts.price_change_fact(history), paths["price_changes"])
+
+    def daily_chain() -> None:
+        write_daily_fact(marts.daily_price_fact(staged), paths["daily_prices"])
+        daily = read_daily_fact(spark, paths["daily_prices"])
+        write_table(marts.provider_daily_summary(daily), paths["provider_summary"])
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(f) for f in (staging, latest, history_chain, daily_chain)]:
+            done.result()
     tables = {t: spark.read.parquet(p) for t, p in paths.items()}
-    tables["daily_prices"] = daily
+    tables["daily_prices"] = read_daily_fact(spark, paths["daily_prices"])
     return tables
 
 
