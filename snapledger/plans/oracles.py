@@ -518,8 +518,9 @@ union all select 'price_changes', cast(count(*) as bigint) from chg
 union all select 'provider_summary', cast(count(*) as bigint) from summary
 """)
 
-# Per landed day: files, bad envelopes, records, record problems and repeated ids.
-_DAY_STATS = "with " + LANDING_ENVELOPE_CTES + """,
+# Per landed day: files, bad envelopes, records, record problems and repeated ids
+# (common table expressions; ``load_status`` is the verdict of loading the day).
+LANDING_DAY_STATS_SQL = "with " + LANDING_ENVELOPE_CTES + """,
 fstats as (select snapshot_date, cast(count(*) as bigint) as file_count,
         count(*) filter (where problem is not null) as bad_files,
         cast(coalesce(sum(case when problem is null then json_array_length(body, '$.data') end), 0) as bigint)
@@ -540,12 +541,12 @@ load_status as (select snapshot_date,
     from stats)
 """
 
-LOAD_RAW_DAY_SQL = _DAY_STATS + """
+LOAD_RAW_DAY_SQL = LANDING_DAY_STATS_SQL + """
 select snapshot_date, status, cast(rows_loaded as bigint) as rows_loaded, cast(duplicate_ids as bigint) as duplicate_ids
 from load_status where snapshot_date = (select max(snapshot_date) from catalog_files)
 """
 
-BACKFILL_RAW_RANGE_SQL = _DAY_STATS + """,
+BACKFILL_RAW_RANGE_SQL = LANDING_DAY_STATS_SQL + """,
 days as (select cast(unnest(generate_series(min(snapshot_date), max(snapshot_date), interval 1 day)) as date) as d
          from catalog_files)
 select days.d as snapshot_date, coalesce(l.status, 'missing') as status,
@@ -553,12 +554,7 @@ select days.d as snapshot_date, coalesce(l.status, 'missing') as status,
 from days left join load_status l on l.snapshot_date = days.d
 """
 
-INCREMENTAL_INGEST_SQL = _DAY_STATS + """
-select snapshot_date, status, cast(rows_loaded as bigint) as rows_loaded, cast(duplicate_ids as bigint) as duplicate_ids
-from load_status
-"""
-
-LAND_CATALOG_DAY_SQL = _DAY_STATS + """
+LAND_CATALOG_DAY_SQL = LANDING_DAY_STATS_SQL + """
 select snapshot_date, file_count, record_count,
     case when bad_files > 0 or record_count < 50 or bad_records > 0 then 'rejected' else 'landed' end as status,
     case when bad_files > 0 then 'bad_envelope' when record_count < 50 then 'too_few_records'
@@ -566,18 +562,8 @@ select snapshot_date, file_count, record_count,
 from stats where snapshot_date = (select max(snapshot_date) from catalog_files)
 """
 
-LANDING_QUALITY_STREAM_SQL = _DAY_STATS + """,
-req as (select snapshot_date, count(*) as missing_required from (""" + REQUIRED_FIELDS_BODY + """) group by 1)
-select s.snapshot_date, s.file_count, cast(s.bad_files as bigint) as bad_envelopes, s.record_count,
-    cast(coalesce(req.missing_required, 0) as bigint) as missing_required,
-    cast(coalesce(r.duplicate_ids, 0) as bigint) as duplicate_count,
-    s.bad_files = 0 and s.record_count >= 50 and coalesce(req.missing_required, 0) = 0
-        and coalesce(r.duplicate_ids, 0) = 0 as passed
-from fstats s left join rstats r using (snapshot_date) left join req using (snapshot_date)
-"""
-
 # The raw table after reloading its newest day that also has landed files.
-_CORRECTED_RAW = _DAY_STATS + """,
+_CORRECTED_RAW = LANDING_DAY_STATS_SQL + """,
 target as (select max(m.snapshot_date) as d from (select distinct snapshot_date from model_snapshots) m
            where m.snapshot_date in (select snapshot_date from catalog_files)),
 run as (select max(landed_at) as r from catalog_files where snapshot_date = (select d from target)),
@@ -597,7 +583,7 @@ RELOAD_CORRECTED_DAY_SQL = (
 )
 
 # The daily job for the newest landed day: extract, load, freshness, build.
-DAILY_CATALOG_RUN_SQL = _DAY_STATS + """,
+DAILY_CATALOG_RUN_SQL = LANDING_DAY_STATS_SQL + """,
 target as (select max(snapshot_date) as d from catalog_files),
 run as (select max(landed_at) as r from catalog_files where snapshot_date = (select d from target)),
 day_stats as (select * from stats where snapshot_date = (select d from target)),
@@ -633,7 +619,6 @@ ORACLE_SQL: dict[str, str] = {
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
     "history_daily_fold": MODEL_PRICE_HISTORY_SQL,
     "apply_daily_snapshot": MODEL_PRICE_HISTORY_SQL,
-    "incremental_history": MODEL_PRICE_HISTORY_SQL,
     "latest_models": LATEST_MODELS_SQL,
     "latest_row_per_key": LATEST_ROW_PER_KEY_SQL,
     "first_last_seen": FIRST_LAST_SEEN_SQL,
@@ -642,7 +627,6 @@ ORACLE_SQL: dict[str, str] = {
     "daily_price_fact": DAILY_PRICE_FACT_SQL,
     "incremental_daily_fact": DAILY_PRICE_FACT_SQL,
     "price_change_fact": PRICE_CHANGE_FACT_SQL,
-    "streaming_price_change_feed": PRICE_CHANGE_FACT_SQL,
     "provider_counts": PROVIDER_COUNTS_SQL,
     "cheapest_paid_model": CHEAPEST_PAID_MODEL_SQL,
     "provider_daily_summary": PROVIDER_DAILY_SUMMARY_SQL,
@@ -687,9 +671,7 @@ ORACLE_SQL: dict[str, str] = {
     "refresh_catalog_marts": REFRESH_CATALOG_MARTS_SQL,
     "load_raw_day": LOAD_RAW_DAY_SQL,
     "backfill_raw_range": BACKFILL_RAW_RANGE_SQL,
-    "incremental_ingest": INCREMENTAL_INGEST_SQL,
     "land_catalog_day": LAND_CATALOG_DAY_SQL,
-    "landing_quality_stream": LANDING_QUALITY_STREAM_SQL,
     "reload_corrected_day": RELOAD_CORRECTED_DAY_SQL,
     "daily_catalog_run": DAILY_CATALOG_RUN_SQL,
 }
