@@ -66,7 +66,8 @@ def check_freshness(raw: DataFrame, check_time) -> DataFrame:
     """Age of the newest load time against ``check_time``: pass, warn or error."""
     r = F.lit(check_time).cast("timestamp")
     newest = raw.agg(F.max("loaded_at").alias("max_loaded_at"))
-    age = (F.unix_seconds(r) - F.unix_seconds(F.col("max_loaded_at"))).cast("bigint")
+    # Whole seconds elapsed, truncated toward zero (micro-second counts are exact in a double).
+    age = ((F.unix_micros(r) - F.unix_micros(F.col("max_loaded_at"))) / F.lit(1_000_000)).cast("bigint")
     status = (
         F.when(F.col("max_loaded_at").isNull() | (F.col("age_seconds") > FRESHNESS_ERROR_SECONDS),
                F.lit("error"))

@@ -435,7 +435,8 @@ with m as (select max(loaded_at) as max_loaded_at,
 select max_loaded_at, age_seconds,
     case when max_loaded_at is null or age_seconds > 345600 then 'error'
          when age_seconds > 172800 then 'warn' else 'pass' end as status
-from (select max_loaded_at, cast(epoch(r) - floor(epoch(max_loaded_at)) as bigint) as age_seconds from m)
+from (select max_loaded_at,
+        cast(trunc((epoch_us(r) - epoch_us(max_loaded_at)) / 1000000.0) as bigint) as age_seconds from m)
 """
 
 _LATEST_CTE = """,

@@ -71,3 +71,24 @@ def test_median_by_ranges_equals_window(spark):
     values = sorted(r[0] for r in daily.select("blended_price_per_1m_tokens").collect())
     got = median_by_ranges(one, ["g"], "blended_price_per_1m_tokens", "m").collect()
     assert [r["m"] for r in got] == [values[(len(values) + 1) // 2 - 1]]
+
+
+def test_freshness_thresholds(spark):
+    import datetime as dt
+
+    from snapledger.plans.checks import check_freshness
+
+    loaded = dt.datetime(2026, 9, 1, 12, 0, 0, 500000)
+    raw = spark.createDataFrame([(dt.date(2026, 9, 1), "a/b", "{}", None, loaded)],
+                                "snapshot_date date, model_id string, raw_json string, source_file string, "
+                                "loaded_at timestamp")
+    def status(seconds):
+        r = check_freshness(raw, loaded + dt.timedelta(seconds=seconds)).first()
+        return r["age_seconds"], r["status"]
+    assert status(2 * 86400) == (172800, "pass")
+    assert status(2 * 86400 + 1) == (172801, "warn")
+    assert status(4 * 86400 + 1) == (345601, "error")
+    assert status(-10) == (-10, "pass")
+    assert check_freshness(raw, loaded + dt.timedelta(seconds=10.7)).first()["age_seconds"] == 10
+    empty = raw.where("false")
+    assert check_freshness(empty, loaded).first()["status"] == "error"
