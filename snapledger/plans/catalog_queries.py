@@ -47,11 +47,16 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_price_fact(_stage_models(raw_table(spark, folder)))
 
 
-def _dimension(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _day_rows(spark, folder)
+def _dimension(spark: SparkSession, folder: str, staged: DataFrame | None = None) -> DataFrame:
+    rows = history.resolve_day_rows(spark, raw_table(spark, folder), staged)
     return marts.model_dimension(rows, history.model_price_history(rows))
 
 
+def _staged_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging written once, for jobs whose plan reads it more than once."""
+    return history.stage_once(spark, raw_table(spark, folder))
+
+
 def _changes(spark: SparkSession, folder: str) -> DataFrame:
     return marts.price_change_fact(_history(spark, folder))
 
@@ -164,7 +169,8 @@ def cheapest_paid_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "provider_summary")
-    write_table(marts.provider_daily_summary(_daily(spark, folder)), path)
+    daily = marts.daily_price_fact(_staged_written(spark, folder))
+    write_table(marts.provider_daily_summary(daily), path)
     return spark.read.parquet(path)
 
 
@@ -173,7 +179,8 @@ def provider_daily_summary_approx(spark: SparkSession, folder: str) -> DataFrame
 
 
 def star_join_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.star_join_daily(_daily(spark, folder), _dimension(spark, folder))
+    staged = _staged_written(spark, folder)
+    return marts.star_join_daily(marts.daily_price_fact(staged), _dimension(spark, folder, staged))
 
 
 def star_join_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +302,8 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_relationships(_daily(spark, folder), _dimension(spark, folder))
+    staged = _staged_written(spark, folder)
+    return checks.check_relationships(marts.daily_price_fact(staged), _dimension(spark, folder, staged))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
