@@ -30,9 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     root = tempfile.mkdtemp(prefix="snapledger-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir() or root
+    return (spark.sparkContext.getCheckpointDir() or root).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
