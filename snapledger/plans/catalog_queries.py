@@ -292,6 +292,10 @@ def new_model_launches(spark: SparkSession, folder: str) -> DataFrame:
     return reports.new_model_launches(_day_rows(spark, folder), days[0], days[-1])
 
 
+def model_lifecycle_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.model_lifecycle_summary(raw_table(spark, folder), _history(spark, folder))
+
+
 # ---------------------------------------------------------------- checks
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_unique(stage_models(spark, folder))

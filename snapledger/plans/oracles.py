@@ -615,6 +615,21 @@ select task, cast(task_order as integer) as task_order,
 from steps s
 """
 
+MODEL_LIFECYCLE_SUMMARY_SQL = _BASE + "," + _LISTED + """,
+sp as (select model_id, count(distinct g) as spells from
+       (select model_id, ord - row_number() over (partition by model_id order by snapshot_date) as g from listed)
+       group by model_id),
+seen as (select model_id, min(snapshot_date) as f, max(snapshot_date) as l,
+         cast(count(distinct snapshot_date) as bigint) as n from model_snapshots group by model_id),
+ver as (select model_id, count(*) as v, min(input_price_per_1m_tokens) as lo, max(input_price_per_1m_tokens) as hi
+        from h group by model_id)
+select seen.model_id, split_part(seen.model_id, '/', 1) as provider, seen.f as first_seen_date,
+    seen.l as last_seen_date, seen.n as days_listed, cast(sp.spells as bigint) as listing_spells,
+    cast(coalesce(ver.v, 0) as bigint) as price_versions, ver.lo as min_input_price, ver.hi as max_input_price,
+    seen.l = (select d from newest) as is_active
+from seen join sp using (model_id) left join ver using (model_id)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "stage_models": STAGE_MODELS_SQL,
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
@@ -675,4 +690,5 @@ ORACLE_SQL: dict[str, str] = {
     "land_catalog_day": LAND_CATALOG_DAY_SQL,
     "reload_corrected_day": RELOAD_CORRECTED_DAY_SQL,
     "daily_catalog_run": DAILY_CATALOG_RUN_SQL,
+    "model_lifecycle_summary": MODEL_LIFECYCLE_SUMMARY_SQL,
 }

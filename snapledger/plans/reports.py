@@ -381,3 +381,30 @@ def catalog_day_counts(daily: DataFrame, raw: DataFrame) -> DataFrame:
     loads = raw.groupBy("snapshot_date").agg(
         F.min("loaded_at").alias("first_loaded_at"), F.max("loaded_at").alias("last_loaded_at"))
     return counts.join(loads, "snapshot_date", "left")
+
+
+def model_lifecycle_summary(raw: DataFrame, history: DataFrame) -> DataFrame:
+    """Per model: listing span, days listed, listing spells, price versions and input-price range.
+
+    Each part is aggregated per model before the joins, so every join is
+    one-to-one on model_id.
+    """
+    seen = raw.groupBy("model_id").agg(
+        F.min("snapshot_date").alias("first_seen_date"),
+        F.max("snapshot_date").alias("last_seen_date"),
+        F.count_distinct("snapshot_date").alias("days_listed"),
+    )
+    spells = _spells(raw).groupBy("model_id").agg(F.count(F.lit(1)).alias("listing_spells"))
+    versions = history.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("price_versions"),
+        F.min("input_price_per_1m_tokens").alias("min_input_price"),
+        F.max("input_price_per_1m_tokens").alias("max_input_price"),
+    )
+    newest = raw.select(F.max("snapshot_date")).scalar()
+    return seen.join(spells, "model_id").join(versions, "model_id", "left").select(
+        "model_id", F.substring_index("model_id", "/", 1).alias("provider"), "first_seen_date",
+        "last_seen_date", "days_listed", "listing_spells",
+        F.coalesce(F.col("price_versions"), F.lit(0)).cast("bigint").alias("price_versions"),
+        "min_input_price", "max_input_price",
+        (F.col("last_seen_date") == newest).alias("is_active"),
+    )

@@ -129,3 +129,14 @@ def test_repeats_resolved_by_load_time_then_text(spark):
     # a: later load wins; b: same load time, the greater text ("...9" > "...1") wins;
     # c: a NULL load time is oldest; d: both NULL, greater text wins; e: exact copies.
     assert {k: float(v) for k, v in rows.items()} == {"a/m": 3.0, "b/m": 9.0, "c/m": 1.0, "d/m": 5.0, "e/m": 6.0}
+
+
+def test_model_lifecycle_summary(spark):
+    raw = catalogue_days(spark)
+    h = hist.model_price_history(hist.resolve_day_rows(spark, raw))
+    got = {r["model_id"]: r for r in reports.model_lifecycle_summary(raw, h).collect()}
+    assert got["b/m"]["listing_spells"] == 2 and got["b/m"]["days_listed"] == 7
+    assert got["b/m"]["price_versions"] == 2 and got["b/m"]["is_active"]
+    assert got["a/m"]["price_versions"] == 5 and float(got["a/m"]["min_input_price"]) == 0.8
+    assert float(got["a/m"]["max_input_price"]) == 1.0
+    assert got["d/m"]["min_input_price"] is None and got["c/m"]["first_seen_date"] == D[5]
