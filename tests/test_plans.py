@@ -39,3 +39,9 @@ def test_daily_fact_is_partition_pruned(spark):
 def test_staging_reads_only_needed_columns(spark):
     plan = _plan(q.stage_models(spark, data_dir("sf0.001")))
     assert "source_file" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+@pytest.mark.parametrize("name", ["_history", "_dimension", "latest_models"])
+def test_record_text_is_not_carried(spark, name):
+    plan = _plan(getattr(q, name)(spark, data_dir("sf0.001")))
+    assert "raw_json" not in plan
