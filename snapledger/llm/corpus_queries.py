@@ -15,6 +15,8 @@ from snapledger.llm import (
     language_id,
     license_scan,
     near_dedup,
+    pii,
+    substring_dedup,
     token_counts,
     toxicity,
 )
@@ -95,3 +97,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 0.8 of their word pairs, and the one of each that stays."""
     return near_dedup.group_near_copies(spark, read(spark, folder, "documents"), shingle_words=2)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words that stand in an earlier one."""
+    cut = substring_dedup.remove_repeated_passages(read(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind of strict finds, and the places of all finds."""
+    documents = read(spark, folder, "documents")
+    found = pii.find_personal_data(documents, pii.train(documents))
+    counts = {f"n_{kind}": F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as bigint)") for kind in pii.KINDS}
+    return found.select(
+        "doc_id", *(count.alias(name) for name, count in counts.items()),
+        F.sha2(pii.as_text("base"), 256).alias("base_sha256"), pii.as_text("spans").alias("spans"),
+    )
