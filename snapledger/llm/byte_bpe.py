@@ -14,6 +14,7 @@ import base64
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
 
@@ -27,6 +28,8 @@ from snapledger.llm.text_batches import Memo, map_texts
 
 #: Contractions, words, numbers, other signs and white space, each with the space before it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Words, pieces and pairs that a task remembers before it starts anew.
+_REMEMBERED = 300_000
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -38,10 +41,11 @@ class BytePairCodec:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._size = max(ranks.values()) + 1
+        self._starts = {token[:end]: -1 for token in ranks for end in range(1, len(token))} | ranks
         self.pieces = regex.compile(pattern).findall
-        self._fits = Memo(self._stays_apart, 500_000)
-        self._by_piece = Memo(lambda piece: self.encode_piece(piece.encode()), 250_000)
-        self._by_word = Memo(lambda word: self._cut_and_encode(" " + word), 250_000)
+        self._fits = Memo(self._stays_apart)
+        self._by_piece: dict[str, tuple[int, ...]] = {}
+        self._by_word: dict[str, tuple[int, ...]] = {}
 
     def _stays_apart(self, pair: int) -> bool:
         """Would BPE keep these two neighbours as they are?  The first may be nothing."""
@@ -58,35 +62,48 @@ class BytePairCodec:
 
     def extend(self, piece: bytes, last: list[int], stop: int) -> None:
         """Append the last tokens of the prefixes of ``piece`` up to ``stop`` bytes long."""
-        rank_of, fits, size, longest = self.ranks.get, self._fits, self._size, self.longest
-        for end in range(len(last) + 1, stop + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = rank_of(piece[start:end])
-                if token is not None and fits[(last[start - 1] + 1) * size + token if start else token]:
-                    last.append(token)
+        known = len(last)
+        last += [-1] * (stop - known)
+        starts, fits, size = self._starts.get, self._fits, self._size
+        for start in range(max(0, known + 1 - self.longest), stop):
+            before = (last[start - 1] + 1) * size if start else 0
+            for end in range(max(start, known) + 1, stop + 1):
+                token = starts(piece[start:end])
+                if token is None:
                     break
-            else:
-                raise ValueError(f"the vocabulary has no token for the byte {piece[end - 1]}")
-
-    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
-        whole = self.ranks.get(piece)
-        return (whole,) if whole is not None else tuple(PrefixTokens(self, piece).ids())
-
-    def _cut_and_encode(self, text: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(map(self._by_piece.__getitem__, self.pieces(text))))
+                if token >= 0 and last[end - 1] < 0 and fits[before + token]:
+                    last[end - 1] = token
+        if -1 in last:
+            raise ValueError(f"the vocabulary has no token for the byte {piece[last.index(-1)]}")
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encode new pieces in alphabetical order, so that each goes on from the prefix it shares with the last."""
+        tokens = PrefixTokens(self)
+        for piece in sorted(piece.encode() for piece in pieces):
+            whole = self.ranks.get(piece)
+            if whole is None:
+                tokens.become(piece)
+            self._by_piece[piece.decode()] = (whole,) if whole is not None else tuple(tokens.ids())
+
+    def encode_all(self, texts: list[str]) -> Iterator[array]:
+        """Token ids of each text.
+
+        A space between two other signs always begins a match of the split pattern, so texts are looked up
+        word by word there.  Words that aren't remembered are cut by the pattern.
+        """
+        for memo, share in ((self._by_word, 1), (self._by_piece, 1), (self._fits, 3)):
+            if len(memo) > share * _REMEMBERED:
+                memo.clear()
+        words = [[first, *(" " + word for word in rest)] for first, *rest in map(_SINGLE_SPACE.split, texts)]
+        new = {word: self.pieces(word) for word in set(chain.from_iterable(words)).difference(self._by_word)}
+        self.learn(set(chain.from_iterable(new.values())).difference(self._by_piece))
+        self._by_word.update((word, tuple(chain.from_iterable(map(self._by_piece.__getitem__, pieces)))) for word, pieces in new.items())
+        for text in words:
+            yield array("i", chain.from_iterable(map(self._by_word.__getitem__, text)))
 
     def encode(self, text: str) -> array:
-        """Token ids of a text.
-
-        A space between two other signs always begins a match of the split pattern, so the text is looked
-        up word by word there.
-        """
-        first, *words = _SINGLE_SPACE.split(text)
-        ids = array("i", self._cut_and_encode(first))
-        ids.extend(chain.from_iterable(map(self._by_word.__getitem__, words)))
-        for memo in (self._by_word, self._by_piece, self._fits):
-            memo.trim()
-        return ids
+        """Token ids of one text."""
+        return next(self.encode_all([text]))
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids))
@@ -104,6 +121,17 @@ class PrefixTokens:
         self.piece += more
         self.codec.extend(self.piece, self.last, len(self.piece))
 
+    def become(self, piece: bytes) -> None:
+        """Turn into another piece, and keep what the prefix that both share has."""
+        shared = 0
+        for ours, theirs in zip(self.piece, piece, strict=False):
+            if ours != theirs:
+                break
+            shared += 1
+        self.piece = piece
+        del self.last[shared:]
+        self.codec.extend(piece, self.last, len(piece))
+
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``piece[start:stop]``.
 
@@ -144,7 +172,7 @@ def codec_of(vocabulary: bytes) -> BytePairCodec:
 
 def _encoder(vocabulary: bytes):
     codec = codec_of(vocabulary)
-    return lambda texts: ((codec.encode(text.decode("utf-8", "replace")),) for text in texts)
+    return lambda texts: ((ids,) for ids in codec.encode_all([text.decode("utf-8", "replace") for text in texts]))
 
 
 def encode_documents(documents: DataFrame, vocabulary: bytes) -> DataFrame:

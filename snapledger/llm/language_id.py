@@ -10,12 +10,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.text_batches import Memo, map_texts
+from snapledger.llm.text_batches import map_texts
 
 UNKNOWN = "und"
 #: Character n-grams to fall back to, longest first; word boundaries count as characters.
@@ -39,7 +41,7 @@ def words_of(text: bytes) -> list[str]:
 def grams(word: str, length: int) -> list[str]:
     """N-grams of a word between boundary marks; those of one character are without marks."""
     marked = f"<{word}>" if length > 1 else word
-    return [f"{length}:{marked[at:at + length]}" for at in range(len(marked) - length + 1)]
+    return [marked[at : at + length] for at in range(len(marked) - length + 1)]
 
 
 def _feature_counter():
@@ -48,7 +50,7 @@ def _feature_counter():
             words = Counter(words_of(text))
             found = Counter()
             for word, times in words.items():
-                found[f"w:{word}"] += times
+                found["=" + word] += times  # a sign that no word has tells whole words from n-grams
                 for length in LENGTHS:
                     for gram in grams(word, length):
                         found[gram] += times
@@ -57,22 +59,50 @@ def _feature_counter():
     return describe
 
 
-class LanguageModel:
-    """Log frequencies per language of words and n-grams; small enough to send to every task."""
+class LanguageModel(NamedTuple):
+    """Log frequencies of words and n-grams (rows) in each language; small enough to send to every task."""
 
-    def __init__(self, languages: list[str], scores: dict[str, np.ndarray]):
-        self.languages, self.scores = languages, scores
-        self.nothing = np.zeros(len(languages))
+    languages: list[str]
+    rows: dict[str, int]
+    scores: np.ndarray
 
-    def word_scores(self, word: str) -> np.ndarray:
-        """Log frequency of a word in each language, backing off to the longest known n-grams."""
-        known = self.scores.get(f"w:{word}")
-        if known is not None:
-            return known
+
+class WordScores:
+    """Scores of words, known or not, as rows of a table that grows up to a limit."""
+
+    def __init__(self, model: LanguageModel):
+        self.model = model
+        self.known = {feature[1:]: row for feature, row in model.rows.items() if feature[0] == "="}
+        self.limit = max(10_000, 2_000_000 // max(1, len(model.languages)))
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words that were scored by their parts."""
+        self.rows, self.table = dict(self.known), [self.model.scores]
+        self.size = len(self.model.scores)
+
+    def parts(self, word: str) -> list[int]:
+        """Known n-grams of the longest length that has any."""
+        rows = self.model.rows
         for length in LENGTHS:
-            if parts := [self.scores[gram] for gram in grams(word, length) if gram in self.scores]:
-                return np.mean(parts, axis=0)
-        return self.nothing
+            if found := [rows[gram] for gram in grams(word, length) if gram in rows]:
+                return found
+        return []
+
+    def totals(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Sum of the scores of each text's words."""
+        if self.size > self.limit + len(self.model.scores):
+            self.forget()
+        new = [word for word in set(chain.from_iterable(texts)).difference(self.rows)]
+        parts = [self.parts(word) for word in new]
+        counts = np.array([len(part) for part in parts], np.int64)
+        owner = np.repeat(np.arange(len(new)), counts)
+        flat = self.model.scores[np.fromiter(chain.from_iterable(parts), np.int64, len(owner))]
+        sums = np.stack([np.bincount(owner, column, len(new)) for column in flat.T], axis=1)
+        self.rows.update(zip(new, range(self.size, self.size + len(new)), strict=True))
+        self.table = [np.concatenate([*self.table, sums / np.maximum(counts, 1)[:, None]])]
+        self.size += len(new)
+        return [self.table[0][np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(axis=0) for words in texts]
 
 
 def train(documents: DataFrame, may_learn: Column) -> LanguageModel:
@@ -92,7 +122,7 @@ def train(documents: DataFrame, may_learn: Column) -> LanguageModel:
         .groupBy("lang", F.col("one.features").alias("feature"))
         .agg(F.sum("one.times").alias("n"))
         .where("n > 1")
-        .withColumn("kind", F.substring("feature", 1, 1))
+        .withColumn("kind", F.when(F.col("feature").startswith("="), 0).otherwise(F.char_length("feature")))
     )
     totals = counts.groupBy("lang", "kind").agg(F.sum("n").alias("total"))
     shares = (
@@ -105,28 +135,22 @@ def train(documents: DataFrame, may_learn: Column) -> LanguageModel:
     )
     languages = sorted({language for row in shares for language in row["shares"]})
     floor = 1e-7
-    return LanguageModel(
-        languages,
-        {row["feature"]: np.log([row["shares"].get(language, 0.0) + floor for language in languages]) for row in shares},
-    )
+    scores = np.log([[row["shares"].get(language, 0.0) + floor for language in languages] for row in shares])
+    return LanguageModel(languages, {row["feature"]: at for at, row in enumerate(shares)}, scores)
 
 
 def _identifier(model: LanguageModel):
-    memo = Memo(model.word_scores, 200_000)
+    scorer = WordScores(model) if model.languages else None
 
     def describe(texts: list[bytes]):
-        for text in texts:
-            words = words_of(text)
-            if not words or not model.languages:
+        words = [words_of(text) if scorer else [] for text in texts]
+        for own, total in zip(words, scorer.totals(words) if any(words) else words, strict=True):
+            if not own:
                 yield UNKNOWN, 0.0
                 continue
-            total = np.zeros(len(model.languages))
-            for at in range(0, len(words), 4096):
-                total += np.array([memo[word] for word in words[at : at + 4096]]).sum(axis=0)
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             yield model.languages[best], float(odds[best] / odds.sum())
-            memo.trim()
 
     return describe
 
