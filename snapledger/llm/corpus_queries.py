@@ -101,7 +101,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the passages of 50 words that stand in an earlier one."""
-    cut = substring_dedup.remove_repeated_passages(read(spark, folder, "documents"))
+    cut = substring_dedup.remove_repeated_passages(spark, read(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

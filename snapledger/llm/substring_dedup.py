@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.text_batches import groups_by_bytes
 from snapledger.llm.words import sequence_hashes, spaced_words, word_hashes
+from snapledger.session import materialize
 
 WINDOW_WORDS = 50
 #: Every remainder modulo the period is the difference of two cover positions.
@@ -100,7 +101,7 @@ def _cutter(window: int):
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the kept words joined by spaces (UTF-8).
 
     A word goes if it lies in a window of ``window_words`` words that also starts in a document with a
@@ -117,6 +118,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
     digests = present.select("doc_id", "text_key", F.unhex(F.md5("text")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", "text_key").distinct()
+    copies = materialize(copies, spark, "whole-copies")
 
     anchors = present.mapInArrow(_anchors(window_words), f"anchor bigint, doc_id {id_type}, text_key bigint, at int")
     shared = (
@@ -126,6 +128,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
         anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("anchors"))
         .join(copies, ["doc_id", "text_key"], "left_anti")
     )
+    anchored = materialize(anchored, spark, "shared-anchors")  # written, so that the shuffles so far can go
     windows = (
         present.join(anchored, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors")
         .mapInArrow(_windows(window_words), f"high bigint, low bigint, doc_id {id_type}, text_key bigint, at int")
@@ -136,6 +139,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WO
         .groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("starts")).withColumn("whole", F.lit(False))
     )
     losses = repeated.unionByName(copies.select("doc_id", "text_key", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("whole")))
+    losses = materialize(losses, spark, "repeated-windows")
     return (
         documents.join(losses, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts", "whole")
         .mapInArrow(_cutter(window_words), f"doc_id {id_type}, n_words bigint, n_removed bigint, kept binary")
