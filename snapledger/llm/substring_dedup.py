@@ -58,6 +58,7 @@ def _windows(window: int):
             for row in range(batch.num_rows):
                 hashes = word_hashes(spaced_words(batch.column(2)[row].as_py()))
                 anchors = np.array(batch.column(3)[row].as_py(), np.int64)
+                anchors = anchors[anchors < len(hashes)]  # they may be of another text with the same id
                 high = sequence_hashes(hashes, window)
                 low = sequence_hashes(hashes ^ (hashes >> np.uint64(31)), window)
                 near = np.zeros(len(hashes) + 1, np.int64)  # an anchor serves the windows that start up to PERIOD - 1 before it
@@ -125,12 +126,12 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window_w
         anchors.groupBy("anchor").agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).where("a <> b").select("anchor")
     )
     anchored = (
-        anchors.join(shared, "anchor").groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("anchors"))
-        .join(copies, ["doc_id", "text_key"], "left_anti")
+        anchors.select("anchor", "doc_id", "at").join(shared, "anchor")
+        .groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     )
     anchored = materialize(anchored, spark, "shared-anchors")  # written, so that the shuffles so far can go
     windows = (
-        present.join(anchored, ["doc_id", "text_key"]).select("doc_id", "text_key", "text", "anchors")
+        present.join(copies, ["doc_id", "text_key"], "left_anti").join(anchored, "doc_id").select("doc_id", "text_key", "text", "anchors")
         .mapInArrow(_windows(window_words), f"high bigint, low bigint, doc_id {id_type}, text_key bigint, at int")
     )
     earliest = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
