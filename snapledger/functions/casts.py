@@ -9,9 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed run of decimal digits, nothing else (no spaces, no fraction).
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
+# A decimal number with an optional exponent, without spaces around it.
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+# A number with a digit other than zero before its exponent.
+_NOT_ZERO = r"\A[+-]?[0.]*[1-9]"
 # Year-month-day with a four-digit year; month and day may be unpadded.
-_YMD = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 # Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
@@ -29,8 +33,14 @@ def safe_boolean(text: Column) -> Column:
 
 
 def safe_decimal(text: Column, precision: int = 30, scale: int = 24) -> Column:
-    """Exact decimal from text, exponents allowed; NULL if not numeric or too large."""
-    return text.try_cast(f"decimal({precision},{scale})")
+    """Exact decimal from text, exponents allowed; NULL if not numeric or too large.
+
+    A number too small for the scale becomes the smallest one of its sign, so that only zero gives zero.
+    """
+    kind = f"decimal({precision},{scale})"
+    value = F.when(text.rlike(_NUMBER), text.try_cast(kind))
+    least = F.when(text.startswith("-"), F.lit(f"-1e-{scale}")).otherwise(F.lit(f"1e-{scale}")).cast(kind)
+    return F.when((value == 0) & text.rlike(_NOT_ZERO), least).otherwise(value)
 
 
 def safe_ymd_date(text: Column) -> Column:

@@ -2,10 +2,9 @@
 
 Each statement runs over views named after the tables (``model_snapshots``,
 ``catalog_files``, ``price_lookups``) and is written independently of the
-Spark plans.  DuckDB divides decimals in floating point, so percentages are
-computed here in integer arithmetic on micro-units.  Jobs whose result
-depends on written folders, run times or JSON text formatting have no
-statement; their tests check laws instead.
+Spark plans.  The model dimension, the price changes and what is built on them
+have no statement, nor have jobs whose result depends on written folders, run
+times or JSON text formatting; their tests hold literal rows or check laws.
 """
 
 from __future__ import annotations
@@ -23,36 +22,12 @@ from snapledger.sources.landing import (
 )
 
 
-def _pct(old: str, new: str) -> str:
-    """(new - old) / old rounded to 9 decimals, x 100, rounded to 2, halves away from zero."""
-    a = f"cast(({new} - {old}) * 1000000 as hugeint)"
-    b = f"cast({old} * 1000000 as hugeint)"
-    q = (f"(case when {b} <> 0 then sign({a}) * sign({b}) * "
-         f"((abs({a}) * 2000000000 + abs({b})) // (2 * abs({b}))) end)")
-    p = f"(sign({q}) * ((abs({q}) * 2 + 100000) // 200000))"
-    return f"cast(cast({p} as decimal(38, 0)) * 0.01 as decimal(27, 2))"
-
-
-# Shared building blocks: staging with record text, history, dimension,
-# daily fact and change fact, as common table expressions.
+# Shared building blocks: staging with record text, history, daily fact and
+# loaded days, as common table expressions.
 _BASE = f"""
 with st as ({STAGED_WITH_RECORD_SQL}),
 h as ({MODEL_PRICE_HISTORY_SQL}),
 newest as (select max(snapshot_date) as d from model_snapshots),
-dim as (
-    select l.model_id, l.provider, l.model_name, l.model_created_at, l.knowledge_cutoff,
-        l.context_length, l.max_completion_tokens, l.modality, l.tokenizer, l.is_moderated,
-        l.input_price_per_1m_tokens, l.output_price_per_1m_tokens, l.is_variable_pricing,
-        l.is_free, s.first_seen_date, s.last_seen_date,
-        s.last_seen_date = (select d from newest) as is_active,
-        cast(coalesce(v.n, 0) as bigint) as price_version_count
-    from (select * from (select *, row_number() over (partition by model_id
-            order by snapshot_date desc, (loaded_at is null), loaded_at desc, raw_json desc) as rn
-          from st) where rn = 1) l
-    join (select model_id, min(snapshot_date) as first_seen_date, max(snapshot_date) as last_seen_date
-          from st group by model_id) s using (model_id)
-    left join (select model_id, count(*) as n from h group by model_id) v using (model_id)
-),
 daily as (
     select model_snapshot_id, snapshot_date, model_id, provider, context_length,
         max_completion_tokens, input_price_per_1m_tokens, output_price_per_1m_tokens,
@@ -61,35 +36,6 @@ daily as (
              as decimal(18, 6)) as blended_price_per_1m_tokens
     from st
 ),
-hv as (
-    select *, row_number() over w as vn,
-        lag(input_price_per_1m_tokens) over w as oi,
-        lag(output_price_per_1m_tokens) over w as oo,
-        lag(context_length) over w as oc,
-        lag(is_variable_pricing) over w as ov
-    from h window w as (partition by model_id order by valid_from)
-),
-chg as (
-    select model_id || '|' || cast(vn as varchar) as price_change_id, model_id, provider, model_name,
-        snapshot_date as changed_on, cast(vn as bigint) as version_number,
-        oi as old_input_price, input_price_per_1m_tokens as new_input_price,
-        {_pct('oi', 'input_price_per_1m_tokens')} as input_price_change_pct,
-        oo as old_output_price, output_price_per_1m_tokens as new_output_price,
-        {_pct('oo', 'output_price_per_1m_tokens')} as output_price_change_pct,
-        oc as old_context_length, context_length as new_context_length,
-        case
-            when (di < 0 or dd < 0) and not (di > 0 or dd > 0) then 'price_cut'
-            when (di > 0 or dd > 0) and not (di < 0 or dd < 0) then 'price_increase'
-            when di <> 0 or dd <> 0 then 'mixed_price_change'
-            when ov is distinct from is_variable_pricing then 'pricing_type_change'
-            else 'limits_change'
-        end as change_type,
-        valid_to is null as is_current_version
-    from (select *, coalesce(input_price_per_1m_tokens - oi, 0) as di,
-                 coalesce(output_price_per_1m_tokens - oo, 0) as dd from hv) x
-    where vn > 1
-),
-act as (select * from dim where is_active),
 cal as (
     select snapshot_date as d, row_number() over (order by snapshot_date) as ord,
         lag(snapshot_date) over (order by snapshot_date) as prev_d,
@@ -102,12 +48,6 @@ dr as (
 )
 """
 
-_CLASS = """case when is_variable_pricing then 'variable' when is_free then 'free'
-    when input_price_per_1m_tokens is not null or output_price_per_1m_tokens is not null then 'paid'
-    else 'unknown' end"""
-_TIER = """case when context_length is null then 'unknown' when context_length >= 1000000 then '1M+'
-    when context_length >= 200000 then '200K+' when context_length >= 32000 then '32K+'
-    else 'under_32K' end"""
 _HIST_COLS = """model_id, provider, model_name, snapshot_date, context_length, max_completion_tokens,
     input_price_per_1m_tokens, output_price_per_1m_tokens, is_variable_pricing, is_free, valid_from, valid_to"""
 
@@ -138,9 +78,7 @@ select model_id, cast(count(*) as bigint) as price_version_count,
 from h group by model_id
 """
 
-MODEL_DIMENSION_SQL = _BASE + "select * from dim"
 DAILY_PRICE_FACT_SQL = _BASE + "select * from daily"
-PRICE_CHANGE_FACT_SQL = _BASE + "select * from chg"
 
 PROVIDER_COUNTS_SQL = _BASE + """
 select snapshot_date, provider, cast(count(*) as bigint) as model_count,
@@ -177,75 +115,6 @@ select provider || '|' || strftime(snapshot_date, '%Y-%m-%d') as provider_day_id
 from cnt left join med using (snapshot_date, provider) left join cheap using (snapshot_date, provider)
 """
 
-VERSION_DELTAS_SQL = _BASE + """
-select model_id, cast(vn as bigint) as version_number, valid_from,
-    cast(coalesce(input_price_per_1m_tokens - oi, 0) as decimal(19, 6)) as input_diff,
-    cast(coalesce(output_price_per_1m_tokens - oo, 0) as decimal(19, 6)) as output_diff,
-    ov as old_is_variable_pricing, is_variable_pricing as new_is_variable_pricing
-from hv where vn > 1
-"""
-
-MARKET_KPIS_SQL = _BASE + """,
-p as (select input_price_per_1m_tokens as x, row_number() over (order by input_price_per_1m_tokens) as rn,
-         count(*) over () as n from act where input_price_per_1m_tokens > 0)
-select cast(count(*) as bigint) as models_listed,
-    cast(count(*) filter (where is_free) as bigint) as free_models,
-    cast(count(distinct provider) as bigint) as providers,
-    cast(count(*) filter (where input_price_per_1m_tokens > 0) as bigint) as paid_models,
-    (select x from p where rn = (n + 1) // 2) as median_paid_input_price
-from act
-"""
-
-PRICING_MIX_SQL = _BASE + f"""
-select pricing_class, model_count, model_count / sum(model_count) over () as share
-from (select {_CLASS} as pricing_class, cast(count(*) as bigint) as model_count from act group by 1)
-"""
-
-PROVIDER_SHARE_SQL = _BASE + """
-select cast(row_number() over (order by model_count desc, provider asc nulls last) as integer) as position,
-    provider, model_count, free_model_count, model_count / sum(model_count) over () as share
-from (select provider, cast(count(*) as bigint) as model_count,
-        cast(count(*) filter (where is_free) as bigint) as free_model_count from act group by provider)
-"""
-
-CONTEXT_TIERS_SQL = _BASE + f"""
-select {_TIER} as context_tier, cast(count(*) as bigint) as model_count from act group by 1
-"""
-
-CATALOG_FILTER_SQL = _BASE + f"""
-select * from (select model_id, provider, model_name, {_CLASS} as pricing_class, {_TIER} as context_tier,
-    input_price_per_1m_tokens, output_price_per_1m_tokens from act)
-where pricing_class in ('paid', 'free') and context_tier in ('32K+', '200K+', '1M+')
-    and (contains(lower(model_id), 'a') or coalesce(contains(lower(model_name), 'a'), false))
-"""
-
-LATEST_PRICE_MOVES_SQL = _BASE + """
-select cast(row_number() over (order by changed_on desc, price_change_id) as integer) as position,
-    price_change_id, model_id, model_name, changed_on, change_type, old_input_price, new_input_price,
-    old_output_price, new_output_price, input_price_change_pct, output_price_change_pct
-from chg where change_type in ('price_cut', 'price_increase')
-order by changed_on desc, price_change_id limit 20
-"""
-
-CHEAPER_THIS_WEEK_SQL = _BASE + """
-select price_change_id, model_id, provider, model_name, changed_on, old_input_price, new_input_price,
-    old_output_price, new_output_price, input_price_change_pct, output_price_change_pct
-from chg where change_type = 'price_cut'
-    and changed_on > (select d from newest) - interval 7 day and changed_on <= (select d from newest)
-"""
-
-BIGGEST_MOVES_SQL = _BASE + """
-select * from (
-    select 'rise' as direction,
-        cast(row_number() over (order by input_price_change_pct desc, price_change_id) as integer) as position,
-        price_change_id, model_id, changed_on, old_input_price, new_input_price, input_price_change_pct
-    from chg where input_price_change_pct is not null
-    union all
-    select 'fall', cast(row_number() over (order by input_price_change_pct, price_change_id) as integer),
-        price_change_id, model_id, changed_on, old_input_price, new_input_price, input_price_change_pct
-    from chg where input_price_change_pct is not null
-) where position <= 10
-"""
 
 PRICE_SERIES_SQL = _BASE + """
 select snapshot_date, model_id, provider, input_price_per_1m_tokens, output_price_per_1m_tokens,
@@ -253,29 +122,6 @@ select snapshot_date, model_id, provider, input_price_per_1m_tokens, output_pric
 from daily where snapshot_date between (select d from newest) - interval 13 day and (select d from newest)
 """
 
-MOVES_ABOVE_THRESHOLD_SQL = _BASE + """
-select price_change_id, model_id, provider, changed_on, change_type, input_price_change_pct,
-    output_price_change_pct
-from chg where coalesce(abs(input_price_change_pct) > 50 or abs(output_price_change_pct) > 50, false)
-"""
-
-CHANGE_TYPE_COUNTS_SQL = _BASE + """
-select cast(date_trunc('month', changed_on) as date) as month, provider, change_type,
-    cast(count(*) as bigint) as change_count
-from chg group by all
-"""
-
-STAR_JOIN_DAILY_SQL = _BASE + """
-select d.*, m.model_name, m.modality, m.tokenizer, m.is_moderated, m.first_seen_date, m.is_active
-from daily d join dim m using (model_id)
-"""
-
-STAR_JOIN_CHANGES_SQL = _BASE + """
-select c.price_change_id, c.model_id, c.changed_on, c.change_type, c.new_input_price,
-    m.model_name as current_model_name, m.is_active, m.input_price_per_1m_tokens as current_input_price,
-    m.price_version_count
-from chg c join dim m using (model_id)
-"""
 
 PRICE_AS_OF_SQL = _BASE + """
 select l.lookup_id, l.model_id, l.as_of_date, v.valid_from is not null as found,
@@ -384,13 +230,6 @@ select provider, min(snapshot_date) as first_seen_date, max(snapshot_date) as la
 from st group by provider
 """
 
-MODEL_VERSION_TIMELINE_SQL = _BASE + """
-select hv.model_id, cast(hv.vn as bigint) as version_number, hv.valid_from, hv.valid_to,
-    hv.input_price_per_1m_tokens, hv.output_price_per_1m_tokens, hv.is_variable_pricing,
-    cast((select count(*) from cal where cal.d >= hv.valid_from
-          and (hv.valid_to is null or cal.d < hv.valid_to)) as bigint) as loaded_days
-from hv
-"""
 
 CHECK_UNIQUE_SQL = _BASE + """
 select model_snapshot_id, cast(count(*) as bigint) as occurrences from st
@@ -411,18 +250,6 @@ from (
 )
 """
 
-CHECK_RELATIONSHIPS_SQL = _BASE + """
-select model_id, cast(count(*) as bigint) as orphan_rows from daily
-where model_id is not null and model_id not in (select model_id from dim where model_id is not null)
-group by model_id
-"""
-
-CHECK_ACCEPTED_VALUES_SQL = _BASE + """
-select change_type, cast(count(*) as bigint) as occurrences from chg
-where change_type is not null and change_type not in
-    ('price_cut', 'price_increase', 'mixed_price_change', 'pricing_type_change', 'limits_change')
-group by change_type
-"""
 
 CHECK_NON_NEGATIVE_SQL = _BASE + """
 select model_snapshot_id, input_price_per_1m_tokens, output_price_per_1m_tokens from st
@@ -439,85 +266,6 @@ from (select max_loaded_at,
         cast(trunc((epoch_us(r) - epoch_us(max_loaded_at)) / 1000000.0) as bigint) as age_seconds from m)
 """
 
-_LATEST_CTE = """,
-latest as (select model_id, provider, model_name, snapshot_date, context_length, max_completion_tokens,
-    input_price_per_1m_tokens, output_price_per_1m_tokens, is_variable_pricing, is_free
-    from (select *, row_number() over (partition by model_id
-        order by (loaded_at is null), loaded_at desc, raw_json desc) as rn
-        from st where snapshot_date = (select d from newest)) where rn = 1)
-"""
-
-_SUMMARY_CTE = PROVIDER_DAILY_SUMMARY_SQL.replace(_BASE, "").replace(
-    "select provider || '|'", ", summary as (select provider || '|'", 1) + ")"
-
-
-def _test(name: str, table: str, column: str, severity: str, failures: str) -> str:
-    return (f"select '{name}__{table}__{column}' as check_name, '{table}' as table_name, "
-            f"'{column}' as column_name, '{severity}' as severity, cast(({failures}) as bigint) as failures")
-
-
-def _unique(table: str, key: str) -> str:
-    return (f"select count(*) from (select {key} from {table} where {key} is not null "
-            f"group by {key} having count(*) > 1)")
-
-
-def _nulls(table: str, column: str) -> str:
-    return f"select count(*) from {table} where {column} is null"
-
-
-_TESTS = [
-    _test("unique", "staging", "model_snapshot_id", "error", _unique("st", "model_snapshot_id")),
-    _test("not_null", "staging", "model_snapshot_id", "error", _nulls("st", "model_snapshot_id")),
-    _test("not_null", "staging", "snapshot_date", "error", _nulls("st", "snapshot_date")),
-    _test("not_null", "staging", "model_id", "error", _nulls("st", "model_id")),
-    _test("not_null", "staging", "provider", "error", _nulls("st", "provider")),
-    _test("not_null", "staging", "model_name", "warn", _nulls("st", "model_name")),
-    _test("not_null", "staging", "context_length", "warn", _nulls("st", "context_length")),
-    _test("unique", "latest", "model_id", "error", _unique("latest", "model_id")),
-    _test("not_null", "latest", "model_id", "error", _nulls("latest", "model_id")),
-    _test("unique", "dimension", "model_id", "error", _unique("dim", "model_id")),
-    _test("not_null", "dimension", "model_id", "error", _nulls("dim", "model_id")),
-    _test("not_null", "dimension", "provider", "error", _nulls("dim", "provider")),
-    _test("not_null", "dimension", "is_active", "error", _nulls("dim", "is_active")),
-    _test("unique", "daily_prices", "model_snapshot_id", "error", _unique("daily", "model_snapshot_id")),
-    _test("not_null", "daily_prices", "model_snapshot_id", "error", _nulls("daily", "model_snapshot_id")),
-    _test("not_null", "daily_prices", "model_id", "error", _nulls("daily", "model_id")),
-    _test("relationships", "daily_prices", "model_id", "error",
-          "select count(*) from daily where model_id is not null and model_id not in "
-          "(select model_id from dim where model_id is not null)"),
-    _test("unique", "price_changes", "price_change_id", "error", _unique("chg", "price_change_id")),
-    _test("not_null", "price_changes", "price_change_id", "error", _nulls("chg", "price_change_id")),
-    _test("accepted_values", "price_changes", "change_type", "error",
-          "select count(*) from chg where change_type is not null and change_type not in ('price_cut', "
-          "'price_increase', 'mixed_price_change', 'pricing_type_change', 'limits_change')"),
-    _test("unique", "provider_summary", "provider_day_id", "error", _unique("summary", "provider_day_id")),
-    _test("not_null", "provider_summary", "provider_day_id", "error", _nulls("summary", "provider_day_id")),
-    _test("no_negative_prices", "staging", "prices", "error",
-          "select count(*) from st where input_price_per_1m_tokens < 0 or output_price_per_1m_tokens < 0"),
-]
-
-_REPORT_CTE = (_BASE + _LATEST_CTE + "," + _SUMMARY_CTE.lstrip().lstrip(",")
-               + ",\nreport as (select *, case when failures = 0 then 'pass' else 'fail' end as status from ("
-               + "\nunion all\n".join(_TESTS) + "))\n")
-
-QUALITY_REPORT_SQL = _REPORT_CTE + "select * from report"
-
-GATED_CATALOG_PUBLISH_SQL = _REPORT_CTE + """
-select count(*) filter (where status = 'fail' and severity = 'error') = 0 as published,
-    cast(count(*) filter (where status = 'fail' and severity = 'error') as bigint) as failed_error_checks,
-    cast(count(*) filter (where status = 'fail' and severity = 'warn') as bigint) as failed_warn_checks
-from report
-"""
-
-REFRESH_CATALOG_MARTS_SQL = (_BASE + _LATEST_CTE + "," + _SUMMARY_CTE.lstrip().lstrip(",") + """
-select 'staging' as table_name, cast(count(*) as bigint) as row_count from st
-union all select 'latest', cast(count(*) as bigint) from latest
-union all select 'history', cast(count(*) as bigint) from h
-union all select 'dimension', cast(count(*) as bigint) from dim
-union all select 'daily_prices', cast(count(*) as bigint) from daily
-union all select 'price_changes', cast(count(*) as bigint) from chg
-union all select 'provider_summary', cast(count(*) as bigint) from summary
-""")
 
 # Per landed day: files, bad envelopes, records, record problems and repeated ids
 # (common table expressions; ``load_status`` is the verdict of loading the day).
@@ -583,37 +331,6 @@ RELOAD_CORRECTED_DAY_SQL = (
     + ") select * from history_over"
 )
 
-# The daily job for the newest landed day: extract, load, freshness, build.
-DAILY_CATALOG_RUN_SQL = LANDING_DAY_STATS_SQL + """,
-target as (select max(snapshot_date) as d from catalog_files),
-run as (select max(landed_at) as r from catalog_files where snapshot_date = (select d from target)),
-day_stats as (select * from stats where snapshot_date = (select d from target)),
-extract_ok as (select coalesce((select bad_files = 0 and record_count >= 50 and bad_records = 0
-                                from day_stats), false) as ok),
-load_ok as (select coalesce((select status = 'loaded' from load_status
-                             where snapshot_date = (select d from target)), false) as ok),
-raw_after as (
-    select * from model_snapshots
-    where not ((select ok from load_ok) and snapshot_date = (select d from target))
-    union all
-    select snapshot_date, model_id, cast(rec as varchar) as raw_json, source_file, (select r from run) as loaded_at
-    from recs2 where (select ok from load_ok) and snapshot_date = (select d from target)
-),
-fresh_ok as (select max(loaded_at) is not null
-        and epoch((select r from run)) - epoch(max(loaded_at)) <= 345600 as ok from raw_after),
-rep as (select * from (""" + QUALITY_REPORT_SQL.replace("model_snapshots", "raw_after") + """)),
-build_ok as (select count(*) filter (where status = 'fail' and severity = 'error') = 0 as ok from rep),
-steps as (
-    select 'extract' as task, 1 as task_order, (select ok from extract_ok) as ok
-    union all select 'load', 2, (select ok from load_ok)
-    union all select 'freshness', 3, (select ok from fresh_ok)
-    union all select 'build', 4, (select ok from build_ok)
-)
-select task, cast(task_order as integer) as task_order,
-    case when exists (select 1 from steps p where p.task_order < s.task_order and not p.ok) then 'skipped'
-         when s.ok then 'success' else 'failed' end as status
-from steps s
-"""
 
 MODEL_LIFECYCLE_SUMMARY_SQL = _BASE + "," + _LISTED + """,
 sp as (select model_id, count(distinct g) as spells from
@@ -639,27 +356,12 @@ ORACLE_SQL: dict[str, str] = {
     "latest_row_per_key": LATEST_ROW_PER_KEY_SQL,
     "first_last_seen": FIRST_LAST_SEEN_SQL,
     "version_count": VERSION_COUNT_SQL,
-    "model_dimension": MODEL_DIMENSION_SQL,
     "daily_price_fact": DAILY_PRICE_FACT_SQL,
     "incremental_daily_fact": DAILY_PRICE_FACT_SQL,
-    "price_change_fact": PRICE_CHANGE_FACT_SQL,
     "provider_counts": PROVIDER_COUNTS_SQL,
     "cheapest_paid_model": CHEAPEST_PAID_MODEL_SQL,
     "provider_daily_summary": PROVIDER_DAILY_SUMMARY_SQL,
-    "version_deltas": VERSION_DELTAS_SQL,
-    "market_kpis": MARKET_KPIS_SQL,
-    "pricing_mix": PRICING_MIX_SQL,
-    "provider_share": PROVIDER_SHARE_SQL,
-    "context_tiers": CONTEXT_TIERS_SQL,
-    "catalog_filter": CATALOG_FILTER_SQL,
-    "latest_price_moves": LATEST_PRICE_MOVES_SQL,
-    "cheaper_this_week": CHEAPER_THIS_WEEK_SQL,
-    "biggest_moves": BIGGEST_MOVES_SQL,
     "price_series": PRICE_SERIES_SQL,
-    "moves_above_threshold": MOVES_ABOVE_THRESHOLD_SQL,
-    "change_type_counts": CHANGE_TYPE_COUNTS_SQL,
-    "star_join_daily": STAR_JOIN_DAILY_SQL,
-    "star_join_changes": STAR_JOIN_CHANGES_SQL,
     "price_as_of": PRICE_AS_OF_SQL,
     "catalog_as_of_date": CATALOG_AS_OF_DATE_SQL,
     "snapshot_day_diff": SNAPSHOT_DAY_DIFF_SQL,
@@ -670,11 +372,8 @@ ORACLE_SQL: dict[str, str] = {
     "catalog_day_counts": CATALOG_DAY_COUNTS_SQL,
     "date_dimension": DATE_DIMENSION_SQL,
     "provider_dimension": PROVIDER_DIMENSION_SQL,
-    "model_version_timeline": MODEL_VERSION_TIMELINE_SQL,
     "check_unique": CHECK_UNIQUE_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,
-    "check_relationships": CHECK_RELATIONSHIPS_SQL,
-    "check_accepted_values": CHECK_ACCEPTED_VALUES_SQL,
     "check_non_negative": CHECK_NON_NEGATIVE_SQL,
     "check_freshness": CHECK_FRESHNESS_SQL,
     "check_envelope": CHECK_ENVELOPE_SQL,
@@ -682,13 +381,9 @@ ORACLE_SQL: dict[str, str] = {
     "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,
     "check_duplicate_keys": CHECK_DUPLICATE_KEYS_SQL,
     "landing_scan": LANDING_SCAN_SQL,
-    "quality_report": QUALITY_REPORT_SQL,
-    "gated_catalog_publish": GATED_CATALOG_PUBLISH_SQL,
-    "refresh_catalog_marts": REFRESH_CATALOG_MARTS_SQL,
     "load_raw_day": LOAD_RAW_DAY_SQL,
     "backfill_raw_range": BACKFILL_RAW_RANGE_SQL,
     "land_catalog_day": LAND_CATALOG_DAY_SQL,
     "reload_corrected_day": RELOAD_CORRECTED_DAY_SQL,
-    "daily_catalog_run": DAILY_CATALOG_RUN_SQL,
     "model_lifecycle_summary": MODEL_LIFECYCLE_SUMMARY_SQL,
 }

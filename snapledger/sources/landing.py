@@ -59,8 +59,10 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     data_node = F.variant_get(d, "$.data", "variant")
     records = F.try_variant_get(d, "$.data", "array<variant>")
     is_object = F.col("body").rlike(r"^\s*\{")
+    # in a list with a last element behind it, a body that is more than one value moves that element
+    single = F.get_json_object(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "$[1]") == "end"
     problem = (
-        F.when(d.isNull(), F.lit("invalid_json"))
+        F.when(d.isNull() | ~F.coalesce(single, F.lit(False)), F.lit("invalid_json"))
         .when(~is_object, F.lit("not_object"))
         .when(data_node.isNull() | F.is_variant_null(data_node), F.lit("no_data"))
         .when(records.isNull(), F.lit("data_not_list"))

@@ -15,7 +15,7 @@ from snapledger.plans.staging import RAW_COLUMNS, RAW_SCHEMA
 def create_raw_table(spark: SparkSession, path: str) -> None:
     """Create an empty day-partitioned raw table at ``path`` unless one exists."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.schema(RAW_SCHEMA).parquet(path).schema  # an empty table has no file to infer it from
         return
     except AnalysisException:
         pass
