@@ -39,6 +39,16 @@ def _day_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.resolve_day_rows(spark, raw_table(spark, folder))
 
 
+def _rows_of_days(spark: SparkSession, folder: str, *days: dt.date) -> DataFrame:
+    """Resolved rows of a few days; only their partitions are read."""
+    return history.resolve_day_rows(spark, raw_table(spark, folder).where(F.col("snapshot_date").isin(*days)))
+
+
+def _current(spark: SparkSession, folder: str) -> DataFrame:
+    """The models listed now, which are those of the newest loaded day."""
+    return _rows_of_days(spark, folder, newest_loaded_day(spark, folder)).withColumn("is_active", F.lit(True))
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return history.model_price_history(_day_rows(spark, folder))
 
@@ -99,7 +109,7 @@ def normalize_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_models(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.latest_models(_day_rows(spark, folder))
+    return marts.latest_models(_rows_of_days(spark, folder, newest_loaded_day(spark, folder)))
 
 
 def latest_row_per_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,19 +217,19 @@ def missing_load_days(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 def market_kpis(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.market_kpis(_dimension(spark, folder))
+    return reports.market_kpis(_current(spark, folder))
 
 
 def pricing_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pricing_mix(_dimension(spark, folder))
+    return reports.pricing_mix(_current(spark, folder))
 
 
 def provider_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.provider_share(_dimension(spark, folder))
+    return reports.provider_share(_current(spark, folder))
 
 
 def context_tiers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.context_tiers(_dimension(spark, folder))
+    return reports.context_tiers(_current(spark, folder))
 
 
 # Default browse: paid or free models with at least a 32K context whose id or
@@ -232,7 +242,7 @@ CATALOG_FILTER_DEFAULTS = {
 
 
 def catalog_filter(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.catalog_filter(_dimension(spark, folder), **CATALOG_FILTER_DEFAULTS)
+    return reports.catalog_filter(_current(spark, folder), **CATALOG_FILTER_DEFAULTS)
 
 
 def latest_price_moves(spark: SparkSession, folder: str) -> DataFrame:
@@ -275,7 +285,7 @@ def catalog_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_day_diff(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between the two newest loaded days."""
     days = _loaded_days(spark, folder)
-    return reports.snapshot_day_diff(_day_rows(spark, folder), days[-2], days[-1])
+    return reports.snapshot_day_diff(_rows_of_days(spark, folder, *days[-2:]), days[-2], days[-1])
 
 
 def delisted_models(spark: SparkSession, folder: str) -> DataFrame:

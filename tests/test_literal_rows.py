@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.functions.casts import safe_bigint, safe_decimal
-from snapledger.plans import checks, marts
+from snapledger.plans import catalog_queries, checks, marts, reports
 from snapledger.plans.history import model_price_history, resolve_day_rows
 from snapledger.sources.landing import check_envelope
 from snapledger.sources.raw_table import create_raw_table, read_raw
+from tests.compare import data_dir
 from tests.rows import D, files_rows, raw_rows, record
 
 
@@ -73,3 +74,11 @@ def test_checks_report_failing_rows(spark, catalogue):
     assert [tuple(r) for r in checks.check_accepted_values(odd).collect()] == [("surprise", 1)]
     daily, dimension = spark.createDataFrame([("a",), ("b",), ("b",)], "model_id string"), spark.createDataFrame([("a",)], "model_id string")
     assert [tuple(r) for r in checks.check_relationships(daily, dimension).collect()] == [("b", 2)]
+
+
+def test_current_reports_equal_those_on_the_dimension(spark):
+    folder = data_dir("odd")
+    dimension = catalog_queries._dimension(spark, folder)
+    for name in ("market_kpis", "pricing_mix", "provider_share", "context_tiers"):
+        got = sorted(map(str, getattr(catalog_queries, name)(spark, folder).collect()))
+        assert got == sorted(map(str, getattr(reports, name)(dimension).collect())), name
