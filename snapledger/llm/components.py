@@ -21,7 +21,7 @@ def _to_smallest(edges: DataFrame, larger_side: bool) -> DataFrame:
     moved = moved.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")) if larger_side else (
         moved.select(F.col("b").alias("a"), F.col("root").alias("b")).union(smallest.select("a", F.col("root").alias("b")))
     )
-    return moved.where("a <> b").distinct()
+    return moved.where("a <> b")
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -33,10 +33,10 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.where("a <> b").select("a", "b").distinct(), spark, "edges")
     state = None
-    while True:
-        edges = materialize(_to_smallest(_to_smallest(edges, True), False), spark, "edges")
+    while not edges.isEmpty():
+        edges = materialize(_to_smallest(_to_smallest(edges, True), False).distinct(), spark, "edges")
         now = edges.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")).first()
-        if now == state or not now["n"]:
+        if now == state:
             break
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

@@ -95,21 +95,22 @@ class Families:
             self.parent[below] = node
         return node
 
+    def stars(self) -> list[tuple[int, int]]:
+        """Smallest node of each component with each of the others."""
+        return [(root, node) for node in self.parent if (root := self.root(node)) != node]
+
     def join(self, a: int, b: int) -> bool:
         a, b = self.root(a), self.root(b)
         self.parent[max(a, b)] = min(a, b)
         return a != b
 
 
-def _compare_block(nodes: np.ndarray, values: np.ndarray, families: Families) -> list[tuple[int, int]]:
-    """Join the nodes of a region whose signatures are alike; returns the edges that were new."""
-    edges = []
+def _compare_block(nodes: np.ndarray, values: np.ndarray, families: Families) -> None:
+    """Join the nodes of a region whose signatures are alike."""
     for at in range(1, len(nodes)):
         alike = np.flatnonzero((values[:at] == values[at]).sum(axis=1, dtype=np.int16) >= _ALIKE)
         for other in nodes[alike].tolist():
-            if families.join(other, int(nodes[at])):
-                edges.append((other, int(nodes[at])))
-    return edges
+            families.join(other, int(nodes[at]))
 
 
 def _walk_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,19 +129,19 @@ def _walk_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             regions, nodes, values = kept_regions, kept_nodes, kept_values
         starts = np.flatnonzero(np.diff(regions, prepend=regions[:1] - 1)) if len(regions) else np.empty(0, np.int64)
         stops = np.append(starts[1:], len(regions))
-        edges: list[tuple[int, int]] = []
         keep_from = len(regions)
         for start, stop in zip(starts[stops - starts > 1].tolist(), stops[stops - starts > 1].tolist(), strict=True):
             for low in range(start, max(start + 1, stop - BLOCK // 2), BLOCK // 2):
-                edges += _compare_block(nodes[low : min(stop, low + BLOCK)], values[low : min(stop, low + BLOCK)], families)
+                _compare_block(nodes[low : min(stop, low + BLOCK)], values[low : min(stop, low + BLOCK)], families)
         if batch is not None and len(starts):  # the last region may go on
             keep_from = max(int(starts[-1]), len(regions) - BLOCK // 2)
         kept_regions, kept_nodes, kept_values = regions[keep_from:], nodes[keep_from:], values[keep_from:]
-        yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], names=["a", "b"])
+    stars = families.stars()
+    yield pa.RecordBatch.from_arrays([pa.array([star[k] for star in stars], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def link_sets(nodes: list[int], sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Edges that join exactly those sets that are connected by links, from full sets.
+    """Each node that links connect to smaller ones, behind the smallest of them, judged by full sets.
 
     A few sets are first compared with all others, which usually joins most of a family.  Pairs within the
     largest component need no further look, so only the sets outside it are then compared with all.
@@ -149,7 +150,7 @@ def link_sets(nodes: list[int], sets: list[np.ndarray], similarity: int) -> list
     shingles, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(shingles, kind="stable")
     shingles, owners = shingles[order], owners[order]
-    families, edges = Families(), []
+    families = Families()
 
     def compare(at: int) -> None:
         low, high = np.searchsorted(shingles, sets[at]), np.searchsorted(shingles, sets[at], side="right")
@@ -158,8 +159,7 @@ def link_sets(nodes: list[int], sets: list[np.ndarray], similarity: int) -> list
         common = np.bincount(owners[places], minlength=len(sets))
         linked = 100 * common >= similarity * (sizes + sizes[at] - common)
         for other in np.flatnonzero(linked).tolist():
-            if families.join(at, other):
-                edges.append((nodes[at], nodes[other]))
+            families.join(at, other)
 
     done = set()
     for at in range(0, len(sets), max(1, len(sets) // 8)):
@@ -170,13 +170,13 @@ def link_sets(nodes: list[int], sets: list[np.ndarray], similarity: int) -> list
     for at, root in enumerate(roots):
         if root != largest and at not in done:
             compare(at)
-    return edges
+    return [(nodes[root], nodes[at]) for root, at in families.stars()]
 
 
 def _link_part(width: int, similarity: int, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("node")
-    edges = link_sets(rows["node"].tolist(), [shingle_set(text, width) for text in rows["text"]], similarity)
-    return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
+    rows = rows.sort_values("node")  # so that the smallest place is the smallest node
+    stars = link_sets(rows["node"].tolist(), [shingle_set(text, width) for text in rows["text"]], similarity)
+    return pd.DataFrame(stars, columns=["a", "b"], dtype="int64").assign(whole=len(rows["pair"].iloc[0]) == 0)
 
 
 def group_near_copies(
@@ -217,12 +217,16 @@ def group_near_copies(
         "node", "root", F.explode(F.expr("sequence(0, greatest(parts - 2, 0))")).alias("step"), own.alias("own"), "parts"
     )
     other = F.col("step") + F.when(F.col("step") >= F.col("own"), 1).otherwise(0)
-    pair = F.when(F.col("parts") == 1, F.array(F.lit(0), F.lit(0))).otherwise(F.array_sort(F.array("own", other)))
+    pair = F.when(F.col("parts") == 1, F.array().cast("array<int>")).otherwise(F.array_sort(F.array("own", other)))
     texts = members.select("node", "root", pair.alias("pair")).join(
         documents.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("binary").alias("text")), "node"
     )
-    links = texts.groupBy("root", "pair").applyInPandas(partial(_link_part, shingle_words, similarity), "a bigint, b bigint")
-    linked = connected_components(spark, links)
+    links = texts.groupBy("root", "pair").applyInPandas(partial(_link_part, shingle_words, similarity), "a bigint, b bigint, whole boolean")
+    links = materialize(links, spark, "links")
+    # a family that was one part is settled; what the parts of others found is put together
+    linked = links.where("whole").select(F.col("b").alias("node"), F.col("a").alias("root")).union(
+        connected_components(spark, links.where("not whole"))
+    )
 
     ids = documents.schema["doc_id"].dataType
     roots = distinct_sets.select("set_key", "node").join(linked, "node", "left").select("set_key", F.coalesce("root", "node").cast(ids).alias("root"))
