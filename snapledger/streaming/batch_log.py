@@ -18,11 +18,10 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: str | Non
 def newest_batch_per_day(spark: SparkSession, index_root: str) -> DataFrame:
     """(snapshot_date, batch_id) of the newest batch that delivered each day.
 
-    The index holds one row per (batch, day), so it is bounded by the
-    calendar times the number of batches and is broadcast.
+    The index holds one row per (batch, day).
     """
     index = read_batches(spark, index_root, "snapshot_date date")
-    return F.broadcast(index.groupBy("snapshot_date").agg(F.max("batch_id").alias("batch_id")))
+    return index.groupBy("snapshot_date").agg(F.max("batch_id").alias("batch_id"))
 
 
 def last_committed(spark: SparkSession, log_root: str, before: int | None = None):

@@ -1,12 +1,15 @@
-"""Streaming history: advance the price history as whole snapshot days arrive.
-
-Days arrive as files of raw rows, one whole day per file, in any order.  A
-batch stores its days (a re-sent day replaces itself), then recomputes only
-the part of the history a change can reach: versions that closed on or
-before the loaded date preceding the earliest day touched are kept; every
-other version is rebuilt from its model's rows from the start of its first
-affected version.  The change feed restates all change rows of the models
-whose versions were rebuilt.
+"""Streaming history: advance the price history as snapshot days arrive.
+
+A day is delivered in any number of files, in any order, which may fall into
+several batches.  Every row says which delivery of its day it belongs to and
+how many rows that delivery has, so a day is applied once all of its rows are
+there, never in part.  A later delivery of a day replaces the earlier one.
+
+Records are parsed once, when their day is applied; later batches read typed
+rows only.  Versions that closed on or before the loaded date preceding the
+earliest day touched are kept; every other version is rebuilt from its
+model's rows from the start of its first affected version.  The change feed
+restates all change rows of the models whose versions were rebuilt or dropped.
 """
 
 from __future__ import annotations
@@ -44,70 +47,90 @@ CHANGE_SCHEMA = (
 _CARRIED = ("provider", "model_name", "snapshot_date", "is_free")
 
 
-def read_day_stream(spark: SparkSession, source: str, days_per_batch: int = 8) -> DataFrame:
-    """Raw rows as a stream; each file in ``source`` holds one whole day."""
-    return (spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", days_per_batch)
+ARRIVAL_SCHEMA = f"{RAW_SCHEMA}, delivery bigint, delivery_rows bigint"
+_DAY_COLUMNS = hist.HISTORY_COLUMNS[:10]
+_DAY_SCHEMA = HISTORY_SCHEMA.partition(", valid_from")[0]
+
+
+def read_day_stream(spark: SparkSession, source: str, files_per_batch: int = 8) -> DataFrame:
+    """Raw rows as a stream, each with its day's ``delivery`` (later ones are greater) and that delivery's row count."""
+    return (spark.readStream.schema(ARRIVAL_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
             .parquet(source))
 
 
+def complete_deliveries(arrivals: DataFrame) -> DataFrame:
+    """Per day, the newest delivery that has arrived whole, and the batch that completed it.
+
+    ``arrivals`` holds snapshot_date, delivery, delivery_rows and the number of rows that came with each batch.
+    """
+    whole = arrivals.groupBy("snapshot_date", "delivery").agg(
+        F.sum("arrived").alias("arrived"), F.max("delivery_rows").alias("expected"), F.max("batch_id").alias("batch_id"),
+    ).where("arrived = expected")
+    return whole.groupBy("snapshot_date").agg(
+        F.max("delivery").alias("delivery"), F.max_by("batch_id", "delivery").alias("batch_id"))
+
+
 def _history_of(spark: SparkSession, root: str, batch_id) -> DataFrame:
     if batch_id is None:
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history/batch_id={batch_id}")
 
 
-def advance_history(spark: SparkSession, previous: DataFrame, received_raw: DataFrame,
+def advance_history(previous: DataFrame, day_rows: DataFrame, days: DataFrame,
                     earliest_day) -> tuple[DataFrame, DataFrame]:
-    """History after days from ``earliest_day`` on changed; returns (history, rebuilt part)."""
-    cal = loaded_calendar(received_raw)
+    """History after days from ``earliest_day`` on changed; returns (history, models whose versions may differ).
+
+    ``day_rows`` has one typed row per model and day, ``days`` every applied ``snapshot_date``.
+    """
+    cal = loaded_calendar(days)
     before = cal.where(F.col("loaded_date") < F.lit(earliest_day)).agg(F.max("loaded_date")).first()[0]
     if before is None:
-        kept = previous.limit(0)
-        redo = previous
+        kept, redo = previous.limit(0), previous
+        rows = day_rows
     else:
         closed_early = F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.lit(before))
-        kept = previous.where(closed_early)
-        redo = previous.where(~closed_early)
-    starts = redo.groupBy("model_id").agg(F.min("valid_from").alias("_from"))
-    day_rows = hist.resolve_day_rows(spark, received_raw).select(*hist.HISTORY_COLUMNS[:10])
-    rows = day_rows.join(starts, "model_id", "left")
-    floor = F.lit(before) if before is not None else F.lit(None).cast("date")
-    rows = rows.where(
-        F.col("_from").isNotNull() & (F.col("snapshot_date") >= F.col("_from"))
-        | (floor.isNull() | (F.col("snapshot_date") > floor))
-    ).drop("_from")
+        kept, redo = previous.where(closed_early), previous.where(~closed_early)
+        starts = redo.groupBy("model_id").agg(F.min("valid_from").alias("_from"))
+        rows = day_rows.join(starts, "model_id", "left").where(
+            (F.col("snapshot_date") >= F.col("_from")) | (F.col("snapshot_date") > F.lit(before))).drop("_from")
     rebuilt = rebuild_history(rows, "model_id", TRACKED_COLUMNS, _CARRIED, calendar=cal).select(
         *hist.HISTORY_COLUMNS)
-    return kept.unionByName(rebuilt), rebuilt
+    touched = redo.select("model_id").union(rows.select("model_id")).distinct()
+    return kept.unionByName(rebuilt), touched
 
 
 def incremental_history(spark: SparkSession, source: str, checkpoint: str, state_root: str,
-                        days_per_batch: int = 8, with_changes: bool = False):
+                        files_per_batch: int = 8, with_changes: bool = False):
     """Start the streaming history (and optionally its change feed); returns the StreamingQuery."""
-    days_store, index, log = f"{state_root}/days", f"{state_root}/day_index", f"{state_root}/commits"
+    arrived, deliveries = f"{state_root}/arrived", f"{state_root}/deliveries"
+    typed, applied, log = f"{state_root}/day_rows", f"{state_root}/applied", f"{state_root}/commits"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = [r[0] for r in batch.select("snapshot_date").distinct().collect()]
-        if not touched:
+        write_batch(batch, arrived, batch_id, partition_by="snapshot_date")
+        stored = read_batches(spark, arrived, ARRIVAL_SCHEMA)
+        write_batch(stored.where(F.col("batch_id") == batch_id).groupBy("snapshot_date", "delivery", "delivery_rows")
+                    .agg(F.count(F.lit(1)).alias("arrived")), deliveries, batch_id)
+        known = read_batches(spark, deliveries, "snapshot_date date, delivery bigint, delivery_rows bigint, arrived bigint")
+        ready = complete_deliveries(known).where(F.col("batch_id") == batch_id).drop("batch_id")
+        new_days = [row[0] for row in ready.select("snapshot_date").collect()]
+        if not new_days:
             return
-        write_batch(batch.select(*RAW_COLUMNS), days_store, batch_id, partition_by="snapshot_date")
-        write_batch(spark.createDataFrame([(d,) for d in touched], "snapshot_date date"), index, batch_id)
-        stored = read_batches(spark, days_store, RAW_SCHEMA)
-        newest = newest_batch_per_day(spark, index)
-        received = stored.join(newest, ["snapshot_date", "batch_id"], "left_semi").drop("batch_id")
+        raw = stored.where(F.col("snapshot_date").isin(new_days)).join(ready, ["snapshot_date", "delivery"], "left_semi")
+        write_batch(hist.resolve_day_rows(spark, raw.select(*RAW_COLUMNS)).select(*_DAY_COLUMNS), typed, batch_id,
+                    partition_by="snapshot_date")
+        write_batch(spark.createDataFrame([(day,) for day in new_days], "snapshot_date date"), applied, batch_id)
+        newest = newest_batch_per_day(spark, applied)
+        day_rows = read_batches(spark, typed, _DAY_SCHEMA).join(newest, ["snapshot_date", "batch_id"], "left_semi")
         previous = _history_of(spark, state_root, last_committed(spark, log, before=batch_id))
-        new_hist, rebuilt = advance_history(spark, previous, received, min(touched))
-        write_batch(new_hist.repartition("model_id"), f"{state_root}/history", batch_id)
+        history, models = advance_history(previous, day_rows.select(*_DAY_COLUMNS), newest, min(new_days))
+        write_batch(history.repartition("model_id"), f"{state_root}/history", batch_id)
         if with_changes:
-            written = _history_of(spark, state_root, batch_id)
-            models = rebuilt.select("model_id").distinct()
-            restated = price_change_fact(written.join(models, "model_id", "left_semi"))
-            marker = models.select("model_id", F.lit(True).alias("_restated"))
-            write_batch(restated.select(*CHANGE_COLUMNS), f"{state_root}/changes", batch_id)
-            write_batch(marker, f"{state_root}/restated", batch_id)
+            write_batch(models.withColumn("_restated", F.lit(True)), f"{state_root}/restated", batch_id)
+            restated = _history_of(spark, state_root, batch_id).join(models, "model_id", "left_semi")
+            write_batch(price_change_fact(restated).select(*CHANGE_COLUMNS), f"{state_root}/changes", batch_id)
         commit(spark, log, batch_id)
 
-    return (read_day_stream(spark, source, days_per_batch).writeStream.foreachBatch(per_batch)
+    return (read_day_stream(spark, source, files_per_batch).writeStream.foreachBatch(per_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

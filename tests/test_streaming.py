@@ -23,20 +23,59 @@ def _arrive(df, source, order_key, keys, stamp_from):
             os.utime(path, (1_700_000_000 + stamp_from + i,) * 2)
 
 
+def delivered(raw, number):
+    """Rows of whole days as one delivery each."""
+    sizes = raw.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("delivery_rows"))
+    return raw.join(sizes, "snapshot_date").withColumn("delivery", F.lit(number).cast("bigint"))
+
+
+def test_history_stream_waits_for_whole_days_and_replaces_resent_ones(spark):
+    raw = catalogue_days(spark)
+    days = sorted(r[0] for r in raw.select("snapshot_date").distinct().collect())
+    split, dropped = days[1], raw.where(F.col("snapshot_date") == days[-2]).agg(F.min("model_id")).first()[0]
+    source, state, ckpt = (new_work_dir(spark, n) for n in ("src", "state", "ckpt"))
+
+    def run():
+        history_stream.incremental_history(
+            spark, f"{source}/*", ckpt, state, files_per_batch=1, with_changes=True).awaitTermination()
+
+    def same(expected_raw):
+        expected = hist.model_price_history(hist.resolve_day_rows(spark, expected_raw))
+        got = history_stream.history_state(spark, state)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+        feed = history_stream.change_feed_state(spark, state)
+        assert sorted(map(tuple, feed.collect())) == sorted(map(tuple, marts.price_change_fact(expected).collect()))
+
+    first = delivered(raw, 1).withColumn("part", F.pmod(F.xxhash64("model_id"), F.lit(2)))
+    assert first.where(F.col("snapshot_date") == split).select("part").distinct().count() == 2
+    late = (F.col("snapshot_date") == split) & (F.col("part") == 1)
+    first.where(~late).drop("part").coalesce(1).write.parquet(f"{source}/a")
+    run()
+    same(raw.where(F.col("snapshot_date") != split))
+    first.where(late).drop("part").coalesce(1).write.parquet(f"{source}/b")
+    run()
+    same(raw)
+    gone = (F.col("snapshot_date") == days[-2]) & (F.col("model_id") == dropped)
+    delivered(raw.where((F.col("snapshot_date") == days[-2]) & ~gone), 2).coalesce(1).write.parquet(f"{source}/c")
+    run()
+    same(raw.where(~gone))
+
+
 def test_history_stream_late_days_and_restart(spark):
     raw = catalogue_days(spark)
     days = sorted(r[0] for r in raw.select("snapshot_date").distinct().collect())
     early, late = [d for d in days if d not in (D[2], D[6])], [D[6], D[2]]
     source, state, ckpt = (new_work_dir(spark, n) for n in ("src", "state", "ckpt"))
-    _arrive(raw, source, "snapshot_date", early, 0)
+    arrivals = delivered(raw, 1)
+    _arrive(arrivals, source, "snapshot_date", early, 0)
 
     def start():
-        q = history_stream.incremental_history(spark, f"{source}/*", ckpt, state, days_per_batch=3,
+        q = history_stream.incremental_history(spark, f"{source}/*", ckpt, state, files_per_batch=3,
                                                with_changes=True)
         q.awaitTermination()
 
     start()
-    _arrive(raw, source, "snapshot_date", late, 100)
+    _arrive(arrivals, source, "snapshot_date", late, 100)
     start()
     start()  # a restart with nothing new changes nothing
     expected = hist.model_price_history(hist.resolve_day_rows(spark, raw))
