@@ -3,8 +3,7 @@
 A snapshot table is loaded on some calendar days and not on others.  Many
 rules are stated in loaded dates ("the previous loaded date"), so we number
 the distinct loaded dates once.  The calendar has one row per loaded day, so
-its size is bounded by the length of the span, never by the data volume; it
-is broadcast behind an explicit size check.
+its size is bounded by the length of the span, never by the data volume.
 """
 
 from __future__ import annotations
@@ -12,12 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A broadcast calendar of more rows than this (over 2,700 years of days)
-# means the input is not a daily snapshot table; we then fall back to a
-# shuffled join instead of broadcasting.
-MAX_BROADCAST_DAYS = 1_000_000
-
-
 def loaded_calendar(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:
     """One row per distinct loaded date with its neighbours and ordinal.
 
@@ -31,11 +24,3 @@ def loaded_calendar(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame
         F.lead("loaded_date").over(w).alias("next_loaded_date"),
         F.row_number().over(w).cast("bigint").alias("loaded_ordinal"),
     )
-
-
-def small_calendar(calendar: DataFrame) -> DataFrame:
-    """Mark ``calendar`` for broadcast after checking it is a bounded calendar."""
-    n = calendar.count()
-    if n <= MAX_BROADCAST_DAYS:
-        return F.broadcast(calendar)
-    return calendar

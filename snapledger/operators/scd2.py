@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.calendar import loaded_calendar, small_calendar
+from snapledger.operators.calendar import loaded_calendar
 
 
 def _same(cols: Sequence[str], left: str, right: str) -> Column:
@@ -38,7 +38,7 @@ def rebuild_history(rows: DataFrame, key: str, tracked: Sequence[str], carried:
     (from ``loaded_calendar``) defaults to the dates present in ``rows``.
     Output: key, carried columns, tracked columns, valid_from, valid_to.
     """
-    cal = small_calendar(calendar if calendar is not None else loaded_calendar(rows, date_col))
+    cal = calendar if calendar is not None else loaded_calendar(rows, date_col)
     with_prev = rows.join(
         cal.select(F.col("loaded_date").alias(date_col), "prev_loaded_date"), date_col, "left"
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.calendar import loaded_calendar, small_calendar
+from snapledger.operators.calendar import loaded_calendar
 from snapledger.operators.dedup import best_row_per_key
 from snapledger.operators.scd2 import apply_snapshot, rebuild_history
 from snapledger.plans.staging import (
@@ -33,10 +33,6 @@ HISTORY_COLUMNS = (
 _CARRIED = ("provider", "model_name", "snapshot_date", "is_free")
 _DAY_COLUMNS = HISTORY_COLUMNS[:10]
 
-# More repeated (model, day) keys whose texts differ than this are found with
-# a shuffled join instead of a broadcast one (about 50 bytes per key).
-MAX_BROADCAST_TIED_KEYS = 1_000_000
-
 
 def stage_once(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Stage every raw row once, with its record key, and write it.
@@ -54,8 +50,7 @@ def resolve_day_rows(spark: SparkSession, raw: DataFrame, staged: DataFrame | No
     the greatest record text.  The text is large, so it is not shuffled:
     rows are ranked on the load time and a record key (hash and length).  A
     day whose winning load time is shared by different texts is *tied*; only
-    those rows are read again with their text and decided exactly.  Tied
-    keys are broadcast when few, else joined with a shuffle.
+    those rows are read again with their text and decided exactly.
     ``staged`` is ``stage_once(spark, raw)`` when the caller already has it;
     otherwise staging is computed here, and the JSON is still parsed only
     once, because the ranked rows are written before anything else reads them.
@@ -82,11 +77,9 @@ def resolve_day_rows(spark: SparkSession, raw: DataFrame, staged: DataFrame | No
     )
     clear = firsts.where(~F.col("_tied")).select(*STAGING_COLUMNS)
     tied = firsts.where(F.col("_tied")).select("model_id", "snapshot_date", "loaded_at")
-    n_tied = tied.count()
-    if n_tied == 0:
+    if tied.isEmpty():
         return clear
-    keys = F.broadcast(tied) if n_tied <= MAX_BROADCAST_TIED_KEYS else tied
-    k = keys.select(*[F.col(c).alias(f"_k_{c}") for c in ("model_id", "snapshot_date", "loaded_at")])
+    k = tied.select(*[F.col(c).alias(f"_k_{c}") for c in ("model_id", "snapshot_date", "loaded_at")])
     cond = (
         (F.col("model_id") == F.col("_k_model_id"))
         & (F.col("snapshot_date") == F.col("_k_snapshot_date"))
@@ -196,7 +189,7 @@ def model_version_timeline(history: DataFrame, raw: DataFrame) -> DataFrame:
     version covers the ordinals from its start to the ordinal before its end,
     so no range join is needed.
     """
-    cal = small_calendar(loaded_calendar(raw))
+    cal = loaded_calendar(raw)
     ords = cal.select(F.col("loaded_date"), "loaded_ordinal")
     n_loaded = cal.count()
     w = Window.partitionBy("model_id").orderBy("valid_from")

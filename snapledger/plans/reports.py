@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.operators.calendar import loaded_calendar, small_calendar
+from snapledger.operators.calendar import loaded_calendar
 from snapledger.operators.dedup import first_row_per_key
 from snapledger.operators.ranking import lower_median
 from snapledger.operators.scd2 import version_at
@@ -256,7 +256,7 @@ def snapshot_day_diff(day_rows: DataFrame, first_day, second_day) -> DataFrame:
 
 def _listed_days(raw: DataFrame) -> DataFrame:
     """Distinct (model_id, snapshot_date) with the loaded-date ordinal of the day."""
-    cal = small_calendar(loaded_calendar(raw))
+    cal = loaded_calendar(raw)
     days = raw.select("model_id", "snapshot_date").distinct()
     return days.join(cal.select(F.col("loaded_date").alias("snapshot_date"), "loaded_ordinal"),
                      "snapshot_date")
@@ -279,7 +279,7 @@ def _spells(raw: DataFrame) -> DataFrame:
 
 def delisted_models(raw: DataFrame) -> DataFrame:
     """Each listing spell that ended before the newest loaded date."""
-    cal = small_calendar(loaded_calendar(raw))
+    cal = loaded_calendar(raw)
     spells = _spells(raw)
     w = Window.partitionBy("model_id").orderBy("spell_start")
     with_next = spells.withColumn("_next_start", F.lead("spell_start").over(w))
@@ -292,7 +292,7 @@ def delisted_models(raw: DataFrame) -> DataFrame:
 
 def relisted_models(raw: DataFrame) -> DataFrame:
     """Each return of a model after one or more missed loaded dates."""
-    cal = small_calendar(loaded_calendar(raw))
+    cal = loaded_calendar(raw)
     listed = _listed_days(raw)
     w = Window.partitionBy("model_id").orderBy("snapshot_date")
     prev = listed.select(
