@@ -10,30 +10,15 @@ from pyspark.sql import functions as F
 from snapledger.session import materialize
 
 
-# A group with at most this many distinct values is ranked by one window task;
-# wider groups are ranked over range partitions.
-MAX_VALUES_PER_TASK = 1_000_000
-
-
 def lower_median(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Exact lower median per group: the value of rank (n + 1) div 2 in ascending order.
 
-    Rows are first collapsed into a histogram of (group, value) -> count with
-    a partial aggregation, so a hot group ships one row per distinct value
-    and task, not one row per input row.  The histogram is written once; if
-    every group has at most ``MAX_VALUES_PER_TASK`` distinct values, a
-    running count over each group's values finds the rank; otherwise ranks
-    are computed over range partitions (``median_by_ranges``), so no task
-    holds more than one partition's share of a group.  NULL values are
-    ignored; a group with no value gets no row.
+    Rows are first collapsed into a histogram of (group, value) -> count with a partial aggregation, so a
+    hot group ships one row per distinct value and task, not one row per input row.  Ranks are computed
+    over range partitions of it, so no task holds more than a partition's share of a group.  NULL values
+    are ignored; a group with no value gets no row.
     """
-    spark = df.sparkSession
-    hist = histogram(df, keys, value)
-    hist = materialize(hist, spark, "median-histogram")
-    widest = hist.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= MAX_VALUES_PER_TASK:
-        return median_by_window(hist, keys, value, out)
-    return median_by_ranges(hist, keys, value, out)
+    return median_by_ranges(histogram(df, keys, value), keys, value, out)
 
 
 def histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -45,19 +30,6 @@ def _pick(ranked: DataFrame, keys: Sequence[str], value: str, out: str) -> DataF
     return ranked.where((F.col("_before") < k) & (F.col("_cum") >= k)).select(*keys, F.col(value).alias(out))
 
 
-def median_by_window(hist: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Lower median from a histogram with one running count per group."""
-    w_all = Window.partitionBy(*keys)
-    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select(
-        *keys, value,
-        F.sum("_cnt").over(w_run).alias("_cum"),
-        (F.sum("_cnt").over(w_run) - F.col("_cnt")).alias("_before"),
-        F.sum("_cnt").over(w_all).alias("_n"),
-    )
-    return _pick(ranked, keys, value, out)
-
-
 def median_by_ranges(hist: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Lower median from a histogram whose groups may span many tasks.
 

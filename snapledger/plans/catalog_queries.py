@@ -267,6 +267,18 @@ def moves_above_threshold(spark: SparkSession, folder: str) -> DataFrame:
     return reports.moves_above_threshold(_changes(spark, folder), 50)
 
 
+def price_change_alerts_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.alerts_by_provider(_changes(spark, folder))
+
+
+def market_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.market_price_index(_day_rows(spark, folder))
+
+
+def cheaper_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.cheaper_alternatives(_current(spark, folder))
+
+
 def change_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.change_type_counts(_changes(spark, folder))
 
@@ -328,6 +340,13 @@ def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_non_negative(stage_models(spark, folder))
 
 
+def reconcile_raw_with_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed day against the raw table's rows of that day."""
+    files, raw = landing_files(spark, folder), raw_table(spark, folder)
+    landed = landing.envelope_records(files).withColumn("loaded_at", F.col("landed_at"))
+    return checks.reconcile_raw_with_landing(landed, raw.join(files.select("snapshot_date").distinct(), "snapshot_date", "left_semi"))
+
+
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_freshness(raw_table(spark, folder), default_check_time(spark, folder))
 

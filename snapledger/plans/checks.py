@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.pricing import CHANGE_TYPES
 from snapledger.operators.quality import duplicated_values, null_counts, orphans, unexpected_values
+from snapledger.plans.staging import TRACKED_COLUMNS, stage_models
 
 # Staging columns under a not-null test and the test's severity.
 STAGING_NOT_NULL = (
@@ -129,3 +130,23 @@ def quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     report = reduce(DataFrame.unionByName, rows)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return report.withColumn("status", status)
+
+
+def reconcile_raw_with_landing(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Models whose landed records and raw rows differ, per day that has a landed file.
+
+    ``landed`` holds the landed records in the raw table's columns; ``raw`` the raw rows of the landed days.
+    Only prices and limits are compared, as sets, so repeats, file order and JSON layout don't matter.
+    """
+    values = ["snapshot_date", "model_id", *TRACKED_COLUMNS]
+    sides = (
+        stage_models(landed.where("model_id is not null")).select(*values, F.lit(True).alias("in_landing"), F.lit(False).alias("in_raw"))
+        .unionByName(stage_models(raw).select(*values, F.lit(False).alias("in_landing"), F.lit(True).alias("in_raw")))
+    )
+    each = sides.groupBy(*values).agg(F.max("in_landing").alias("in_landing"), F.max("in_raw").alias("in_raw"))
+    both = each.groupBy("snapshot_date", "model_id").agg(
+        F.max("in_landing").alias("landed"), F.max("in_raw").alias("loaded"),
+        F.bool_and(F.col("in_landing") & F.col("in_raw")).alias("equal"))
+    difference = (F.when(~F.col("loaded"), "not_in_raw").when(~F.col("landed"), "not_in_landing")
+                  .when(~F.col("equal"), "values_differ"))
+    return both.select("snapshot_date", "model_id", difference.alias("difference")).where("difference is not null")

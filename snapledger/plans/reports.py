@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.functions.pricing import blended_price
 from snapledger.operators.calendar import loaded_calendar
 from snapledger.operators.dedup import first_row_per_key
 from snapledger.operators.ranking import lower_median
@@ -408,3 +409,55 @@ def model_lifecycle_summary(raw: DataFrame, history: DataFrame) -> DataFrame:
         "min_input_price", "max_input_price",
         (F.col("last_seen_date") == newest).alias("is_active"),
     )
+
+
+def alerts_by_provider(changes: DataFrame, threshold: float = 50) -> DataFrame:
+    """Moves above ``threshold`` percent per week (its Monday) and provider, for a weekly alert digest."""
+    return (
+        moves_above_threshold(changes, threshold)
+        .groupBy(F.to_date(F.trunc("changed_on", "week")).alias("week_start"), "provider")
+        .agg(F.count(F.lit(1)).alias("move_count"))
+    )
+
+
+def market_price_index(day_rows: DataFrame) -> DataFrame:
+    """Price index of the whole market, 100 on the first loaded date.
+
+    Each loaded date moves it by the geometric mean of the price ratios of models that have a price on this
+    and on the previous loaded date, so launches and delistings alone do not move it.
+    """
+    price = blended_price(F.col("input_price_per_1m_tokens"), F.col("output_price_per_1m_tokens"))
+    priced = day_rows.select("model_id", "snapshot_date", price.alias("price")).where("price > 0")
+    by_model = Window.partitionBy("model_id").orderBy("snapshot_date")
+    steps = priced.select(
+        "snapshot_date", F.lag("snapshot_date").over(by_model).alias("_since"),
+        F.log(F.col("price").cast("double") / F.lag("price").over(by_model).cast("double")).alias("_step"),
+    )
+    relatives = steps.groupBy("snapshot_date", "_since").agg(
+        F.count("_step").alias("_matched"), F.avg("_step").alias("_mean"))
+    days = loaded_calendar(day_rows)
+    matched = days.join(relatives, (days["loaded_date"] == relatives["snapshot_date"])
+                        & (days["prev_loaded_date"] == relatives["_since"]), "left")
+    so_far = Window.orderBy("loaded_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return matched.select(
+        F.col("loaded_date").alias("snapshot_date"), F.coalesce("_matched", F.lit(0)).cast("bigint").alias("matched_models"),
+        (100 * F.exp(F.sum(F.coalesce("_mean", F.lit(0.0))).over(so_far))).alias("price_index"),
+    )
+
+
+def cheaper_alternatives(current: DataFrame) -> DataFrame:
+    """For each paid model, the cheapest one of its modality with at least its context length, if cheaper.
+
+    ``current`` holds one row per listed model.  The cheapest model of each (modality, context length) is
+    found first, so the running minimum sees one row per length, not per model.
+    """
+    price = blended_price(F.col("input_price_per_1m_tokens"), F.col("output_price_per_1m_tokens"))
+    paid = current.select("model_id", "modality", "context_length", price.alias("price")).where(
+        "price > 0 and modality is not null and context_length is not null")
+    best = paid.groupBy("modality", "context_length").agg(F.min(F.struct("price", "model_id")).alias("best"))
+    as_long = Window.partitionBy("modality").orderBy(F.desc("context_length"))
+    best = best.select("modality", "context_length", F.min("best").over(as_long).alias("best"))
+    return paid.join(best, ["modality", "context_length"]).where(F.col("best.price") < F.col("price")).select(
+        "model_id", F.col("price").alias("blended_price_per_1m_tokens"),
+        F.col("best.model_id").alias("alternative_model_id"), F.col("best.price").alias("alternative_blended_price"),
+    )

@@ -27,6 +27,7 @@ from snapledger.functions import (
     safe_ymd_date,
 )
 from snapledger.functions.json_fields import json_integer_text, json_loose_text
+from snapledger.session import let_last_key_win
 
 RAW_COLUMNS = ("snapshot_date", "model_id", "raw_json", "source_file", "loaded_at")
 RAW_SCHEMA = (
@@ -66,6 +67,7 @@ def stage_models(raw: DataFrame, keep_record: bool = False, record_key: bool = F
     ``_record_hash`` (xxhash64 of the text) and ``_record_len`` (its length),
     which tell repeated rows of a day apart without carrying the text.
     """
+    let_last_key_win(raw.sparkSession)
     rec = F.col("_rec")
     prompt, completion = _prices(rec)
     extra = ["raw_json"] if keep_record else []
@@ -110,6 +112,7 @@ def stage_models(raw: DataFrame, keep_record: bool = False, record_key: bool = F
 
 def normalize_prices(raw: DataFrame) -> DataFrame:
     """Raw per-token price text beside the exact per-million prices and flags."""
+    let_last_key_win(raw.sparkSession)
     rec = F.col("_rec")
     with_rec = raw.select("snapshot_date", "model_id", parse_record(F.col("raw_json")).alias("_rec"))
     texts = with_rec.select(

@@ -51,6 +51,11 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def let_last_key_win(spark: SparkSession) -> None:
+    """Parse JSON objects that repeat a key, with its last value, where Spark would reject them."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

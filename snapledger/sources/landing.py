@@ -13,11 +13,13 @@ many files; records are then spread over the cluster by the explode.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.json_fields import json_scalar_text
+from snapledger.session import let_last_key_win
 
 ENVELOPE_PROBLEMS = ("invalid_json", "not_object", "no_data", "data_not_list")
 # Fewest records a day's snapshot may hold before it is rejected.
@@ -51,23 +53,48 @@ def landing_scan(files: DataFrame, first_day, last_day) -> DataFrame:
     return in_range.select("file_path", "snapshot_date", "body")
 
 
+def read_landing_folder(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
+    """Landed JSON files in the ``snapshot_date=YYYY-MM-DD`` folders below ``root``, one row per file.
+
+    ``file_path`` is the path below ``root`` and ``landed_at`` the file's modification time.  With
+    ``first_day`` and ``last_day`` only those days are read, and a day without a file is an error.
+    """
+    below = re.sub(r"^\w+:(//[^/]*)?", "", root).rstrip("/") + "/"
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    path = F.substring_index("path", below, -1)
+    day = F.try_to_date(F.regexp_extract(path, r"(?:^|/)snapshot_date=([^/]+)/", 1), "yyyy-MM-dd")
+    files = found.select(path.alias("file_path"), day.alias("snapshot_date"), F.col("modificationTime").alias("landed_at"),
+                         F.col("content").cast("string").alias("body")).where("snapshot_date is not null")
+    if first_day is None and last_day is None:
+        return files
+    wanted = landing_scan(files, first_day, last_day).select("file_path")
+    return files.join(wanted, "file_path", "left_semi")
+
+
 def parse_envelopes(files: DataFrame) -> DataFrame:
-    """Files with their parsed document, envelope problem (NULL if valid) and record list."""
-    doc = F.try_parse_json(F.col("body"))
-    parsed = files.withColumn("_doc", doc)
-    d = F.col("_doc")
-    data_node = F.variant_get(d, "$.data", "variant")
-    records = F.try_variant_get(d, "$.data", "array<variant>")
-    is_object = F.col("body").rlike(r"^\s*\{")
+    """Files with their envelope problem (NULL if valid) and record list.
+
+    A body too large for one VARIANT is split into the texts of its records first; unquoted numbers with
+    more than 17 digits are rounded there.
+    """
+    let_last_key_win(files.sparkSession)
+    parsed = files.withColumn("_doc", F.try_parse_json("body"))
+    doc, body = F.col("_doc"), F.col("body")
+    data_node = F.variant_get(doc, "$.data", "variant")
+    has_data = F.when(doc.isNotNull(), data_node.isNotNull() & ~F.is_variant_null(data_node)).otherwise(
+        F.get_json_object(body, "$.data").isNotNull())
+    texts = F.from_json(body, "data array<string>")["data"]
+    records = F.when(doc.isNotNull(), F.try_variant_get(doc, "$.data", "array<variant>")).otherwise(
+        F.transform(texts, F.try_parse_json))
     # in a list with a last element behind it, a body that is more than one value moves that element
-    single = F.get_json_object(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "$[1]") == "end"
+    single = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"end"]')), "$[1]") == "end"
     problem = (
-        F.when(d.isNull() | ~F.coalesce(single, F.lit(False)), F.lit("invalid_json"))
-        .when(~is_object, F.lit("not_object"))
-        .when(data_node.isNull() | F.is_variant_null(data_node), F.lit("no_data"))
-        .when(records.isNull(), F.lit("data_not_list"))
+        F.when(~F.coalesce(single, F.lit(False)), F.lit("invalid_json"))
+        .when(~body.rlike(r"^\s*\{"), F.lit("not_object"))
+        .when(~has_data, F.lit("no_data"))
+        .when(F.col("_records").isNull(), F.lit("data_not_list"))
     )
-    return parsed.select("*", problem.alias("envelope_problem"), records.alias("_records")).drop("_doc")
+    return parsed.withColumn("_records", records).withColumn("envelope_problem", problem).drop("_doc")
 
 
 def envelope_records(files: DataFrame) -> DataFrame:

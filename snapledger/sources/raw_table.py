@@ -44,6 +44,12 @@ def replace_days(rows: DataFrame, path: str) -> None:
     )
 
 
+def empty_day(spark: SparkSession, path: str, day) -> None:
+    """Leave the partition of ``day`` without rows."""
+    rows = read_raw(spark, path).drop("snapshot_date").limit(0)
+    spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{path}/snapshot_date={day}")
+
+
 def seed_raw_table(spark: SparkSession, source: DataFrame, path: str) -> DataFrame:
     """Write an existing raw table's rows as a day-partitioned table at ``path``."""
     create_raw_table(spark, path)

@@ -18,7 +18,9 @@ from snapledger.sources.landing import (
     check_min_volume,
     check_required_fields,
 )
-from snapledger.streaming.batch_log import latest_per_key, read_batches, write_batch
+from snapledger.plans.staging import RAW_SCHEMA
+from snapledger.sources.raw_table import create_raw_table, empty_day, read_raw, replace_days
+from snapledger.streaming.batch_log import commit, last_committed, latest_per_key, read_batches, write_batch
 
 FILE_SCHEMA = "file_path string, snapshot_date date, landed_at timestamp, body string"
 QUALITY_SCHEMA = (
@@ -52,17 +54,43 @@ def incremental_ingest(spark: SparkSession, source: str, checkpoint: str, state_
     """Start the streaming load; returns the StreamingQuery.
 
     Each batch reloads every day it touched with all files of that day,
-    replacing the raw partition; per-day reports are kept per batch.
+    replacing the raw partition; per-day reports are kept per batch.  A day
+    that a later file spoils gets back the rows it had before the stream, so
+    the raw table does not depend on how files fall into batches.
     """
     store, reports = f"{state_root}/files", f"{state_root}/reports"
+    originals, kept = f"{state_root}/originals", f"{state_root}/originals_log"
+
+    def keep_originals(days: list, batch_id: int) -> None:
+        newest = last_committed(spark, kept)
+        if newest is not None and newest >= batch_id:
+            return  # a retried batch may have changed the raw table already
+        create_raw_table(spark, raw_path)
+        seen = _touched_days(read_batches(spark, store, FILE_SCHEMA).where(F.col("batch_id") < batch_id))
+        new = F.col("snapshot_date").isin([day for day in days if day not in seen])
+        write_batch(read_raw(spark, raw_path).where(new), originals, batch_id)
+        commit(spark, kept, batch_id)
+
+    def restore(days: list) -> None:
+        rows = read_batches(spark, originals, RAW_SCHEMA).where(F.col("snapshot_date").isin(days))
+        filled = _touched_days(rows)
+        if filled:
+            replace_days(rows, raw_path)
+        present = _touched_days(read_raw(spark, raw_path).where(F.col("snapshot_date").isin(days)))
+        for day in set(present) - set(filled):
+            empty_day(spark, raw_path, day)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, store, batch_id, partition_by="snapshot_date")
         days = _touched_days(batch)
         if not days:
             return
+        keep_originals(days, batch_id)
         files = _stored_files_of_days(spark, store, days)
         report = load_days(spark, files, days, run_time, raw_path)
+        spoilt = _touched_days(report.where(F.col("status") != "loaded"))
+        if spoilt:
+            restore(spoilt)
         write_batch(report, reports, batch_id)
 
     return (read_file_stream(spark, source, files_per_batch).writeStream

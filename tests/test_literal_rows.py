@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from snapledger.functions.casts import safe_bigint, safe_decimal
 from snapledger.plans import catalog_queries, checks, marts, reports
 from snapledger.plans.history import model_price_history, resolve_day_rows
-from snapledger.sources.landing import check_envelope
+from snapledger.plans.loading import load_landing_folder
+from snapledger.plans.staging import stage_models
+from snapledger.sources.landing import MissingLandingDays, check_envelope
 from snapledger.sources.raw_table import create_raw_table, read_raw
 from tests.compare import data_dir
-from tests.rows import D, files_rows, raw_rows, record
+from tests.rows import D, envelope, files_rows, raw_rows, record
 
 
 @pytest.mark.parametrize(("text", "number", "price"), [
@@ -27,12 +29,57 @@ def test_casts_are_exact(spark, text, number, price):
 def test_envelopes_hold_one_json_value(spark):
     day = dt.date(2026, 9, 1)
     bodies = {"good": '{"data": []}', "tail": '{"data": []} xyz', "two": '{"data": []} {"data": []}',
-              "comma": '{"data": []}, 1', "list": "[1]", "cut": '{"data": ['}
+              "comma": '{"data": []}, 1', "list": "[1]", "cut": '{"data": [', "repeated key": '{"data": [{"id": "a", "id": "b"}]}'}
     found = check_envelope(files_rows(spark, [(name, day, body) for name, body in bodies.items()]))
     assert {r["file_path"]: r["problem"] for r in found.collect()} == {
         "tail": "invalid_json", "two": "invalid_json", "comma": "invalid_json", "list": "not_object", "cut": "invalid_json"}
 
 
+def test_last_value_of_a_repeated_key_counts(spark):
+    text = '{"name": "a", "name": "b", "pricing": {"prompt": "1", "prompt": "0.000002"}}'
+    raw = raw_rows(spark, {D[0]: [record("a/m")]}).withColumn("raw_json", F.lit(text))
+    row = stage_models(raw).first()
+    assert (row["model_name"], row["input_price_per_1m_tokens"]) == ("b", Decimal(2))
+
+
+def test_landed_folder_is_loaded(spark, tmp_path):
+    bodies = {D[0]: [record("a/m"), record("b/m")], D[1]: [record("a/m"), record("a/m")], D[3]: [{"name": "no id"}]}
+    for day, records in bodies.items():
+        (tmp_path / f"land/snapshot_date={day}").mkdir(parents=True)
+        (tmp_path / f"land/snapshot_date={day}/models.json").write_text(envelope(records))
+    root, raw = str(tmp_path / "land"), str(tmp_path / "raw")
+    report = load_landing_folder(spark, root, dt.datetime(2026, 9, 9), raw).collect()
+    assert {r["snapshot_date"]: r["status"] for r in report} == {D[0]: "loaded", D[1]: "rejected", D[3]: "rejected"}
+    rows = read_raw(spark, raw).orderBy("model_id").collect()
+    assert [(r["model_id"], r["source_file"]) for r in rows] == [(m, f"snapshot_date={D[0]}/models.json") for m in ("a/m", "b/m")]
+    with pytest.raises(MissingLandingDays, match=str(D[2])):
+        load_landing_folder(spark, root, dt.datetime(2026, 9, 9), raw, D[0], D[3])
+
+
+def test_price_index_alternatives_and_alerts(spark):
+    def model(name, price, ctx=8192):
+        return record(name, prompt=price, completion=price, ctx=ctx, architecture={"modality": "text"})
+
+    days = {D[0]: [model("a/m", "0.000004"), model("b/m", "0.000001")], D[1]: [model("a/m", "0.000001"), model("b/m", "0.000001")],
+            D[2]: [model("c/m", "0.000001")], D[3]: [model("a/m", "0.000009"), model("c/m", "0.000002", 16384)]}
+    rows = resolve_day_rows(spark, raw_rows(spark, days))
+    index = reports.market_price_index(rows).orderBy("snapshot_date").collect()
+    assert [(r["matched_models"], round(r["price_index"], 6)) for r in index] == [(0, 100), (2, 50), (0, 50), (1, 100)]
+    found = reports.cheaper_alternatives(rows.where(F.col("snapshot_date") == D[3])).collect()
+    assert [tuple(r) for r in found] == [("a/m", Decimal(9), "c/m", Decimal(2))]
+    changes = marts.price_change_fact(model_price_history(rows))
+    alerts = reports.alerts_by_provider(changes, 50).orderBy("provider").collect()
+    assert [tuple(r) for r in alerts] == [(dt.date(2026, 8, 31), "a", 2), (dt.date(2026, 8, 31), "c", 1)]
+
+
+def test_reconciliation_lists_differences(spark):
+    landed = raw_rows(spark, {D[0]: [record("same"), record("same"), record("lost"), record("priced")]})
+    raw = raw_rows(spark, {D[0]: [record("same"), record("extra"), record("priced", prompt="0.5")]})
+    found = checks.reconcile_raw_with_landing(landed, raw).collect()
+    assert {r["model_id"]: r["difference"] for r in found} == {
+        "lost": "not_in_raw", "extra": "not_in_landing", "priced": "values_differ"}
+
+
 def test_raw_table_can_be_created_twice(spark, tmp_path):
     path = str(tmp_path / "raw")
     create_raw_table(spark, path)

@@ -57,15 +57,16 @@ def test_quality_report_on_clean_build(spark):
     assert by["relationships__daily_prices__model_id"]["status"] == "pass"
 
 
-def test_median_by_ranges_equals_window(spark):
-    from snapledger.operators.ranking import histogram, median_by_ranges, median_by_window
+def test_lower_median_of_small_and_large_groups(spark):
+    from snapledger.operators.ranking import histogram, lower_median, median_by_ranges
 
     daily = q._daily(spark, data_dir("odd")).where(F.col("blended_price_per_1m_tokens") > 0)
-    keys = ["snapshot_date", "provider"]
-    hist = histogram(daily, keys, "blended_price_per_1m_tokens").repartition(5)
-    by_window = median_by_window(hist, keys, "blended_price_per_1m_tokens", "m").collect()
-    by_ranges = median_by_ranges(hist, keys, "blended_price_per_1m_tokens", "m").collect()
-    assert sorted(map(tuple, by_ranges)) == sorted(map(tuple, by_window))
+    groups = {}
+    for day, provider, price in daily.select("snapshot_date", "provider", "blended_price_per_1m_tokens").collect():
+        groups.setdefault((day, provider), []).append(price)
+    expected = {key: sorted(prices)[(len(prices) + 1) // 2 - 1] for key, prices in groups.items()}
+    got = lower_median(daily, ["snapshot_date", "provider"], "blended_price_per_1m_tokens", "m").collect()
+    assert {(r["snapshot_date"], r["provider"]): r["m"] for r in got} == expected
     # One group spread over every partition: the whole table's lower median.
     one = histogram(daily.withColumn("g", F.lit(1)), ["g"], "blended_price_per_1m_tokens")
     values = sorted(r[0] for r in daily.select("blended_price_per_1m_tokens").collect())

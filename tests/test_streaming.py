@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.plans import history as hist
 from snapledger.plans import loading, marts
 from snapledger.session import new_work_dir
+from snapledger.sources.raw_table import read_raw
 from snapledger.streaming import history_stream, landing_stream
 from tests.rows import D, catalogue_days, envelope, files_rows, record
 
@@ -126,3 +127,16 @@ def test_quality_stream_updates_a_day(spark):
     landing_stream.landing_quality_stream(spark, f"{source}/*", ckpt, state).awaitTermination()
     row = landing_stream.quality_state(spark, state).first()
     assert row["file_count"] == 2 and row["duplicate_count"] == 1 and not row["passed"]
+
+
+def test_ingest_undoes_a_day_that_a_later_file_spoils(spark):
+    files = files_rows(spark, [(f"{name}-{day}", day, body) for day in D[:2]
+                               for name, body in (("good", envelope([record("a/m")])), ("late", "{"))])
+    source, state, ckpt, raw = (new_work_dir(spark, n) for n in ("src", "state", "ckpt", "raw"))
+    loading.load_days(spark, files_rows(spark, [("old", D[0], envelope([record("old/m")]))]), [D[0]], R, raw)
+    for name, status, models in (("good", "loaded", {"a/m"}), ("late", "invalid", {"old/m"})):
+        files.where(F.col("file_path").startswith(name)).coalesce(1).write.parquet(f"{source}/{name}")
+        landing_stream.incremental_ingest(spark, f"{source}/*", ckpt, state, raw, R).awaitTermination()
+        assert {r["status"] for r in landing_stream.ingest_report(spark, state).collect()} == {status}
+        assert {r["model_id"] for r in read_raw(spark, raw).collect()} == models
+        assert read_raw(spark, raw).count() == (2 if name == "good" else 1)
