@@ -13,6 +13,9 @@ returns a DataFrame that Spark computes in parallel:
 * ``toxicity``         toxicity scores
 * ``near_dedup``       near copies
 * ``substring_dedup``  passages repeated across documents
+* ``sequence_packing``  documents packed into training sequences
+* ``centroid_clustering``  k-means over embeddings
+* ``importance_resampling``  documents drawn by likeness to a target collection
 
 ``corpus_queries`` runs each of them over a folder of tables.
 """

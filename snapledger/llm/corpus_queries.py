@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from snapledger.llm import (
     byte_bpe,
+    centroid_clustering,
     decontamination,
     exact_dedup,
+    importance_resampling,
     language_id,
     license_scan,
     near_dedup,
     pii,
+    sequence_packing,
     substring_dedup,
     token_counts,
     toxicity,
@@ -23,6 +26,8 @@ from snapledger.llm import (
 
 #: Documents with more tokens than this don't fit one training sequence.
 SEQUENCE_TOKENS = 2048
+#: Tokens of a packed sequence, and the token behind each document in it.
+PACKED_TOKENS, END_TOKEN = 4096, 1
 #: Score from which a document counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -114,3 +119,26 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(count.alias(name) for name, count in counts.items()),
         F.sha2(pii.as_text("base"), 256).alias("base_sha256"), pii.as_text("spans").alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The training sequence and the place in it of each piece of a document, with a checksum of its tokens."""
+    documents = read(spark, folder, "documents")
+    pieces = sequence_packing.cut_documents(documents, token_counts.read_tokenizer(), END_TOKEN, PACKED_TOKENS)
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"))
+    return sequence_packing.pack(spark, pieces, PACKED_TOKENS)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of each embedding, with the distance to its centroid and the sums of distances."""
+    vectors = read(spark, folder, "embeddings")
+    vectors = vectors.select("vec_id", centroid_clustering.whole_components(F.col("embedding")).alias("components"))
+    found = centroid_clustering.cluster_vectors(spark, vectors, clusters=40, rounds=5, seed=2)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by their likeness to the benchmark; the others have no rank."""
+    return importance_resampling.draw_like_target(
+        spark, read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=10, seed=2024
+    )
