@@ -4,13 +4,13 @@
 one before it kept.  ``run`` writes the result of each stage as Parquet, so a lost executor never costs more
 than the stage at hand.
 
-Rows are told apart by id and text: rows without an id, or that repeat one with another text, are judged by
-themselves.  Extra columns are carried along.
+Stages judge rows, not ids: every stage that compares documents numbers its rows first, so rows that repeat an
+id or have none are told apart.  Of equal rows one stays.  Extra columns are carried along.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm import byte_bpe, decontamination, exact_dedup, language_id, near_dedup
@@ -18,52 +18,53 @@ from snapledger.llm.corpus_queries import read
 from snapledger.session import materialize
 
 
-def row_key(documents: DataFrame) -> Column:
-    """What tells a row from others: its id and a hash of its text."""
-    return F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_key"))
+def numbered(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Each whole document behind a number of its own, ``row``; written, so that the numbers stay."""
+    whole = F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document")
+    return materialize(documents.select(F.monotonically_increasing_id().alias("row"), whole), spark, "numbered")
 
 
-def keyed(documents: DataFrame) -> DataFrame:
-    """Texts with ``row_key`` as their id."""
-    return documents.select(row_key(documents).alias("doc_id"), documents["text"])
+def by_row(rows: DataFrame) -> DataFrame:
+    """Texts of numbered documents with the row's number as their id."""
+    return rows.select(F.col("row").alias("doc_id"), "document.text")
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Drop the rows whose key is listed in the column ``doc_id`` of ``rejected``."""
-    return documents.join(rejected.select("doc_id").distinct(), row_key(documents) == rejected["doc_id"], "left_anti")
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents except those whose number is a ``doc_id`` of ``rejected``."""
+    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").select("document.*")
 
 
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it."""
+    """Drop documents without any language (no text, or no letter in it), and fill in missing values of ``lang``."""
     model = language_id.train(documents, F.lit(True))
-    found = language_id.identify_language(keyed(documents), model)
-    return without(documents, found.where(F.col("lang_pred") == language_id.UNKNOWN)) if model.languages else documents
+    if not model.languages:
+        return documents
+    whole = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("doc_id"), "text")
+    found = language_id.identify_language(whole, model).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select("doc_id.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each text, comparing white space as equal."""
-    copies = exact_dedup.find_copies(spark, documents).where(~F.col("kept"))
-    same = (documents["doc_id"].eqNullSafe(copies["doc_id"])) & (
-        F.sha2(exact_dedup.normalized_text(documents["text"]), 256) == copies["text_sha256"]
-    )
-    return documents.join(copies, same, "left_anti")
+    """Keep the first row of each text, comparing white space as equal."""
+    rows = numbered(spark, documents)
+    return without(rows, exact_dedup.find_copies(spark, by_row(rows)).where(~F.col("kept")))
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares 0.8 of its runs of five words."""
-    groups = near_dedup.group_near_copies(spark, documents)
-    copies = groups.where(~F.col("kept")).select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    rows = numbered(spark, documents)
+    return without(rows, near_dedup.group_near_copies(spark, by_row(rows)).where(~F.col("kept")))
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in the benchmark."""
-    found = decontamination.find_benchmark_passages(spark, keyed(documents), read(spark, folder, "benchmark"))
-    return without(documents, found.where(decontamination.is_contaminated()))
+    rows = numbered(spark, documents)
+    found = decontamination.find_benchmark_passages(spark, by_row(rows), read(spark, folder, "benchmark"))
+    return without(rows, found.where(decontamination.is_contaminated()))
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` of the byte-level BPE."""
+    """Replace ``text`` by ``token_ids`` of the byte-level BPE; a column of that name in the input is replaced, too."""
     others = F.struct(*(F.col(f"`{name}`") for name in documents.columns if name not in ("text", "token_ids")))
     encoded = byte_bpe.encode_documents(documents.select(others.alias("doc_id"), "text"), byte_bpe.read_vocabulary())
     return encoded.select("doc_id.*", "token_ids")
