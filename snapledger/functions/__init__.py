@@ -11,7 +11,7 @@ from snapledger.functions.casts import (
     safe_decimal,
     safe_ymd_date,
 )
-from snapledger.functions.json_fields import json_scalar_text, json_string_array, parse_record
+from snapledger.functions.json_fields import json_integer_text, json_loose_text, json_scalar_text, json_string_array
 from snapledger.functions.keys import composite_key, provider_of
 from snapledger.functions.pricing import (
     blended_price,
@@ -29,9 +29,10 @@ __all__ = [
     "epoch_seconds_to_timestamp",
     "is_free_pricing",
     "is_variable_pricing",
+    "json_integer_text",
+    "json_loose_text",
     "json_scalar_text",
     "json_string_array",
-    "parse_record",
     "percent_change",
     "per_million",
     "provider_of",

@@ -5,56 +5,47 @@ field is read from it by path.  VARIANT keeps decimal numbers exactly as
 written, so a price given as an unquoted number is not rounded through a
 double.  A field's *scalar text* is its value as text when it is a string,
 number or boolean; a missing field, a JSON null, an object or an array gives
-NULL.
+NULL.  Each function takes and returns SQL text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+# Variant types of a JSON number written without fraction or exponent.
+_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
-def parse_record(text: Column | str) -> Column:
-    """Parse JSON text into a VARIANT; invalid JSON gives NULL."""
-    return F.try_parse_json(text)
 
+def _node_kind(record: str, path: str) -> str:
+    return f"schema_of_variant(try_variant_get({record}, '{path}', 'variant'))"
 
-def _node_kind(record: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(record, path, "variant"))
 
+def json_loose_text(record: str, path: str) -> str:
+    """Text at ``path`` without the container test.
 
-def json_scalar_text(record: Column, path: str) -> Column:
-    """Scalar text at ``path`` of a VARIANT record; NULL for objects and arrays."""
-    kind = _node_kind(record, path)
-    is_container = kind.startswith("OBJECT") | kind.startswith("ARRAY")
-    return F.when(~is_container, F.try_variant_get(record, path, "string"))
+    Use only where the caller's own parsing rejects object or array text
+    anyway (numbers, dates, booleans), which saves the type probe.
+    """
+    return f"try_variant_get({record}, '{path}', 'string')"
 
 
-# Variant types of a JSON number written without fraction or exponent.
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+def json_scalar_text(record: str, path: str) -> str:
+    """Scalar text at ``path`` of a VARIANT record; NULL for objects and arrays."""
+    return f"case when {_node_kind(record, path)} not rlike '^(OBJECT|ARRAY)' then {json_loose_text(record, path)} end"
 
 
-def json_integer_text(record: Column, path: str) -> Column:
+def json_integer_text(record: str, path: str) -> str:
     """Text at ``path`` when the node is a string or a JSON integer.
 
     VARIANT stores ``8192.0`` as an integral decimal, so the node's type,
     not its text, tells a written fraction or exponent apart; such numbers
     are not integers and give NULL.
     """
-    kind = _node_kind(record, path)
-    ok = kind.isin("STRING", *_INTEGER_KINDS)
-    return F.when(ok, F.try_variant_get(record, path, "string"))
+    kinds = ", ".join(f"'{kind}'" for kind in ("STRING", *_INTEGER_KINDS))
+    return f"case when {_node_kind(record, path)} in ({kinds}) then {json_loose_text(record, path)} end"
 
 
-def json_loose_text(record: Column, path: str) -> Column:
-    """Text at ``path`` without the container test.
+def json_string_array(record: str, path: str) -> str:
+    """An array of strings at ``path``; NULL if the node is not an array.
 
-    Use only where the caller's own parsing rejects object or array text
-    anyway (numbers, dates, booleans), which saves the type probe.
+    Elements that are no strings appear as their JSON text, a JSON null as NULL.
     """
-    return F.try_variant_get(record, path, "string")
-
-
-def json_string_array(record: Column, path: str) -> Column:
-    """An array of strings at ``path``; NULL if the node is not an array."""
-    return F.try_variant_get(record, path, "array<string>")
+    return f"try_variant_get({record}, '{path}', 'array<string>')"

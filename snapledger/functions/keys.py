@@ -16,6 +16,6 @@ def composite_key(*parts: Column) -> Column:
     return F.concat(*pieces)
 
 
-def provider_of(model_id: Column) -> Column:
-    """The text before the first '/', or the whole id when it has none."""
-    return F.substring_index(model_id, "/", 1)
+def provider_of(model_id: str) -> str:
+    """SQL text: what stands before the first '/', or the whole id when it has none."""
+    return f"substring_index({model_id}, '/', 1)"

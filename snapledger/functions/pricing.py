@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapledger.functions.casts import scaled_decimal
+
 PRICE_TYPE = "decimal(18,6)"
 PCT_TYPE = "decimal(27,2)"
 
@@ -23,20 +25,23 @@ CHANGE_TYPES = (
 )
 
 
-def per_million(per_token: Column) -> Column:
-    """Price per token x 1,000,000 rounded to 6 decimals; NULL when negative or unknown."""
-    scaled = F.round(per_token * F.lit(1000000), 6)
-    return F.when(per_token >= 0, scaled).cast(PRICE_TYPE)
+def per_million(text: str, per_token: str) -> str:
+    """SQL text: price per token x 1,000,000 rounded to 6 decimals; NULL when negative or unknown.
+
+    ``text`` is the price as sent and ``per_token`` its ``safe_decimal``.  The text is scaled, not the decimal,
+    so that digits beyond the decimal's scale are not rounded twice.
+    """
+    return f"case when {per_token} >= 0 then {scaled_decimal(text, 6, PRICE_TYPE)} end"
 
 
-def is_variable_pricing(prompt: Column, completion: Column) -> Column:
-    """True when either per-token price is negative; never NULL."""
-    return F.coalesce((prompt < 0) | (completion < 0), F.lit(False))
+def is_variable_pricing(prompt: str, completion: str) -> str:
+    """SQL text: true when either per-token price is negative; never NULL."""
+    return f"coalesce({prompt} < 0 or {completion} < 0, false)"
 
 
-def is_free_pricing(prompt: Column, completion: Column) -> Column:
-    """True when both unrounded per-token prices are exactly zero; never NULL."""
-    return F.coalesce((prompt == 0) & (completion == 0), F.lit(False))
+def is_free_pricing(prompt: str, completion: str) -> str:
+    """SQL text: true when both unrounded per-token prices are exactly zero; never NULL."""
+    return f"coalesce({prompt} = 0 and {completion} = 0, false)"
 
 
 def blended_price(input_price: Column, output_price: Column,

@@ -8,17 +8,16 @@ keeps every raw row, repeats included, so the quality checks can see them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from snapledger.functions import (
-    composite_key,
     epoch_seconds_to_timestamp,
     is_free_pricing,
     is_variable_pricing,
+    json_integer_text,
+    json_loose_text,
     json_scalar_text,
     json_string_array,
-    parse_record,
     per_million,
     provider_of,
     safe_bigint,
@@ -26,7 +25,6 @@ from snapledger.functions import (
     safe_decimal,
     safe_ymd_date,
 )
-from snapledger.functions.json_fields import json_integer_text, json_loose_text
 from snapledger.session import let_last_key_win
 
 RAW_COLUMNS = ("snapshot_date", "model_id", "raw_json", "source_file", "loaded_at")
@@ -53,10 +51,57 @@ TRACKED_COLUMNS = (
 )
 
 
-def _prices(record: Column) -> tuple[Column, Column]:
-    prompt = safe_decimal(json_loose_text(record, "$.pricing.prompt"))
-    completion = safe_decimal(json_loose_text(record, "$.pricing.completion"))
-    return prompt, completion
+# Staging in three steps of named SQL expressions; each may use the names of the steps before it.
+_PARSED = {"_rec": "try_parse_json(raw_json)"}
+_PRICES = {
+    "_prompt_text": json_scalar_text("_rec", "$.pricing.prompt"),
+    "_completion_text": json_scalar_text("_rec", "$.pricing.completion"),
+}
+_PER_TOKEN = {"_prompt": safe_decimal("_prompt_text"), "_completion": safe_decimal("_completion_text")}
+_CLEAN_PRICES = {
+    "input_price_per_1m_tokens": per_million("_prompt_text", "_prompt"),
+    "output_price_per_1m_tokens": per_million("_completion_text", "_completion"),
+    "is_variable_pricing": is_variable_pricing("_prompt", "_completion"),
+    "is_free": is_free_pricing("_prompt", "_completion"),
+}
+_STAGING = {
+    "model_snapshot_id": "concat(model_id, '|', cast(snapshot_date as string))",
+    "snapshot_date": "snapshot_date",
+    "model_id": "model_id",
+    "provider": provider_of("model_id"),
+    "model_name": json_scalar_text("_rec", "$.name"),
+    "model_created_at": epoch_seconds_to_timestamp(json_integer_text("_rec", "$.created")),
+    "knowledge_cutoff": safe_ymd_date(json_loose_text("_rec", "$.knowledge_cutoff")),
+    "context_length": safe_bigint(json_integer_text("_rec", "$.context_length")),
+    "max_completion_tokens": safe_bigint(json_integer_text("_rec", "$.top_provider.max_completion_tokens")),
+    "modality": json_scalar_text("_rec", "$.architecture.modality"),
+    "input_modalities": json_string_array("_rec", "$.architecture.input_modalities"),
+    "output_modalities": json_string_array("_rec", "$.architecture.output_modalities"),
+    "tokenizer": json_scalar_text("_rec", "$.architecture.tokenizer"),
+    "is_moderated": safe_boolean(json_loose_text("_rec", "$.top_provider.is_moderated")),
+    "loaded_at": "loaded_at",
+    **_CLEAN_PRICES,
+}
+
+
+def _named(expressions: dict[str, str]) -> list[str]:
+    return [f"{expression} as {name}" for name, expression in expressions.items()]
+
+
+def staging_view_text(raw: str) -> str:
+    """SQL text of ``stage_models`` over the table, path or subquery ``raw``."""
+    query = raw
+    for step in (_PARSED, _PRICES, _PER_TOKEN):
+        query = f"(select *, {', '.join(_named(step))} from {query})"
+    return f"select {', '.join(_named(_STAGING))} from {query}"
+
+
+def _with_prices(raw: DataFrame) -> DataFrame:
+    """Add the parsed record and the prices per token."""
+    let_last_key_win(raw.sparkSession)
+    for step in (_PARSED, _PRICES, _PER_TOKEN):
+        raw = raw.selectExpr("*", *_named(step))
+    return raw
 
 
 def stage_models(raw: DataFrame, keep_record: bool = False, record_key: bool = False) -> DataFrame:
@@ -67,66 +112,16 @@ def stage_models(raw: DataFrame, keep_record: bool = False, record_key: bool = F
     ``_record_hash`` (xxhash64 of the text) and ``_record_len`` (its length),
     which tell repeated rows of a day apart without carrying the text.
     """
-    let_last_key_win(raw.sparkSession)
-    rec = F.col("_rec")
-    prompt, completion = _prices(rec)
     extra = ["raw_json"] if keep_record else []
     if record_key:
-        raw = raw.withColumns({
-            "_record_hash": F.xxhash64("raw_json"),
-            "_record_len": F.length("raw_json").cast("bigint"),
-        })
-        extra = extra + ["_record_hash", "_record_len"]
-    parsed = raw.select(
-        "snapshot_date", "model_id", "loaded_at", *extra,
-        parse_record(F.col("raw_json")).alias("_rec"),
-    ).select(
-        "snapshot_date", "model_id", "loaded_at", *extra, rec,
-        prompt.alias("_prompt"), completion.alias("_completion"),
-    )
-    p, c = F.col("_prompt"), F.col("_completion")
-    return parsed.select(
-        composite_key(F.col("model_id"), F.col("snapshot_date")).alias("model_snapshot_id"),
-        "snapshot_date",
-        "model_id",
-        provider_of(F.col("model_id")).alias("provider"),
-        json_scalar_text(rec, "$.name").alias("model_name"),
-        epoch_seconds_to_timestamp(json_integer_text(rec, "$.created")).alias("model_created_at"),
-        safe_ymd_date(json_loose_text(rec, "$.knowledge_cutoff")).alias("knowledge_cutoff"),
-        safe_bigint(json_integer_text(rec, "$.context_length")).alias("context_length"),
-        safe_bigint(json_integer_text(rec, "$.top_provider.max_completion_tokens"))
-        .alias("max_completion_tokens"),
-        json_scalar_text(rec, "$.architecture.modality").alias("modality"),
-        json_string_array(rec, "$.architecture.input_modalities").alias("input_modalities"),
-        json_string_array(rec, "$.architecture.output_modalities").alias("output_modalities"),
-        json_scalar_text(rec, "$.architecture.tokenizer").alias("tokenizer"),
-        safe_boolean(json_loose_text(rec, "$.top_provider.is_moderated")).alias("is_moderated"),
-        "loaded_at",
-        per_million(p).alias("input_price_per_1m_tokens"),
-        per_million(c).alias("output_price_per_1m_tokens"),
-        is_variable_pricing(p, c).alias("is_variable_pricing"),
-        is_free_pricing(p, c).alias("is_free"),
-        *extra,
-    )
+        extra += ["xxhash64(raw_json) as _record_hash", "cast(length(raw_json) as bigint) as _record_len"]
+    return _with_prices(raw).selectExpr(*_named(_STAGING), *extra)
 
 
 def normalize_prices(raw: DataFrame) -> DataFrame:
     """Raw per-token price text beside the exact per-million prices and flags."""
-    let_last_key_win(raw.sparkSession)
-    rec = F.col("_rec")
-    with_rec = raw.select("snapshot_date", "model_id", parse_record(F.col("raw_json")).alias("_rec"))
-    texts = with_rec.select(
-        "snapshot_date", "model_id",
-        json_scalar_text(rec, "$.pricing.prompt").alias("prompt_text"),
-        json_scalar_text(rec, "$.pricing.completion").alias("completion_text"),
-    )
-    p, c = safe_decimal(F.col("prompt_text")), safe_decimal(F.col("completion_text"))
-    return texts.select(
-        "snapshot_date", "model_id", "prompt_text", "completion_text",
-        per_million(p).alias("input_price_per_1m_tokens"),
-        per_million(c).alias("output_price_per_1m_tokens"),
-        is_variable_pricing(p, c).alias("is_variable_pricing"),
-        is_free_pricing(p, c).alias("is_free"),
+    return _with_prices(raw.select("snapshot_date", "model_id", "raw_json")).selectExpr(
+        "snapshot_date", "model_id", "_prompt_text as prompt_text", "_completion_text as completion_text", *_named(_CLEAN_PRICES)
     )
 
 

@@ -24,6 +24,8 @@ from snapledger.session import let_last_key_win
 ENVELOPE_PROBLEMS = ("invalid_json", "not_object", "no_data", "data_not_list")
 # Fewest records a day's snapshot may hold before it is rejected.
 MIN_RECORDS_PER_DAY = 50
+# Bodies up to this size surely fit one VARIANT.
+WHOLE_BYTES = 16 << 20
 
 
 class MissingLandingDays(ValueError):
@@ -71,30 +73,52 @@ def read_landing_folder(spark: SparkSession, root: str, first_day=None, last_day
     return files.join(wanted, "file_path", "left_semi")
 
 
+def _whole_envelope(body: Column) -> Column:
+    """Problem and records of a body that is parsed in one go.
+
+    The body is put into a list with its own checksum behind it.  Unless the body is exactly one JSON value,
+    the list can't be parsed or the checksum isn't its second element.
+    """
+    mark = F.md5(body)
+    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
+    kind = F.schema_of_variant(F.try_variant_get(both, "$[0]", "variant"))
+    data = F.schema_of_variant(F.try_variant_get(both, "$[0].data", "variant"))
+    problem = (
+        F.when(~F.coalesce(F.try_variant_get(both, "$[1]", "string") == mark, F.lit(False)), ENVELOPE_PROBLEMS[0])
+        .when(~kind.startswith("OBJECT"), ENVELOPE_PROBLEMS[1])
+        .when(F.coalesce(data == "VOID", F.lit(True)), ENVELOPE_PROBLEMS[2])
+        .when(~data.startswith("ARRAY"), ENVELOPE_PROBLEMS[3])
+    )
+    return F.struct(problem.alias("problem"), F.try_variant_get(both, "$[0].data", "array<variant>").alias("records"))
+
+
+def _envelope_by_record(body: Column) -> Column:
+    """The same for a body of any size, from which each record is parsed by itself, as strictly."""
+    mark, strict = F.md5(body), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    both = F.from_json(F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')),
+                       "array<struct<data: array<variant>, end: string>>", strict)
+    records, data = F.get(both, F.lit(0))["data"], F.get_json_object(body, "$.data")
+    is_one = F.coalesce(F.get(both, F.lit(1))["end"] == mark, F.lit(False))
+    other = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "$[1]") == mark
+    problem = (
+        F.when(~body.rlike(r"^\s*\{") & other, ENVELOPE_PROBLEMS[1])
+        .when(~is_one | (records.isNull() & (data.startswith("[") | F.get_json_object(body, "$").isNull())), ENVELOPE_PROBLEMS[0])
+        .when(data.isNull(), ENVELOPE_PROBLEMS[2])
+        .when(records.isNull(), ENVELOPE_PROBLEMS[3])
+    )
+    return F.struct(problem.alias("problem"), records.alias("records"))
+
+
 def parse_envelopes(files: DataFrame) -> DataFrame:
     """Files with their envelope problem (NULL if valid) and record list.
 
-    A body too large for one VARIANT is split into the texts of its records first; unquoted numbers with
-    more than 17 digits are rounded there.
+    A body of more than ``WHOLE_BYTES`` may not fit one VARIANT, so its records are parsed one by one.
     """
     let_last_key_win(files.sparkSession)
-    parsed = files.withColumn("_doc", F.try_parse_json("body"))
-    doc, body = F.col("_doc"), F.col("body")
-    data_node = F.variant_get(doc, "$.data", "variant")
-    has_data = F.when(doc.isNotNull(), data_node.isNotNull() & ~F.is_variant_null(data_node)).otherwise(
-        F.get_json_object(body, "$.data").isNotNull())
-    texts = F.from_json(body, "data array<string>")["data"]
-    records = F.when(doc.isNotNull(), F.try_variant_get(doc, "$.data", "array<variant>")).otherwise(
-        F.transform(texts, F.try_parse_json))
-    # in a list with a last element behind it, a body that is more than one value moves that element
-    single = F.get_json_object(F.concat(F.lit("["), body, F.lit(',"end"]')), "$[1]") == "end"
-    problem = (
-        F.when(~F.coalesce(single, F.lit(False)), F.lit("invalid_json"))
-        .when(~body.rlike(r"^\s*\{"), F.lit("not_object"))
-        .when(~has_data, F.lit("no_data"))
-        .when(F.col("_records").isNull(), F.lit("data_not_list"))
-    )
-    return parsed.withColumn("_records", records).withColumn("envelope_problem", problem).drop("_doc")
+    body = F.col("body")
+    parsed = F.when(F.octet_length(body) <= WHOLE_BYTES, _whole_envelope(body)).otherwise(_envelope_by_record(body))
+    return files.withColumn("_parsed", parsed).withColumns(
+        {"_records": F.col("_parsed.records"), "envelope_problem": F.col("_parsed.problem")}).drop("_parsed")
 
 
 def envelope_records(files: DataFrame) -> DataFrame:
@@ -111,7 +135,7 @@ def envelope_records(files: DataFrame) -> DataFrame:
     return rec.select(
         "snapshot_date", "source_file", "landed_at",
         F.col("record_index").cast("bigint").alias("record_index"),
-        json_scalar_text(F.col("_record"), "$.id").alias("model_id"),
+        F.expr(json_scalar_text("_record", "$.id")).alias("model_id"),
         F.to_json(F.col("_record")).alias("raw_json"),
         "_record",
     )

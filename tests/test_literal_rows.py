@@ -11,7 +11,8 @@ from snapledger.plans import catalog_queries, checks, marts, reports
 from snapledger.plans.history import model_price_history, resolve_day_rows
 from snapledger.plans.loading import load_landing_folder
 from snapledger.plans.staging import stage_models
-from snapledger.sources.landing import MissingLandingDays, check_envelope
+from snapledger.sources import landing
+from snapledger.sources.landing import MissingLandingDays, check_envelope, envelope_records
 from snapledger.sources.raw_table import create_raw_table, read_raw
 from tests.compare import data_dir
 from tests.rows import D, envelope, files_rows, raw_rows, record
@@ -22,17 +23,23 @@ from tests.rows import D, envelope, files_rows, raw_rows, record
     ("1e-25", None, Decimal("1e-24")), ("-1e-30", None, Decimal("-1e-24")), ("0e5", None, Decimal(0)), ("n/a", None, None),
 ])
 def test_casts_are_exact(spark, text, number, price):
-    row = spark.createDataFrame([(text,)], "t string").select(safe_bigint(F.col("t")), safe_decimal(F.col("t"))).first()
+    row = spark.createDataFrame([(text,)], "t string").selectExpr(safe_bigint("t"), safe_decimal("t")).first()
     assert tuple(row) == (number, price)
 
 
-def test_envelopes_hold_one_json_value(spark):
+def test_envelopes_hold_one_json_value(spark, monkeypatch):
     day = dt.date(2026, 9, 1)
     bodies = {"good": '{"data": []}', "tail": '{"data": []} xyz', "two": '{"data": []} {"data": []}',
-              "comma": '{"data": []}, 1', "list": "[1]", "cut": '{"data": [', "repeated key": '{"data": [{"id": "a", "id": "b"}]}'}
-    found = check_envelope(files_rows(spark, [(name, day, body) for name, body in bodies.items()]))
-    assert {r["file_path"]: r["problem"] for r in found.collect()} == {
-        "tail": "invalid_json", "two": "invalid_json", "comma": "invalid_json", "list": "not_object", "cut": "invalid_json"}
+              "comma": '{"data": []}, 1', "end": '{"data": []},"end"', "bracket": '{"data": []}] x', "quotes": "{'data': [{'id': 'a'}]}",
+              "line break": '{"data": ["a\nb"]}', "not a number": '{"data": [NaN]}', "object": '{"data": {}}', "null": '{"data": null}', "list": "[1]", "cut": '{"data": [', "repeated key": '{"data": [{"id": "a", "id": "b"}]}'}
+    files = files_rows(spark, [(name, day, body) for name, body in bodies.items()])
+    invalid = ("tail", "two", "comma", "end", "bracket", "quotes", "line break", "not a number", "cut")
+    problems = {**dict.fromkeys(invalid, "invalid_json"), "list": "not_object", "object": "data_not_list", "null": "no_data"}
+    assert {r["file_path"]: r["problem"] for r in check_envelope(files).collect()} == problems
+    records = sorted(map(tuple, envelope_records(files).select("source_file", "raw_json").collect()))
+    monkeypatch.setattr(landing, "WHOLE_BYTES", 0)  # as for bodies too large to be parsed in one go
+    assert {r["file_path"]: r["problem"] for r in check_envelope(files).collect()} == problems
+    assert sorted(map(tuple, envelope_records(files).select("source_file", "raw_json").collect())) == records
 
 
 def test_last_value_of_a_repeated_key_counts(spark):

@@ -36,6 +36,8 @@ def _one(spark, record):
     ("0.0000000000005", "0", Decimal("0.000001"), Decimal("0"), False, False),
     ("n/a", "0", None, Decimal("0"), False, False),
     ("1000000", "0.5", None, Decimal("500000"), False, False),
+    ("0.0000000000004999999999999999999999999999", "0", Decimal("0"), Decimal("0"), False, False),
+    ("4999999999999999999999999999.9e-40", "1e-30", Decimal("0"), Decimal("0"), False, False),
     ("0.0000001234565", "0", Decimal("0.123457"), Decimal("0"), False, False),
 ])
 def test_prices(spark, prompt, completion, inp, out, variable, free):
