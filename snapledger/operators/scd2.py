@@ -87,11 +87,11 @@ def apply_snapshot(history: DataFrame, day_rows: DataFrame, day, key: str,
     closed = undone.where(F.col("valid_to").isNotNull())
     open_ = undone.where(F.col("valid_to").isNull())
 
-    day_side = day_rows.select(key, *[F.col(c).alias(f"_d_{c}") for c in value_cols if c != date_col])
+    day_side = day_rows.select(key, *[F.col(c).alias(f"_d_{c}") for c in value_cols if c != date_col], F.lit(True).alias("_listed"))
     o = open_.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
-    joined = o.join(day_side, F.col(f"_o_{key}") == F.col(key), "full_outer")
-    has_old = F.col(f"_o_{key}").isNotNull()
-    has_new = F.col(key).isNotNull()
+    joined = o.join(day_side, F.col(f"_o_{key}").eqNullSafe(F.col(key)), "full_outer")  # NULL is a key like others
+    has_old = F.col("_o_valid_from").isNotNull()
+    has_new = F.col("_listed").isNotNull()
     equal = _same(tracked, "_o_", "_d_")
 
     keep_old = joined.where(has_old).select(

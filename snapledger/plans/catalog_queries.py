@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.plans import checks, history, jobs, loading, marts, reports
+from snapledger.plans import checks, history, jobs, live_views, loading, marts, reports, stored_tables
 from snapledger.plans.staging import normalize_prices as _normalize_prices
 from snapledger.plans.staging import stage_models as _stage_models
 from snapledger.session import new_work_dir, read_table
@@ -455,3 +455,25 @@ def daily_catalog_run(spark: SparkSession, folder: str) -> DataFrame:
 def catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.catch_up_runs(spark, landing_files(spark, folder), _working_raw_table(spark, folder),
                               new_work_dir(spark, "landing"), new_work_dir(spark, "marts"))
+
+
+def advance_catalog_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the stored tables over the raw table, then move them forward by every newer landed day.
+
+    Returns the stored dimension after the last day; the run time is the last arrival.
+    """
+    files, root = landing_files(spark, folder), new_work_dir(spark, "stored")
+    stored_tables.build_stored_tables(spark, raw_table(spark, folder), root)
+    run_time = files.agg(F.max("landed_at")).first()[0]
+    stored_tables.advance_catalog(spark, files, run_time, _working_raw_table(spark, folder), root)
+    return stored_tables.read_stored(spark, root, "dimension")
+
+
+def live_catalog_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Define the live views, load the newest landed day, and read the latest catalogue from its view."""
+    path = _working_raw_table(spark, folder)
+    name = "live_latest_" + path.rsplit("/", 1)[-1]
+    live_views.define_live_views(spark, path, staging=name.replace("latest", "staging"), latest=name)
+    day, run_time = _newest_landed_day(spark, folder)
+    loading.load_raw_day(spark, landing_files(spark, folder), day, run_time, path)
+    return spark.table(name)

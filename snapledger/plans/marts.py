@@ -89,9 +89,9 @@ def model_dimension(day_rows: DataFrame, history: DataFrame) -> DataFrame:
         F.min("snapshot_date").alias("first_seen_date"),
         F.max("snapshot_date").alias("last_seen_date"),
     )
-    versions = history.groupBy("model_id").agg(F.count(F.lit(1)).alias("price_version_count"))
+    versions = history.groupBy(F.col("model_id").alias("_id")).agg(F.count(F.lit(1)).alias("price_version_count"))
     newest = newest_date(day_rows)
-    dim = per_model.join(versions, "model_id", "left").select(
+    dim = per_model.join(versions, F.col("model_id").eqNullSafe(F.col("_id")), "left").select(
         "model_id",
         *[F.col(f"_latest.{c}").alias(c) for c in attrs],
         "first_seen_date",
@@ -193,6 +193,11 @@ def price_change_fact(history: DataFrame) -> DataFrame:
         prev["is_variable_pricing"].alias("_old_var"),
         F.col("is_variable_pricing").alias("_new_var"),
     ).where(F.col("version_number") > 1)
+    return change_rows(v)
+
+
+def change_rows(v: DataFrame) -> DataFrame:
+    """Rows of the price change fact from versions that carry the old values of the one before."""
     in_diff = F.coalesce(F.col("new_input_price") - F.col("old_input_price"), F.lit(0))
     out_diff = F.coalesce(F.col("new_output_price") - F.col("old_output_price"), F.lit(0))
     return v.select(
