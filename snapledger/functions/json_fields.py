@@ -14,6 +14,16 @@ from __future__ import annotations
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def parse_single(text: str) -> str:
+    """A text as VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser alone would ignore what follows a value.  So the text is put into a list with its own checksum
+    behind it: unless it is one value, the list can't be parsed or the checksum isn't its second element.
+    """
+    both = f"try_parse_json(concat('[', {text}, ',\"', md5({text}), '\"]'))"
+    return f"case when try_variant_get({both}, '$[1]', 'string') = md5({text}) then variant_get({both}, '$[0]', 'variant') end"
+
+
 def _node_kind(record: str, path: str) -> str:
     return f"schema_of_variant(try_variant_get({record}, '{path}', 'variant'))"
 

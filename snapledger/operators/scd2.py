@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.operators.asof import last_event_before
 from snapledger.operators.calendar import loaded_calendar
 
 
@@ -109,16 +110,12 @@ def apply_snapshot(history: DataFrame, day_rows: DataFrame, day, key: str,
 
 def version_at(history: DataFrame, probes: DataFrame, key: str, probe_date: str,
                history_cols: Sequence[str]) -> DataFrame:
-    """Left join each probe to the key's version valid on ``probe_date`` (as-of join).
+    """Each probe with the key's version valid on ``probe_date``, if any.
 
-    The equi-join on the key carries a residual interval condition; at most
-    one version matches because a key's intervals never overlap.  History
-    columns are returned with a ``v_`` prefix.
+    The last version that began by then is the only candidate, because a key's intervals never overlap.
+    History columns are returned with a ``v_`` prefix.
     """
-    h = history.select(F.col(key).alias("_h_key"), *[F.col(c).alias(f"v_{c}") for c in history_cols])
-    cond = (
-        (F.col(key) == F.col("_h_key"))
-        & (F.col("v_valid_from") <= F.col(probe_date))
-        & (F.col("v_valid_to").isNull() | (F.col(probe_date) < F.col("v_valid_to")))
-    )
-    return probes.join(h, cond, "left").drop("_h_key")
+    versions = history.select(key, *history_cols)
+    found = last_event_before(history.sparkSession, probes, versions, key, probe_date, "valid_from", "_version")
+    valid = F.col("_version.valid_to").isNull() | (F.col(probe_date) < F.col("_version.valid_to"))
+    return found.select(*probes.columns, *[F.when(valid, F.col(f"_version.{c}")).alias(f"v_{c}") for c in history_cols])

@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.json_structure import field_types
 from snapledger.plans import checks, history, jobs, live_views, loading, marts, reports, stored_tables
 from snapledger.plans.staging import normalize_prices as _normalize_prices
 from snapledger.plans.staging import stage_models as _stage_models
@@ -120,6 +121,11 @@ def first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return marts.first_last_seen(raw_table(spark, folder))
 
 
+def record_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field that records have carried, with its JSON types and when they occurred."""
+    return field_types(spark, raw_table(spark, folder), "raw_json", "snapshot_date")
+
+
 # ---------------------------------------------------------------- history
 def model_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.write_history(spark, _history(spark, folder))
@@ -358,9 +364,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing
 def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of the newest landed day (every day of a range must have files)."""
-    day, _ = _newest_landed_day(spark, folder)
-    return landing.landing_scan(landing_files(spark, folder), day, day)
+    """The files of the newest run of landed days without a gap."""
+    files = landing_files(spark, folder)
+    days = {r[0] for r in files.select("snapshot_date").distinct().collect()}
+    first = last = max(days)
+    while first - dt.timedelta(days=1) in days:
+        first -= dt.timedelta(days=1)
+    return landing.landing_scan(files, first, last)
 
 
 def envelope_explode(spark: SparkSession, folder: str) -> DataFrame:

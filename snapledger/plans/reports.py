@@ -202,8 +202,6 @@ def price_as_of(lookups: DataFrame, history: DataFrame) -> DataFrame:
     """Answer each distinct lookup with the model's version valid on its date.
 
     Copies of a lookup share its id, so deduplicating on the id is exact.
-    A model requested by a third of all lookups is a skewed join key; the
-    adaptive planner splits it (``spark.sql.adaptive.skewJoin.enabled``).
     """
     probes = lookups.dropDuplicates(["lookup_id"]).select("lookup_id", "model_id", "as_of_date")
     cols = ["valid_from", "valid_to", "input_price_per_1m_tokens", "output_price_per_1m_tokens",

@@ -18,7 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.json_fields import json_scalar_text
+from snapledger.functions.json_fields import json_scalar_text, parse_single
 from snapledger.session import let_last_key_win
 
 ENVELOPE_PROBLEMS = ("invalid_json", "not_object", "no_data", "data_not_list")
@@ -41,8 +41,8 @@ def calendar_days(first_day, last_day) -> list[dt.date]:
     return [a + dt.timedelta(days=i) for i in range((b - a).days + 1)]
 
 
-def landing_scan(files: DataFrame, first_day, last_day) -> DataFrame:
-    """Landed files of days ``first_day``..``last_day`` with their paths, bodies unchanged.
+def files_of_days(files: DataFrame, first_day, last_day) -> DataFrame:
+    """Landed files of days ``first_day``..``last_day``.
 
     Fails with ``MissingLandingDays`` naming every requested day without a file.
     """
@@ -52,44 +52,40 @@ def landing_scan(files: DataFrame, first_day, last_day) -> DataFrame:
     missing = [d for d in calendar_days(first_day, last_day) if d not in present]
     if missing:
         raise MissingLandingDays("no landed file for " + ", ".join(d.isoformat() for d in missing))
-    return in_range.select("file_path", "snapshot_date", "body")
+    return in_range
+
+
+def landing_scan(files: DataFrame, first_day, last_day) -> DataFrame:
+    """Paths and unchanged bodies of the landed files of a range of days, each of which must have one."""
+    return files_of_days(files, first_day, last_day).select("file_path", "snapshot_date", "body")
 
 
 def read_landing_folder(spark: SparkSession, root: str, first_day=None, last_day=None) -> DataFrame:
     """Landed JSON files in the ``snapshot_date=YYYY-MM-DD`` folders below ``root``, one row per file.
 
     ``file_path`` is the path below ``root`` and ``landed_at`` the file's modification time.  With
-    ``first_day`` and ``last_day`` only those days are read, and a day without a file is an error.
+    ``first_day`` and ``last_day`` only the folders of those days are read, and a day without a file is an error.
     """
     below = re.sub(r"^\w+:(//[^/]*)?", "", root).rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    path = F.substring_index("path", below, -1)
-    day = F.try_to_date(F.regexp_extract(path, r"(?:^|/)snapshot_date=([^/]+)/", 1), "yyyy-MM-dd")
-    files = found.select(path.alias("file_path"), day.alias("snapshot_date"), F.col("modificationTime").alias("landed_at"),
-                         F.col("content").cast("string").alias("body")).where("snapshot_date is not null")
-    if first_day is None and last_day is None:
-        return files
-    wanted = landing_scan(files, first_day, last_day).select("file_path")
-    return files.join(wanted, "file_path", "left_semi")
-
-
-def _whole_envelope(body: Column) -> Column:
-    """Problem and records of a body that is parsed in one go.
-
-    The body is put into a list with its own checksum behind it.  Unless the body is exactly one JSON value,
-    the list can't be parsed or the checksum isn't its second element.
-    """
-    mark = F.md5(body)
-    both = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')))
-    kind = F.schema_of_variant(F.try_variant_get(both, "$[0]", "variant"))
-    data = F.schema_of_variant(F.try_variant_get(both, "$[0].data", "variant"))
+    found = spark.read.format("binaryFile").load(root)
+    day = F.col("snapshot_date").cast("string").try_cast("date")
+    files = found.where(day.isNotNull()).select(
+        F.substring_index("path", below, -1).alias("file_path"), day.alias("snapshot_date"),
+        F.col("modificationTime").alias("landed_at"), F.col("content").cast("string").alias("body"))
+    return files if first_day is None and last_day is None else files_of_days(files, first_day, last_day)
+
+
+def _whole_envelope(body: str) -> Column:
+    """Problem and records of a body that is parsed in one go."""
+    doc = F.expr(parse_single(body))
+    kind, data = F.schema_of_variant(doc), F.schema_of_variant(F.try_variant_get(doc, "$.data", "variant"))
     problem = (
-        F.when(~F.coalesce(F.try_variant_get(both, "$[1]", "string") == mark, F.lit(False)), ENVELOPE_PROBLEMS[0])
+        F.when(doc.isNull(), ENVELOPE_PROBLEMS[0])
         .when(~kind.startswith("OBJECT"), ENVELOPE_PROBLEMS[1])
         .when(F.coalesce(data == "VOID", F.lit(True)), ENVELOPE_PROBLEMS[2])
         .when(~data.startswith("ARRAY"), ENVELOPE_PROBLEMS[3])
     )
-    return F.struct(problem.alias("problem"), F.try_variant_get(both, "$[0].data", "array<variant>").alias("records"))
+    return F.struct(problem.alias("problem"), F.try_variant_get(doc, "$.data", "array<variant>").alias("records"))
 
 
 def _envelope_by_record(body: Column) -> Column:
@@ -116,7 +112,7 @@ def parse_envelopes(files: DataFrame) -> DataFrame:
     """
     let_last_key_win(files.sparkSession)
     body = F.col("body")
-    parsed = F.when(F.octet_length(body) <= WHOLE_BYTES, _whole_envelope(body)).otherwise(_envelope_by_record(body))
+    parsed = F.when(F.octet_length(body) <= WHOLE_BYTES, _whole_envelope("body")).otherwise(_envelope_by_record(body))
     return files.withColumn("_parsed", parsed).withColumns(
         {"_records": F.col("_parsed.records"), "envelope_problem": F.col("_parsed.problem")}).drop("_parsed")
 
@@ -272,5 +268,6 @@ from (select snapshot_date, cast(count(*) as bigint) as record_count,
 
 LANDING_SCAN_SQL = """
 select file_path, snapshot_date, body from catalog_files
-where snapshot_date = (select max(snapshot_date) from catalog_files)
+where snapshot_date >= (select max(snapshot_date) from catalog_files
+    where snapshot_date - 1 not in (select snapshot_date from catalog_files))
 """
