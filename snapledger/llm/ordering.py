@@ -16,9 +16,11 @@ _PLACE_BITS = 33
 def with_positions(spark: SparkSession, rows: DataFrame, *order: Column, name: str = "position") -> DataFrame:
     """Add each row's place, from 0, in ascending ``order``; rows that tie in all of it take any of their places.
 
-    Rows are dealt to tasks by ranges of the order and written once.  A range's first place is the number of
+    Rows are written first, because finding the ranges takes a look at them of its own.  They are then dealt to
+    tasks by ranges of the order and written again.  A range's first place is the number of
     rows in the ranges before it, so only one count per range reaches the driver.
     """
+    rows = materialize(rows, spark, "unordered")
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = materialize(ranges.withColumn("_place", F.monotonically_increasing_id()), spark, "positions")
     part = F.shiftright("_place", _PLACE_BITS)

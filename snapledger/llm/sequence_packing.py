@@ -32,9 +32,9 @@ SEQUENCE_TOKENS = 4096
 #: Fillings that the search looks at before it settles for the best solution so far.
 SEARCH_STEPS = 100_000
 #: Texts are encoded in groups of about this many bytes.
-_GROUP_BYTES = 32 << 20
-#: Bytes of remembered words and their tokens from which a task starts its memory anew.
-_REMEMBERED_BYTES = 64 << 20
+_GROUP_BYTES = 16 << 20
+#: Bytes of remembered words and their tokens from which a task keeps only those of the latest texts.
+_REMEMBERED_BYTES = 160 << 20
 
 #: Lengths in a sequence, longest first, and the number of sequences filled like that.
 Filling = tuple[tuple[int, ...], int]
@@ -231,23 +231,28 @@ class WordTokens:
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
+    @staticmethod
+    def _bytes_of(word: bytes, tokens: bytes) -> int:
+        return len(word) + len(tokens) + 150  # and what Python adds to both
+
     def _learn(self, words: list[bytes]) -> None:
         for start, stop in groups_by_bytes(words):
             for at in range(start, stop, 10_000):
                 batch = words[at : min(stop, at + 10_000)]
                 for word, found in zip(batch, self.encode([word.decode("utf-8", "replace") for word in batch], add_special_tokens=False), strict=True):
                     tokens = self.known[word] = np.array(found.ids, np.uint32).tobytes()
-                    self.size += len(word) + len(tokens) + 150  # and what Python adds to both
+                    self.size += self._bytes_of(word, tokens)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of all texts in a row, and the number of tokens of each."""
-        if self.size > _REMEMBERED_BYTES:
-            self.known, self.size = {}, 0
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.cast(pa.binary()).to_pylist()
         self._learn([word for word in distinct if word not in self.known])
         tokens = list(map(self.known.__getitem__, distinct))
+        if self.size > _REMEMBERED_BYTES:
+            self.known = dict(zip(distinct, tokens, strict=True))
+            self.size = sum(map(self._bytes_of, distinct, tokens))
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         which = words.indices.to_numpy(zero_copy_only=False)
         counts = sizes[which]
