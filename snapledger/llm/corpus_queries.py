@@ -96,7 +96,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         decontamination.is_contaminated().alias("contaminated"),
-    )
+    )
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(count.alias(name) for name, count in counts.items()),
         F.sha2(pii.as_text("base"), 256).alias("base_sha256"), pii.as_text("spans").alias("spans"),
-    )
+    )
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

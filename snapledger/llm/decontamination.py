@@ -71,7 +71,7 @@ def _bitmap(windows: DataFrame) -> bytes:
     words = (
         windows.select(F.explode("shingles").alias("shingle")).select(slot.alias("slot"))
         .groupBy(F.shiftright("slot", 3).alias("byte")).agg(F.bit_or(F.expr("shiftright(128, cast(slot & 7 as int))")).alias("bits"))
-    )
+    )
     packed = np.zeros(1 << (_SLOT_BITS - 3), np.uint8)
     for row in words.toLocalIterator():
         packed[row["byte"]] = row["bits"]
@@ -95,7 +95,7 @@ def find_benchmark_passages(
         listed.select(F.col("doc_id").alias("item_id"), "width", F.explode("windows").alias("shingles"))
         .distinct().withColumn("window_id", F.xxhash64("width", "shingles")),
         spark, "benchmark-windows",
-    )
+    )
     windows = occurring.dropDuplicates(["window_id"]).drop("item_id")
     families = {row["width"]: row["least"] for row in windows.groupBy("width").agg(F.min(F.size("shingles")).alias("least")).collect()}
 
@@ -104,7 +104,7 @@ def find_benchmark_passages(
                   partial(_run_finder, families, _bitmap(windows)))
         .withColumn("row", F.monotonically_increasing_id()),
         spark, "shared-runs",
-    )
+    )
     runs = scanned.select("row", F.explode("runs").alias("run"))
 
     # the rarest shingle of each window stands for it; a window with a shingle that no run has can't occur
@@ -129,7 +129,7 @@ def find_benchmark_passages(
         "row", "window_id",
         (F.col("run_start") + F.col("at") - F.col("offset")).alias("start"),
         (F.size("wanted") + F.col("width") - 1).alias("length"),
-    )
+    )
     hits = materialize(hits, spark, "benchmark-hits")
 
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
@@ -138,15 +138,15 @@ def find_benchmark_passages(
         hits.select("row", "start", "length").distinct()
         .withColumn("new", F.greatest(F.lit(0), stop - F.greatest("start", F.coalesce(F.max(stop).over(before), F.lit(0)))))
         .groupBy("row").agg(F.sum("new").alias("n_hit"))
-    )
+    )
     found = (
         hits.select("row", "window_id").distinct().join(occurring.select("window_id", "item_id"), "window_id")
         .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
-    )
+    )
     return scanned.select("row", "doc_id", "n_words").join(covered, "row", "left").join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-    )
+    )
 
 
 def is_contaminated() -> Column:

@@ -159,4 +159,4 @@ def find_copies(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return digests.join(groups, ["digest", "n_bytes"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+    )

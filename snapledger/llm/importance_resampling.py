@@ -111,7 +111,7 @@ def weigh_documents(documents: DataFrame, gains: np.ndarray, longest: int = 1) -
 def draw_like_target(
     spark: SparkSession, documents: DataFrame, target: DataFrame, percent: int = 10, seed: int = 0,
     longest: int = 1, buckets: int = BUCKETS, least_words: int = LEAST_WORDS,
-) -> DataFrame:
+) -> DataFrame:
     """For each document: ``doc_id``, ``n_features``, ``weight``, ``score`` and ``rank``.
 
     ``percent`` of the documents with ``least_words`` or more words are drawn; these have a ``rank``, from 1

@@ -41,13 +41,14 @@ MORE_PHRASES = {
 
 _TAG = "spdx license identifier"
 _EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]+")
+_TOKEN = re.compile(r"[()]|[A-Za-z0-9.+:-]*[A-Za-z0-9+]")  # a stop behind a name isn't part of it
+_PLAIN_WORD = re.compile(r"[a-z]+")
 
 #: How far terms go: 1 notice only, 2 weak copyleft, 3 strong copyleft, 4 no commercial use or unknown.
 TERMS = {
     "mit": 1, "apache-2": 1, "bsd": 1, "isc": 1, "unlicense": 1, "cc0": 1, "cc-by": 1, "zlib": 1,
     "lgpl": 2, "mpl-2.0": 2, "epl": 2, "cc-by-sa": 2, "gpl": 3, "agpl": 3, "cc-by-nc": 4,
-}
+}
 _UNKNOWN_TERMS = 4
 _PRECEDENCE = {"OR": 1, "AND": 2, "WITH": 3}
 
@@ -79,7 +80,8 @@ def evaluate_expression(text: str) -> Verdict | None:
     """Evaluate the licence expression that ``text`` begins with; None if there is none.
 
     Operators are in upper or lower case.  Reading stops at the first word that can't continue the
-    expression; open brackets and a dangling operator at the end are ignored.
+    expression, such as a plain word in lower case that is no known label; open brackets and a dangling
+    operator at the end are ignored.
     """
     values: list[Verdict] = []
     waiting: list[str] = []
@@ -97,6 +99,8 @@ def evaluate_expression(text: str) -> Verdict | None:
                 waiting.append(token)
                 continue
             label = label_of(token)
+            if label not in TERMS and _PLAIN_WORD.fullmatch(token):
+                break
             values.append(Verdict(frozenset([label]), TERMS.get(label, _UNKNOWN_TERMS)))
             operand_next = False
         elif not operand_next and operator in _PRECEDENCE:
@@ -170,7 +174,7 @@ def scan_text(text: bytes) -> Scan:
         len(words), len(base), min(places, default=None), max(places, default=None),
         sorted({label for _, label in base}), sorted(labels), max(terms, default=None),
         1.0 if tagged and terms else 0.9 if base else 0.6 if labels else 0.0,
-    )
+    )
 
 
 def _scanner():

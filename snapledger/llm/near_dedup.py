@@ -75,7 +75,7 @@ def _signer(width: int):
             yield (
                 len(shingles), hashlib.md5(shingles.tobytes(), usedforsecurity=False).digest(),
                 regions.view(np.int64).tolist(), (values >> np.uint32(24)).astype(np.uint8).tobytes(),
-            )
+            )
 
     return describe
 
@@ -193,7 +193,7 @@ def group_near_copies(
     signed = materialize(
         map_texts(documents, "n_shingles bigint, set_key binary, regions array<bigint>, signature binary", partial(_signer, shingle_words)),
         spark, "signatures",
-    )
+    )
     with_id = signed.where("doc_id is not null")
     # equal sets take part once, under their smallest id
     distinct_sets = materialize(
@@ -201,7 +201,7 @@ def group_near_copies(
             F.min(F.struct("doc_id", "n_shingles", "regions", "signature")).alias("one")
         ).select("set_key", F.col("one.doc_id").cast("bigint").alias("node"), "one.n_shingles", "one.regions", "one.signature"),
         spark, "distinct-sets",
-    )
+    )
 
     forest = distinct_sets.select("node", "signature", F.posexplode("regions").alias("tree", "region"))
     turned = F.expr(f"substring(signature, (tree + 1) * {DEPTH} + 1, 4)")  # the values behind the prefix

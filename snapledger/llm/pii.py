@@ -79,10 +79,10 @@ def _with_spans(texts: DataFrame, patterns: dict[str, str], prefix: str) -> Data
     found = texts.withColumns({
         f"found_{kind}": F.when(sign.get(kind, F.lit(True)), F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none)
         for kind, pattern in patterns.items()
-    })
+    })
     cut = found.withColumns({
         f"gaps_{kind}": F.when(F.size(f"found_{kind}") > 0, F.split("text", pattern, -1)).otherwise(none) for kind, pattern in patterns.items()
-    })
+    })
     return cut.withColumns({f"{prefix}_{kind}": _located(f"found_{kind}", f"gaps_{kind}") for kind in patterns}).drop(
         *(f"{part}_{kind}" for part in ("found", "gaps") for kind in patterns)
     )
@@ -193,7 +193,7 @@ def train(documents: DataFrame) -> SpanModel:
     proposed = _proposals(_texts(documents)).select(F.explode(F.concat(*(f"proposed_{kind}" for kind in LOOSE))).alias("s"))
     counted = proposed.groupBy(*(F.col(f"s.{name}").alias(name) for name in names)).agg(
         F.count("*").alias("n"), F.count_if("s.confirmed").alias("confirmed")
-    ).orderBy(*names).collect()
+    ).orderBy(*names).collect()
     rows = np.array([[row[name] for name in names] for row in counted], bool).reshape(-1, len(names))
     return boost(rows, np.array([row["confirmed"] for row in counted], float), np.array([row["n"] for row in counted], float), names)
 

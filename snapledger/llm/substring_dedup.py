@@ -128,20 +128,20 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, window_w
     anchored = (
         anchors.select("anchor", "doc_id", "at").join(shared, "anchor")
         .groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
-    )
+    )
     anchored = materialize(anchored, spark, "shared-anchors")  # written, so that the shuffles so far can go
     windows = (
         present.join(copies, ["doc_id", "text_key"], "left_anti").join(anchored, "doc_id").select("doc_id", "text_key", "text", "anchors")
         .mapInArrow(_windows(window_words), f"high bigint, low bigint, doc_id {id_type}, text_key bigint, at int")
-    )
+    )
     earliest = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
     repeated = (
         windows.join(earliest, ["high", "low"]).where("doc_id > first_id")
         .groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("starts")).withColumn("whole", F.lit(False))
-    )
+    )
     losses = repeated.unionByName(copies.select("doc_id", "text_key", F.array().cast("array<int>").alias("starts"), F.lit(True).alias("whole")))
     losses = materialize(losses, spark, "repeated-windows")
     return (
         documents.join(losses, ["doc_id", "text_key"], "left").select("doc_id", "text", "starts", "whole")
         .mapInArrow(_cutter(window_words), f"doc_id {id_type}, n_words bigint, n_removed bigint, kept binary")
-    )
+    )

@@ -173,7 +173,7 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column) -> Classif
     texts = (
         documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
         .groupBy(F.xxhash64("text").alias("doc_id")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    )
+    )
     texts = texts.select(F.struct("doc_id", "toxic").alias("doc_id"), "text")
     listed = map_texts(texts, "entries array<string>", _entry_lister)
     toxic = F.col("doc_id.toxic")
@@ -182,7 +182,7 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column) -> Classif
         .groupBy("entry").agg(F.sum(toxic).alias("bad"), F.sum(1 - toxic).alias("good"))
         .where(f"bad >= 5 and bad > {10 * share_read} * good")
         .orderBy(F.desc(F.expr(f"bad - {2 * share_read} * good")), "entry").limit(MAX_CANDIDATES)
-    )
+    )
     names = [row["entry"] for row in candidates.collect()]
     rows = map_texts(texts, "features array<double>", partial(_feature_lister, names)).collect()
     features = np.array([row["features"] for row in rows])

@@ -177,7 +177,8 @@ def test_licences():
     ("MIT", {"mit"}, 1), ("MIT OR GPL-3.0-only", {"mit", "gpl"}, 1), ("MIT AND GPL-3.0-only", {"mit", "gpl"}, 3),
     ("GPL-2.0-or-later WITH Classpath-exception-2.0", {"gpl"}, 2), ("(MIT OR GPL-2.0) AND LGPL-2.1+", {"mit", "gpl", "lgpl"}, 2),
     ("MIT OR GPL-2.0 AND AGPL-3.0", {"mit", "gpl", "agpl"}, 1), ("((MIT", {"mit"}, 1), ("MIT OR", {"mit"}, 1),
-])
+    ("MIT.", {"mit"}, 1), ("MIT and see the LICENSE file", {"mit"}, 1), ("mit or mpl-2.0: see below", {"mit", "mpl-2.0"}, 1),
+])
 def test_licence_expressions(text, labels, terms):
     assert license_scan.evaluate_expression(text) == (frozenset(labels), terms)
 

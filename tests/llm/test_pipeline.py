@@ -25,7 +25,7 @@ def folder(spark, tmp_path_factory):
         (6, prose(80, 3), "en"), (6, prose(80, 3), "en"), (None, prose(80, 4), None), (None, prose(80, 4), None),
         (None, prose(80, 5), "en"), (8, None, "en"), (9, "", "en"), (10, "12 34 !", "en"), (11, f"x {spoiled} y", "en"),
         (12, prose(80, 3).replace(" ", " \n"), "en"),
-    ]
+    ]
     path = str(tmp_path_factory.mktemp("corpus"))
     table = spark.createDataFrame([(*row, "web", 0, "old") for row in rows], SCHEMA)
     table.repartition(3).write.parquet(f"{path}/documents.parquet")
