@@ -21,7 +21,7 @@ def json_type(value: Column) -> Column:
     return (
         F.when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "list").when(kind == "VOID", "null")
         .when(kind.isin("STRING", "BOOLEAN"), F.lower(kind)).otherwise("number")
-    )
+    )
 
 
 def _fields_of(spark: SparkSession, examples: DataFrame) -> DataFrame:

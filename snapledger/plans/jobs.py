@@ -10,7 +10,6 @@ failure; ``catch_up_runs`` replays it for every landed day in date order.
 
 from __future__ import annotations
 
-import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -24,6 +23,7 @@ from snapledger.plans.checks import check_freshness, quality_report
 from snapledger.plans.loading import land_days, load_days
 from snapledger.plans.staging import stage_models
 from snapledger.session import new_work_dir
+from snapledger.sources.claims import claim
 from snapledger.sources.raw_table import read_raw
 from snapledger.sources.sinks import read_daily_fact, write_daily_fact, write_table
 
@@ -32,7 +32,6 @@ BUILT_TABLES = ("staging", "latest", "history", "dimension", "daily_prices", "pr
 TASKS = ("extract", "load", "freshness", "build")
 RUN_REPORT_SCHEMA = "task string, task_order int, status string"
 
-_RUN_LOCK = threading.Lock()
 _PUBLICATIONS = "_publications"
 
 
@@ -185,15 +184,11 @@ def daily_catalog_run(spark: SparkSession, files: DataFrame, day, run_time, raw_
                       landing_root: str, marts_root: str) -> DataFrame:
     """Run extract, load, freshness and build for one day, stopping at the first failure.
 
-    Only one run at a time: a second concurrent call in this application
-    fails instead of interleaving writes.
+    Only one run at a time: while another one holds the raw table, in this application or elsewhere, this
+    fails (``AlreadyClaimed``) instead of interleaving writes.
     """
-    if not _RUN_LOCK.acquire(blocking=False):
-        raise RuntimeError("another catalogue run is in progress")
-    try:
+    with claim(spark, raw_path):
         rows = _run_day(spark, files, day, run_time, raw_path, landing_root, marts_root)
-    finally:
-        _RUN_LOCK.release()
     return spark.createDataFrame(rows, RUN_REPORT_SCHEMA)
 
 
@@ -207,7 +202,7 @@ def catch_up_runs(spark: SparkSession, files: DataFrame, raw_path: str, landing_
     days = files.groupBy("snapshot_date").agg(F.max("landed_at").alias("run_time")).orderBy(
         "snapshot_date").collect()
     out = []
-    with _RUN_LOCK:
+    with claim(spark, raw_path):
         for d in days:
             for task, order, status in _run_day(spark, files, d["snapshot_date"], d["run_time"],
                                                 raw_path, landing_root, marts_root):

@@ -30,6 +30,7 @@ from snapledger.plans import marts
 from snapledger.plans.loading import load_days
 from snapledger.plans.staging import TRACKED_COLUMNS
 from snapledger.session import materialize
+from snapledger.sources.claims import claim
 from snapledger.sources.raw_table import read_raw
 
 STORED_TABLES = {
@@ -157,8 +158,13 @@ def advance_catalog(spark: SparkSession, files: DataFrame, run_time, raw_path: s
     """Load every landed day that is newer than the stored tables, then move them forward day by day.
 
     Days that can't be loaded change nothing.  A day that an earlier run loaded but didn't finish is taken up
-    again.  Returns the load report, one row per landed day.
+    again.  Only one run at a time can hold the raw table.  Returns the load report, one row per landed day.
     """
+    with claim(spark, raw_path):
+        return _advance(spark, files, run_time, raw_path, root)
+
+
+def _advance(spark: SparkSession, files: DataFrame, run_time, raw_path: str, root: str) -> DataFrame:
     newest = F.lit(stored_days(spark, root)[-1])
     days = [row[0] for row in files.where(F.col("snapshot_date") > newest).select("snapshot_date").distinct().collect()]
     report = load_days(spark, files, days, run_time, raw_path)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.dedup import best_row_per_key
 from snapledger.plans.loading import LOAD_REPORT_SCHEMA, load_days
 from snapledger.sources.landing import (
     check_envelope,
@@ -38,11 +39,11 @@ def read_file_stream(spark: SparkSession, source: str, files_per_batch: int = 4)
 def _stored_files_of_days(spark: SparkSession, store: str, days: list) -> DataFrame:
     """All stored files of ``days``; the store is partitioned by day, so only those days are read.
 
-    A file replayed by a retried batch appears under two batch ids; paths are
-    unique, so one copy is kept.
+    Of a path that was landed more than once, as a corrected file or by a retried batch, the newest arrival counts.
     """
-    stored = read_batches(spark, store, FILE_SCHEMA)
-    return stored.where(F.col("snapshot_date").isin(days)).dropDuplicates(["file_path"]).drop("batch_id")
+    stored = read_batches(spark, store, FILE_SCHEMA).where(F.col("snapshot_date").isin(days))
+    arrival = F.struct("landed_at", "batch_id")
+    return best_row_per_key(stored, ["file_path"], arrival, ["snapshot_date", "landed_at", "body"])
 
 
 def _touched_days(batch: DataFrame) -> list:

@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from snapledger.plans import history, loading, marts, stored_tables
+from snapledger.plans import history, jobs, loading, marts, stored_tables
 from snapledger.plans.live_views import define_live_views
 from snapledger.plans.staging import stage_models
 from snapledger.session import new_work_dir
+from snapledger.sources.claims import AlreadyClaimed, claim
 from snapledger.sources.raw_table import read_raw, replace_days, seed_raw_table
 from tests.rows import D, catalogue_days, envelope, files_rows, record
 
@@ -54,7 +56,7 @@ def test_only_good_newer_days_move_the_tables(spark):
     files = files_rows(spark, [
         ("old", D[1], envelope([record("z/old")])), ("twice", D[3], envelope([record("a/m"), record("a/m")])), ("cut", D[4], '{"data": ['),
         ("good", D[5], envelope([record("a/m"), record("n/m", prompt="0.5"), {"name": "without an id"}])),
-    ])
+    ])
     report = stored_tables.advance_catalog(spark, files, R, raw_path, root)
     assert {r["snapshot_date"]: r["status"] for r in report.collect()} == {D[3]: "rejected", D[4]: "invalid", D[5]: "loaded"}
     assert stored_tables.stored_days(spark, root) == [D[2], D[5]]
@@ -73,3 +75,16 @@ def test_views_follow_the_raw_table(spark):
         assert rows_of(spark.table("live_staging")) == rows_of(stage_models(raw))
         assert rows_of(spark.table("live_latest")) == rows_of(marts.latest_models(history.resolve_day_rows(spark, raw)))
         assert spark.table("live_latest").count() == n_latest
+
+
+def test_one_run_at_a_time(spark):
+    raw_path = new_work_dir(spark, "test-raw")
+    seed_raw_table(spark, catalogue_days(spark), raw_path)
+    files = files_rows(spark, [("good", D[9], envelope([record("a/m")]))])
+    with claim(spark.newSession(), raw_path):
+        for run in (lambda: jobs.catch_up_runs(spark, files, raw_path, raw_path + "-l", raw_path + "-m"),
+                    lambda: stored_tables.advance_catalog(spark, files, R, raw_path, raw_path + "-s")):
+            with pytest.raises(AlreadyClaimed, match="another run holds"):
+                run()
+    with claim(spark, raw_path):  # given back
+        pass

@@ -140,3 +140,13 @@ def test_ingest_undoes_a_day_that_a_later_file_spoils(spark):
         assert {r["status"] for r in landing_stream.ingest_report(spark, state).collect()} == {status}
         assert {r["model_id"] for r in read_raw(spark, raw).collect()} == models
         assert read_raw(spark, raw).count() == (2 if name == "good" else 1)
+
+
+def test_newest_arrival_of_a_path_counts(spark):
+    versions = [(9, "first/m"), (12, "corrected/m"), (10, "late/m")]  # the last one to be read was landed earlier
+    source, state, ckpt, raw = (new_work_dir(spark, n) for n in ("src", "state", "ckpt", "raw"))
+    for hour, model in versions:
+        file = files_rows(spark, [("landing/a.json", D[0], envelope([record(model)]))])
+        file.withColumn("landed_at", F.lit(dt.datetime(2026, 9, 1, hour))).coalesce(1).write.parquet(f"{source}/{hour}")
+        landing_stream.incremental_ingest(spark, f"{source}/*", ckpt, state, raw, R).awaitTermination()
+        assert [r["model_id"] for r in read_raw(spark, raw).collect()] == ["first/m" if hour == 9 else "corrected/m"]
