@@ -4,8 +4,8 @@
 one before it kept.  ``run`` writes the result of each stage as Parquet, so a lost executor never costs more
 than the stage at hand.
 
-Stages judge rows, not ids: every stage that compares documents numbers its rows first, so rows that repeat an
-id or have none are told apart.  Of equal rows one stays.  Extra columns are carried along.
+Stages judge rows, not ids: those that drop copies number their rows first, so rows that repeat an id or have
+none are told apart.  Of equal rows one stays.  Extra columns are carried along.
 """
 
 from __future__ import annotations
@@ -57,10 +57,14 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def drop_benchmark_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which a twentieth or more stands in the benchmark."""
-    rows = numbered(spark, documents)
-    found = decontamination.find_benchmark_passages(spark, by_row(rows), read(spark, folder, "benchmark"))
-    return without(rows, found.where(decontamination.is_contaminated()))
+    """Drop documents of which a twentieth or more stands in the benchmark.
+
+    The text alone decides, so a digest of it names the rows to drop.
+    """
+    digest = F.sha2(documents["text"], 256)
+    found = decontamination.find_benchmark_passages(spark, documents.select(digest.alias("doc_id"), "text"), read(spark, folder, "benchmark"))
+    spoiled = found.where(decontamination.is_contaminated()).select("doc_id").distinct()
+    return documents.join(spoiled, digest == spoiled["doc_id"], "left_anti")
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
