@@ -5,16 +5,21 @@ several batches.  Every row says which delivery of its day it belongs to and
 how many rows that delivery has, so a day is applied once all of its rows are
 there, never in part.  A later delivery of a day replaces the earlier one.
 
-Records are parsed once, when their day is applied; later batches read typed
-rows only.  Versions that closed on or before the loaded date preceding the
-earliest day touched are kept; every other version is rebuilt from its
-model's rows from the start of its first affected version.  The change feed
-restates all change rows of the models whose versions were rebuilt or dropped.
+Records are parsed once, when their day is applied.  A batch reads typed rows of
+the days that it touches and of later ones; what came before is taken from the
+versions then in force.
+
+The history is stored in ``BUCKETS`` hash buckets of models.  A batch writes new
+copies of those buckets only in which a version differs, and a log points to the
+newest copy of each.  The change feed restates all change rows of the models
+whose versions differ.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.calendar import loaded_calendar
@@ -46,6 +51,8 @@ CHANGE_SCHEMA = (
 )
 _CARRIED = ("provider", "model_name", "snapshot_date", "is_free")
 
+#: Hash buckets of models in which the history is stored.  Fixed for the life of a stored history.
+BUCKETS = 64
 
 ARRIVAL_SCHEMA = f"{RAW_SCHEMA}, delivery bigint, delivery_rows bigint"
 _DAY_COLUMNS = hist.HISTORY_COLUMNS[:10]
@@ -70,33 +77,63 @@ def complete_deliveries(arrivals: DataFrame) -> DataFrame:
         F.max("delivery").alias("delivery"), F.max_by("batch_id", "delivery").alias("batch_id"))
 
 
-def _history_of(spark: SparkSession, root: str, batch_id) -> DataFrame:
-    if batch_id is None:
-        return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(f"{root}/history/batch_id={batch_id}")
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("model_id"), F.lit(BUCKETS)).cast("int")
+
+
+def bucket_copies(spark: SparkSession, root: str, before: int | None = None) -> dict[int, list[int]]:
+    """Where the newest committed copy of each bucket is: the buckets by batch (optionally of batches below ``before``)."""
+    last = last_committed(spark, f"{root}/commits", before=before)
+    if last is None:
+        return {}
+    log = read_batches(spark, f"{root}/rewritten", "bucket int").where(F.col("batch_id") <= last)
+    newest = log.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).groupBy("batch_id")
+    return {row.batch_id: sorted(row.buckets) for row in newest.agg(F.collect_list("bucket").alias("buckets")).collect()}
+
+
+def _read_history(spark: SparkSession, root: str, copies: dict[int, list[int]]) -> DataFrame:
+    """The history in the given copies, with its ``bucket``; reads no other files."""
+    schema = f"{HISTORY_SCHEMA}, bucket int"
+    if not copies:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(f"{schema}, batch_id bigint").option("basePath", f"{root}/history").parquet(
+        *(f"{root}/history/batch_id={batch_id}" for batch_id in copies))
+    newest = [(F.col("batch_id") == batch_id) & F.col("bucket").isin(buckets) for batch_id, buckets in copies.items()]
+    return stored.where(reduce(Column.__or__, newest)).drop("batch_id")
 
 
-def advance_history(previous: DataFrame, day_rows: DataFrame, days: DataFrame,
-                    earliest_day) -> tuple[DataFrame, DataFrame]:
-    """History after days from ``earliest_day`` on changed; returns (history, models whose versions may differ).
+def version_differences(previous: DataFrame, day_rows: DataFrame, days: DataFrame, earliest_day) -> DataFrame:
+    """Versions to drop from (``added`` false) and to add to a history after days from ``earliest_day`` on changed.
 
-    ``day_rows`` has one typed row per model and day, ``days`` every applied ``snapshot_date``.
+    ``day_rows`` has one typed row per model and day, ``days`` every applied ``snapshot_date``.  Versions that had
+    closed by the loaded date before ``earliest_day`` stay.  Those in force on that date go on from there, so that
+    only rows of later days are read.
     """
+    columns = hist.HISTORY_COLUMNS
     cal = loaded_calendar(days)
     before = cal.where(F.col("loaded_date") < F.lit(earliest_day)).agg(F.max("loaded_date")).first()[0]
-    if before is None:
-        kept, redo = previous.limit(0), previous
-        rows = day_rows
-    else:
-        closed_early = F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.lit(before))
-        kept, redo = previous.where(closed_early), previous.where(~closed_early)
-        starts = redo.groupBy("model_id").agg(F.min("valid_from").alias("_from"))
-        rows = day_rows.join(starts, "model_id", "left").where(
-            (F.col("snapshot_date") >= F.col("_from")) | (F.col("snapshot_date") > F.lit(before))).drop("_from")
-    rebuilt = rebuild_history(rows, "model_id", TRACKED_COLUMNS, _CARRIED, calendar=cal).select(
-        *hist.HISTORY_COLUMNS)
-    touched = redo.select("model_id").union(rows.select("model_id")).distinct()
-    return kept.unionByName(rebuilt), touched
+    rows, open_ = day_rows.withColumn("_day", F.col("snapshot_date")), previous
+    if before is not None:
+        open_ = previous.where(F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(before)))
+        in_force = open_.where(F.col("valid_from") <= F.lit(before)).withColumn("_day", F.lit(before))
+        rows = rows.where(F.col("snapshot_date") > F.lit(before)).unionByName(in_force.select(*rows.columns))
+    rebuilt = rebuild_history(rows, "model_id", TRACKED_COLUMNS, _CARRIED, "_day", cal).withColumn(
+        "valid_from", F.col("snapshot_date"))  # a version that was in force keeps its first date
+    both = open_.select(*columns, F.lit(-1).alias("_side")).unionByName(rebuilt.select(*columns, F.lit(1).alias("_side")))
+    sides = both.groupBy(*columns).agg(F.sum("_side").alias("_side")).where("_side != 0")
+    return sides.select(*columns, (F.col("_side") > 0).alias("added"))
+
+
+def _write_differing_buckets(spark: SparkSession, root: str, batch_id: int, copies: dict[int, list[int]],
+                             differences: DataFrame) -> None:
+    """Write new copies of the buckets that ``differences`` touch, and log them."""
+    touched = [row[0] for row in differences.select("bucket").distinct().collect()]
+    stored = _read_history(spark, root, copies).where(F.col("bucket").isin(touched))
+    dropped = differences.where("not added").select(F.col("model_id").alias("_id"), F.col("valid_from").alias("_from"))
+    kept = stored.join(dropped, F.col("model_id").eqNullSafe(F.col("_id")) & (F.col("valid_from") == F.col("_from")), "left_anti")
+    history = kept.unionByName(differences.where("added").select(*kept.columns))
+    write_batch(history.hint("rebalance", "bucket"), f"{root}/history", batch_id, partition_by="bucket")
+    write_batch(spark.createDataFrame([(bucket,) for bucket in touched], "bucket int"), f"{root}/rewritten", batch_id)
 
 
 def incremental_history(spark: SparkSession, source: str, checkpoint: str, state_root: str,
@@ -120,13 +157,18 @@ def incremental_history(spark: SparkSession, source: str, checkpoint: str, state
                     partition_by="snapshot_date")
         write_batch(spark.createDataFrame([(day,) for day in new_days], "snapshot_date date"), applied, batch_id)
         newest = newest_batch_per_day(spark, applied)
-        day_rows = read_batches(spark, typed, _DAY_SCHEMA).join(newest, ["snapshot_date", "batch_id"], "left_semi")
-        previous = _history_of(spark, state_root, last_committed(spark, log, before=batch_id))
-        history, models = advance_history(previous, day_rows.select(*_DAY_COLUMNS), newest, min(new_days))
-        write_batch(history.repartition("model_id"), f"{state_root}/history", batch_id)
+        day_rows = read_batches(spark, typed, _DAY_SCHEMA).join(newest, ["snapshot_date", "batch_id"], "left_semi").drop("batch_id")
+        copies = bucket_copies(spark, state_root, before=batch_id)
+        found = version_differences(_read_history(spark, state_root, copies), day_rows, newest, min(new_days))
+        write_batch(found.withColumn("bucket", _bucket()), f"{state_root}/differences", batch_id)
+        differences = read_batches(spark, f"{state_root}/differences", f"{HISTORY_SCHEMA}, added boolean, bucket int").where(
+            F.col("batch_id") == batch_id)
+        _write_differing_buckets(spark, state_root, batch_id, copies, differences)
         if with_changes:
-            write_batch(models.withColumn("_restated", F.lit(True)), f"{state_root}/restated", batch_id)
-            restated = _history_of(spark, state_root, batch_id).join(models, "model_id", "left_semi")
+            models = differences.select("model_id", "bucket").distinct()
+            write_batch(models.select("model_id", F.lit(True).alias("_restated")), f"{state_root}/restated", batch_id)
+            touched = {batch_id: [row[0] for row in models.select("bucket").distinct().collect()]}
+            restated = _read_history(spark, state_root, touched).join(models, ["model_id", "bucket"], "left_semi")
             write_batch(price_change_fact(restated).select(*CHANGE_COLUMNS), f"{state_root}/changes", batch_id)
         commit(spark, log, batch_id)
 
@@ -136,7 +178,7 @@ def incremental_history(spark: SparkSession, source: str, checkpoint: str, state
 
 def history_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The newest history committed by the stream."""
-    return _history_of(spark, state_root, last_committed(spark, f"{state_root}/commits"))
+    return _read_history(spark, state_root, bucket_copies(spark, state_root)).drop("bucket")
 
 
 def change_feed_state(spark: SparkSession, state_root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from snapledger.plans import loading, marts
 from snapledger.session import new_work_dir
 from snapledger.sources.raw_table import read_raw
 from snapledger.streaming import history_stream, landing_stream
-from tests.rows import D, catalogue_days, envelope, files_rows, record
+from tests.rows import D, catalogue_days, envelope, files_rows, raw_rows, record
 
 R = dt.datetime(2026, 9, 20, 9)
 
@@ -86,6 +86,23 @@ def test_history_stream_late_days_and_restart(spark):
     assert sorted(map(tuple, feed.collect())) == sorted(map(tuple, marts.price_change_fact(expected).collect()))
 
 
+def test_history_stream_rewrites_only_buckets_that_differ(spark):
+    models = [f"p/m{i}" for i in range(40)]
+    source, state, ckpt = (new_work_dir(spark, n) for n in ("src", "state", "ckpt"))
+    cheaper = [record(m, prompt="0.000009") if m == "p/m7" else record(m) for m in models]
+    raw = None
+    for day, records in ((D[0], [record(m) for m in models]), (D[1], cheaper), (D[2], cheaper)):
+        rows = raw_rows(spark, {day: records})
+        raw = rows if raw is None else raw.union(rows)
+        delivered(rows, 1).coalesce(1).write.parquet(f"{source}/{day}")
+        history_stream.incremental_history(spark, f"{source}/*", ckpt, state, with_changes=True).awaitTermination()
+    copies = history_stream.bucket_copies(spark, state)
+    assert len(copies[0]) > 10 and len(copies[1]) == 1 and 2 not in copies
+    expected = hist.model_price_history(hist.resolve_day_rows(spark, raw))
+    assert expected.count() == 41
+    assert sorted(map(tuple, history_stream.history_state(spark, state).collect())) == sorted(map(tuple, expected.collect()))
+
+
 def test_ingest_stream_reloads_a_day_when_a_late_file_lands(spark):
     many = [record(f"p{i}/m") for i in range(60)]
     files = files_rows(spark, [
