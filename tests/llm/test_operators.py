@@ -195,6 +195,48 @@ def test_personal_data(spark):
     assert [found[k]["base"] for k in range(1, 7)] == ["email:5:22,ip:26:33", "phone:2:19,card:26:45", "", "", "email:0:5,email:5:11", ""]
 
 
+def test_loose_personal_data(spark):
+    """Written-out addresses and numbers with slips are found once strict ones show how such data stand in texts."""
+    rng = random.Random(7)
+
+    def n(k):
+        return "".join(rng.choices("123456789", k=k))
+
+    strict = [f"write to {''.join(rng.choices('abcdef', k=5))}@mail.example.com or call +1 {n(3)} {n(3)} {n(4)} now, server 10.{n(2)}.3.4 is up" for _ in range(60)]
+    plain = [f"we sat at home in room {n(2)} until {n(4)} and read part {n(3)} of it" for _ in range(200)]
+    loose = {"write to abc [at] mail.example.com now": "email:9:34", "or call 1 456 555 2186 now": "phone:8:22",
+             "server 10[.]20[.]3[.]4 is up": "ip:7:22", "we sat at home until 1999": ""}
+    learned = spark.createDataFrame(list(enumerate(strict + plain)), "doc_id int, text string")
+    asked = spark.createDataFrame(list(enumerate(loose)), "doc_id int, text string")
+    found = by_id(pii.find_personal_data(asked, pii.train(learned)).select("doc_id", pii.as_text("base").alias("base"), pii.as_text("spans").alias("spans")))
+    assert [found[k]["spans"] for k in range(len(loose))] == list(loose.values())
+    assert not any(row["base"] for row in found.values())
+
+
+def test_personal_data_equals_plain_rules(spark):
+    """Strict finds against the plain patterns, on random texts of the signs that matter and on a long list."""
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, text):
+        digits = [int(sign) for sign in re.sub("[^0-9]", "", text)]
+        luhn = sum(d if k % 2 == 0 else 2 * d - 9 * (d > 4) for k, d in enumerate(reversed(digits)))
+        return {"email": True, "ip": kind != "ip" or all(int(part) < 256 for part in text.split(".")),
+                "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+
+    def expected(text):
+        spans = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern) in enumerate(plain.items())
+                 for m in re.finditer(pattern, text) if valid(kind, m[0])]
+        return ",".join(span[2] for span in sorted(spans))
+
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("0123456789" * 3 + "+-. @a😀(", k=rng.randint(10, 120))) for _ in range(1500)]
+    texts.append(" ".join(f"a{k}@b.example" for k in range(100_000)))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(8)
+    found = by_id(pii.find_personal_data(documents, pii.train(documents)).select("doc_id", pii.as_text("base").alias("base")))
+    assert [found[k]["base"] for k in range(len(texts))] == [expected(text) for text in texts]
+
+
 @pytest.mark.parametrize(("name", "column", "label", "least"), [("languages", "lang_pred", "lang", 0.98), ("toxic_documents", "predicted", "toxic", 0.95)])
 def test_held_out_accuracy(spark, name, column, label, least):
     folder = data_dir("sf0.1")
