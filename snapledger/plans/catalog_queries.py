@@ -357,6 +357,10 @@ def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_freshness(raw_table(spark, folder), default_check_time(spark, folder))
 
 
+def check_sudden_drop(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_sudden_drop(raw_table(spark, folder))
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = jobs.build_marts(spark, raw_table(spark, folder), new_work_dir(spark, "quality"))
     return checks.quality_report(tables)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.pricing import CHANGE_TYPES
+from snapledger.operators.calendar import loaded_calendar
 from snapledger.operators.quality import duplicated_values, null_counts, orphans, unexpected_values
 from snapledger.plans.staging import TRACKED_COLUMNS, stage_models
 
@@ -31,6 +32,9 @@ STAGING_NOT_NULL = (
 FRESHNESS_WARN_SECONDS = 2 * 24 * 3600
 FRESHNESS_ERROR_SECONDS = 4 * 24 * 3600
 
+# Percentage of a day's models that may be missing on the next loaded date.
+SUDDEN_DROP_PCT = 5.0
+
 
 def check_unique(staged: DataFrame) -> DataFrame:
     return duplicated_values(staged, "model_snapshot_id")
@@ -79,6 +83,26 @@ def check_freshness(raw: DataFrame, check_time) -> DataFrame:
         "max_loaded_at", "age_seconds", status.alias("status"))
 
 
+def check_sudden_drop(raw: DataFrame, threshold_pct: float = SUDDEN_DROP_PCT) -> DataFrame:
+    """Share of each loaded date's models that are missing on the next one; too many point to a cut-short fetch.
+
+    Each row speaks for its own date and for the next loaded one, where its model is expected, so that one
+    grouping by model and date tells who is missing.
+    """
+    cal = loaded_calendar(raw)
+    dated = raw.select("model_id", "snapshot_date").join(cal, F.col("snapshot_date") == F.col("loaded_date"))
+    said = F.array(F.struct(F.col("snapshot_date").alias("day"), F.lit(False).alias("expected")),
+                   F.struct(F.col("next_loaded_date").alias("day"), F.lit(True).alias("expected")))
+    by_model = dated.select("model_id", F.inline(said)).where("day is not null").groupBy("model_id", "day").agg(
+        F.bool_or("expected").alias("expected"), F.bool_or(~F.col("expected")).alias("listed"))
+    by_day = by_model.where("expected").groupBy("day").agg(
+        F.count(F.lit(1)).alias("previous_count"), F.count_if(~F.col("listed")).alias("missing_count"))
+    share = (100 * F.col("missing_count") / F.col("previous_count")).cast("double")
+    return by_day.join(cal, F.col("day") == F.col("loaded_date")).select(
+        F.col("day").alias("snapshot_date"), F.col("prev_loaded_date").alias("previous_date"), "previous_count",
+        "missing_count", share.alias("missing_pct"), (share <= threshold_pct).alias("passed"))
+
+
 def _row(check: str, table: str, column: str, severity: str, failures: DataFrame) -> DataFrame:
     return failures.select(
         F.lit(f"{check}__{table}__{column}").alias("check_name"),

@@ -347,6 +347,23 @@ select seen.model_id, split_part(seen.model_id, '/', 1) as provider, seen.f as f
 from seen join sp using (model_id) left join ver using (model_id)
 """
 
+CHECK_SUDDEN_DROP_SQL = """
+WITH listed AS (SELECT DISTINCT model_id, snapshot_date FROM model_snapshots),
+days AS (
+  SELECT snapshot_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS previous_date
+  FROM (SELECT DISTINCT snapshot_date FROM model_snapshots)
+),
+counted AS (
+  SELECT d.snapshot_date, d.previous_date, count(*) AS previous_count,
+         count(*) FILTER (WHERE NOT EXISTS (
+           SELECT 1 FROM listed n WHERE n.model_id = p.model_id AND n.snapshot_date = d.snapshot_date)) AS missing_count
+  FROM days d JOIN listed p ON p.snapshot_date = d.previous_date
+  GROUP BY ALL
+)
+SELECT *, 100 * missing_count / previous_count AS missing_pct, 100 * missing_count / previous_count <= 5 AS passed
+FROM counted
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "stage_models": STAGE_MODELS_SQL,
     "model_price_history": MODEL_PRICE_HISTORY_SQL,
@@ -376,6 +393,7 @@ ORACLE_SQL: dict[str, str] = {
     "check_not_null": CHECK_NOT_NULL_SQL,
     "check_non_negative": CHECK_NON_NEGATIVE_SQL,
     "check_freshness": CHECK_FRESHNESS_SQL,
+    "check_sudden_drop": CHECK_SUDDEN_DROP_SQL,
     "check_envelope": CHECK_ENVELOPE_SQL,
     "check_min_volume": CHECK_MIN_VOLUME_SQL,
     "check_required_fields": CHECK_REQUIRED_FIELDS_SQL,

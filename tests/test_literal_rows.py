@@ -136,3 +136,12 @@ def test_current_reports_equal_those_on_the_dimension(spark):
     for name in ("market_kpis", "pricing_mix", "provider_share", "context_tiers"):
         got = sorted(map(str, getattr(catalog_queries, name)(spark, folder).collect()))
         assert got == sorted(map(str, getattr(reports, name)(dimension).collect())), name
+
+
+def test_sudden_drop(spark):
+    """Day 2 loses one of 20 models, which is just allowed; day 3 was never loaded; day 4 loses two of 20 and gains two."""
+    models = [f"p/m{i:02}" for i in range(22)]
+    listed = {D[0]: models[:20], D[1]: models[1:21], D[3]: [*models[3:21], "new/a", "new/b"]}
+    raw = raw_rows(spark, {day: [record(model) for model in names] * 2 for day, names in listed.items()})
+    assert sorted(map(tuple, checks.check_sudden_drop(raw).collect())) == [
+        (D[1], D[0], 20, 1, 5.0, True), (D[3], D[1], 20, 2, 10.0, False)]
