@@ -1,6 +1,7 @@
 """Landing and loading: verdicts, idempotent day replacement, untouched other days."""
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -121,3 +122,11 @@ def test_catch_up_runs_in_date_order(spark):
     assert [status[(D[9], t)] for t in ("extract", "load", "freshness", "build")] == ["success"] * 4
     counts = {r["snapshot_date"]: r["count"] for r in read_raw(spark, raw_path).groupBy("snapshot_date").count().collect()}
     assert counts[D[9]] == 60 and counts[D[8]] == 5
+
+
+def test_landed_text_is_parsed_once(spark):
+    files = files_rows(spark, [("a", D[0], envelope([record("a/m")])), ("b", D[0], "[1]"), ("c", D[0], '{"data": []}')])
+    for found in (landing.envelope_records(files), landing.check_required_fields(files), landing.parse_envelopes(files)):
+        steps = found._jdf.queryExecution().optimizedPlan().toString()
+        assert len(re.findall(r"parse_?json", steps, re.I)) == 1
+    assert [r["model_id"] for r in landing.envelope_records(files).collect()] == ["a/m"]
