@@ -10,6 +10,7 @@ failure; ``catch_up_runs`` replays it for every landed day in date order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -39,7 +40,8 @@ class StaleRawTable(RuntimeError):
     """The raw table's newest load is older than the error threshold."""
 
 
-def build_marts(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str, DataFrame]:
+def build_marts(spark: SparkSession, raw: DataFrame, out_root: str,
+                staged: DataFrame | None = None) -> dict[str, DataFrame]:
     """Build and write every table under ``out_root``; return the written tables.
 
     Staging is written once and every later table reads the written copy,
@@ -47,9 +49,10 @@ def build_marts(spark: SparkSession, raw: DataFrame, out_root: str) -> dict[str,
     shuffle.  Tables that do not depend on each other are written by
     concurrent Spark jobs (staging, latest, the history chain and the daily
     fact chain), which keeps the cluster busy when each job is small.
+    ``staged`` is ``stage_once(spark, raw)`` when the caller already has it.
     """
     paths = {t: f"{out_root}/{t}" for t in BUILT_TABLES}
-    staged = hist.stage_once(spark, raw)
+    staged = staged if staged is not None else hist.stage_once(spark, raw)
     day_rows = hist.resolve_day_rows(spark, raw, staged)
 
     def staging() -> None:
@@ -84,18 +87,19 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def refresh_catalog_marts(spark: SparkSession, raw: DataFrame, run_time,
-                          out_root: str | None = None) -> tuple[DataFrame, DataFrame]:
+def refresh_catalog_marts(spark: SparkSession, raw: DataFrame, run_time, out_root: str | None = None,
+                          staged: Callable[[], DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Check freshness, build every table, run the quality suite.
 
     Returns (row counts per built table, quality report).  Raises
     ``StaleRawTable`` before building when the raw table is stale.
+    ``staged`` gives the staged rows of ``raw`` when the caller keeps them.
     """
     fresh = check_freshness(raw, run_time).first()
     if fresh["status"] == "error":
         raise StaleRawTable(f"raw table is stale: newest load {fresh['max_loaded_at']}")
     root = out_root or new_work_dir(spark, "marts")
-    tables = build_marts(spark, raw, root)
+    tables = build_marts(spark, raw, root, staged() if staged else None)
     report = quality_report(tables)
     report.write.mode("overwrite").parquet(f"{root}/_quality_report")
     return table_counts(tables), spark.read.parquet(f"{root}/_quality_report")
@@ -149,7 +153,7 @@ def gated_catalog_publish(spark: SparkSession, raw: DataFrame, run_time,
 
 
 def _run_day(spark: SparkSession, files: DataFrame, day, run_time, raw_path: str,
-             landing_root: str, marts_root: str) -> list[tuple]:
+             landing_root: str, marts_root: str, kept: hist.StagedDays | None = None) -> list[tuple]:
     statuses: list[str] = []
 
     def ok_extract() -> bool:
@@ -158,6 +162,8 @@ def _run_day(spark: SparkSession, files: DataFrame, day, run_time, raw_path: str
 
     def ok_load() -> bool:
         r = load_days(spark, files, [day], run_time, raw_path).first()
+        if kept and r["status"] == "loaded":
+            kept.changed.add(day)
         return r["status"] == "loaded"
 
     def ok_fresh() -> bool:
@@ -165,7 +171,9 @@ def _run_day(spark: SparkSession, files: DataFrame, day, run_time, raw_path: str
         return r["status"] != "error"
 
     def ok_build() -> bool:
-        _, report = refresh_catalog_marts(spark, read_raw(spark, raw_path), run_time, marts_root)
+        raw = read_raw(spark, raw_path)
+        staged = (lambda: kept.rows(raw)) if kept else None
+        _, report = refresh_catalog_marts(spark, raw, run_time, marts_root, staged)
         bad = report.where((F.col("status") == "fail") & (F.col("severity") == "error")).count()
         return bad == 0
 
@@ -197,15 +205,17 @@ def catch_up_runs(spark: SparkSession, files: DataFrame, raw_path: str, landing_
     """Run the daily job for every landed day in date order, run time = the day's last arrival.
 
     The list of days is bounded by the calendar; each day's job is itself
-    distributed.  A failed day does not stop later days.
+    distributed.  A failed day does not stop later days.  Staged rows are kept
+    between the runs, so each run parses only the records of the day it loaded.
     """
     days = files.groupBy("snapshot_date").agg(F.max("landed_at").alias("run_time")).orderBy(
         "snapshot_date").collect()
     out = []
     with claim(spark, raw_path):
+        kept = hist.StagedDays(spark)
         for d in days:
             for task, order, status in _run_day(spark, files, d["snapshot_date"], d["run_time"],
-                                                raw_path, landing_root, marts_root):
+                                                raw_path, landing_root, marts_root, kept):
                 out.append((d["snapshot_date"], task, order, status))
     return spark.createDataFrame(out, "snapshot_date date, task string, task_order int, status string")
 

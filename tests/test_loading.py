@@ -4,12 +4,14 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from snapledger.plans import history as hist
 from snapledger.plans import jobs, loading
 from snapledger.session import new_work_dir
 from snapledger.sources import landing
 from snapledger.sources.landing_lines import read_lines
-from snapledger.sources.raw_table import read_raw, seed_raw_table
+from snapledger.sources.raw_table import read_raw, replace_days, seed_raw_table
 from tests.rows import D, catalogue_days, envelope, files_rows, record
 
 R = dt.datetime(2026, 9, 20, 9)
@@ -130,3 +132,17 @@ def test_landed_text_is_parsed_once(spark):
         steps = found._jdf.queryExecution().optimizedPlan().toString()
         assert len(re.findall(r"parse_?json", steps, re.I)) == 1
     assert [r["model_id"] for r in landing.envelope_records(files).collect()] == ["a/m"]
+
+
+def test_staged_days_parse_only_what_changed(spark):
+    raw, path = catalogue_days(spark), new_work_dir(spark, "raw")
+    replace_days(raw, path)
+    kept = hist.StagedDays(spark)
+    before = set(kept.rows(read_raw(spark, path)).inputFiles())
+    replace_days(raw.where(F.col("snapshot_date") == D[1]).limit(1), path)
+    kept.changed.add(D[1])
+    now = kept.rows(read_raw(spark, path))
+    expected = hist.stage_once(spark, read_raw(spark, path))
+    assert now.columns == expected.columns
+    assert sorted(map(repr, now.collect())) == sorted(map(repr, expected.collect()))
+    assert {f.split("snapshot_date=")[1][:10] for f in before - set(now.inputFiles())} == {str(D[1])}
