@@ -3,7 +3,8 @@
 Landed files arrive in a folder in arrival order, possibly late and out of
 day order.  Every batch first stores its files (keyed by batch id), then
 recomputes the days it touched from *all* stored files of those days, so a
-late file reloads or re-checks its whole day.
+late file reloads or re-checks its whole day.  The load stores files as parsed
+records, so that no file is parsed again when its day is reloaded.
 """
 
 from __future__ import annotations
@@ -12,18 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.dedup import best_row_per_key
-from snapledger.plans.loading import LOAD_REPORT_SCHEMA, load_days
+from snapledger.plans.loading import LOAD_REPORT_SCHEMA, load_parsed_days
 from snapledger.sources.landing import (
     check_envelope,
     check_duplicate_keys,
     check_min_volume,
     check_required_fields,
+    landed_records,
 )
 from snapledger.plans.staging import RAW_SCHEMA
 from snapledger.sources.raw_table import create_raw_table, empty_day, read_raw, replace_days
 from snapledger.streaming.batch_log import commit, last_committed, latest_per_key, read_batches, write_batch
 
 FILE_SCHEMA = "file_path string, snapshot_date date, landed_at timestamp, body string"
+RECORD_SCHEMA = (
+    "snapshot_date date, source_file string, landed_at timestamp, envelope_problem string, "
+    "record_index bigint, model_id string, raw_json string"
+)
 QUALITY_SCHEMA = (
     "snapshot_date date, file_count bigint, bad_envelopes bigint, record_count bigint, "
     "missing_required bigint, duplicate_count bigint, passed boolean"
@@ -46,6 +52,15 @@ def _stored_files_of_days(spark: SparkSession, store: str, days: list) -> DataFr
     return best_row_per_key(stored, ["file_path"], arrival, ["snapshot_date", "landed_at", "body"])
 
 
+def _stored_records_of_days(spark: SparkSession, store: str, days: list) -> DataFrame:
+    """The parsed records of all stored files of ``days``, of each path those of its newest arrival."""
+    stored = read_batches(spark, store, RECORD_SCHEMA).where(F.col("snapshot_date").isin(days))
+    newest = best_row_per_key(stored, ["source_file"], F.struct("landed_at", "batch_id"), ["batch_id"]).select(
+        F.col("source_file").alias("_path"), F.col("batch_id").alias("_batch"))
+    is_newest = F.col("source_file").eqNullSafe(F.col("_path")) & (F.col("batch_id") == F.col("_batch"))
+    return stored.join(newest, is_newest, "left_semi")
+
+
 def _touched_days(batch: DataFrame) -> list:
     return [r[0] for r in batch.select("snapshot_date").distinct().collect()]
 
@@ -59,17 +74,18 @@ def incremental_ingest(spark: SparkSession, source: str, checkpoint: str, state_
     that a later file spoils gets back the rows it had before the stream, so
     the raw table does not depend on how files fall into batches.
     """
-    store, reports = f"{state_root}/files", f"{state_root}/reports"
+    store, reports = f"{state_root}/records", f"{state_root}/reports"
     originals, kept = f"{state_root}/originals", f"{state_root}/originals_log"
 
     def keep_originals(days: list, batch_id: int) -> None:
+        seen = _touched_days(read_batches(spark, reports, LOAD_REPORT_SCHEMA).where(F.col("batch_id") < batch_id))
+        new = [day for day in days if day not in seen]
+        if not new:
+            return
         newest = last_committed(spark, kept)
         if newest is not None and newest >= batch_id:
             return  # a retried batch may have changed the raw table already
-        create_raw_table(spark, raw_path)
-        seen = _touched_days(read_batches(spark, store, FILE_SCHEMA).where(F.col("batch_id") < batch_id))
-        new = F.col("snapshot_date").isin([day for day in days if day not in seen])
-        write_batch(read_raw(spark, raw_path).where(new), originals, batch_id)
+        write_batch(read_raw(spark, raw_path).where(F.col("snapshot_date").isin(new)), originals, batch_id)
         commit(spark, kept, batch_id)
 
     def restore(days: list) -> None:
@@ -82,18 +98,19 @@ def incremental_ingest(spark: SparkSession, source: str, checkpoint: str, state_
             empty_day(spark, raw_path, day)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, store, batch_id, partition_by="snapshot_date")
+        files = best_row_per_key(batch, ["file_path"], F.struct("landed_at"))
+        write_batch(landed_records(files).drop("_record"), store, batch_id, partition_by="snapshot_date")
         days = _touched_days(batch)
         if not days:
             return
         keep_originals(days, batch_id)
-        files = _stored_files_of_days(spark, store, days)
-        report = load_days(spark, files, days, run_time, raw_path)
-        spoilt = _touched_days(report.where(F.col("status") != "loaded"))
+        report = load_parsed_days(spark, _stored_records_of_days(spark, store, days), days, run_time, raw_path)
+        spoilt = [r["snapshot_date"] for r in report.collect() if r["status"] != "loaded"]
         if spoilt:
             restore(spoilt)
         write_batch(report, reports, batch_id)
 
+    create_raw_table(spark, raw_path)
     return (read_file_stream(spark, source, files_per_batch).writeStream
             .foreachBatch(per_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

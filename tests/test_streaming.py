@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.plans import history as hist
 from snapledger.plans import loading, marts
 from snapledger.session import new_work_dir
+from snapledger.sources import landing
 from snapledger.sources.raw_table import read_raw
 from snapledger.streaming import history_stream, landing_stream
 from tests.rows import D, catalogue_days, envelope, files_rows, raw_rows, record
@@ -167,3 +168,20 @@ def test_newest_arrival_of_a_path_counts(spark):
         file.withColumn("landed_at", F.lit(dt.datetime(2026, 9, 1, hour))).coalesce(1).write.parquet(f"{source}/{hour}")
         landing_stream.incremental_ingest(spark, f"{source}/*", ckpt, state, raw, R).awaitTermination()
         assert [r["model_id"] for r in read_raw(spark, raw).collect()] == ["first/m" if hour == 9 else "corrected/m"]
+
+
+def test_ingest_parses_each_file_once(spark, monkeypatch):
+    parsed, parse = [], landing.parse_envelopes
+
+    def noted(files):
+        parsed.extend(r["file_path"] for r in files.select("file_path").collect())
+        return parse(files)
+
+    monkeypatch.setattr(landing, "parse_envelopes", noted)
+    source, state, ckpt, raw = (new_work_dir(spark, n) for n in ("src", "state", "ckpt", "raw"))
+    for name in ("first", "late"):  # the late file makes the day load again with both
+        file = files_rows(spark, [(name, D[0], envelope([record(f"{name}/m")]))])
+        file.coalesce(1).write.parquet(f"{source}/{name}")
+        landing_stream.incremental_ingest(spark, f"{source}/*", ckpt, state, raw, R).awaitTermination()
+    assert parsed == ["first", "late"]
+    assert {r["model_id"] for r in read_raw(spark, raw).collect()} == {"first/m", "late/m"}
